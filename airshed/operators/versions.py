@@ -56,7 +56,10 @@ def _candidates(summary: DataFrame, revisions: DataFrame) -> DataFrame:
     """Both deliveries stacked, tagged with a rank: a revision (1) beats a
     summary row (0) with the same date_of_last_change."""
     cols = NATURAL_KEY + _VERSION_FIELDS
-    return (summary.select(*cols, F.lit(0).alias("_src"))
+    # A table that is itself a merge result keeps the tag of each row.
+    tag = (F.when(F.col("source") == "revision", 1).otherwise(0)
+           if "source" in summary.columns else F.lit(0))
+    return (summary.select(*cols, tag.alias("_src"))
             .unionByName(revisions.select(*cols, F.lit(1).alias("_src"))))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,15 +38,20 @@ def build_session(app: str = "airshed", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and staged tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; a job never falls back to a
-    machine-local folder, because executors elsewhere could not see it.
+    It is the cluster's ``spark.checkpoint.dir``.  On a cluster a job never
+    falls back to a machine-local folder, because executors elsewhere could
+    not see it; only a local-mode session gets a fresh temporary folder.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        # A single-machine session (tests, a laptop) may use a fresh local folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-work-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
