@@ -25,11 +25,18 @@ _FLAG_FIELDS = {10, 11}
 
 def _unquote(field: Column) -> Column:
     """Drop the enclosing quotes of a quoted field and undouble inner quotes."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields of a line; commas inside double quotes do
+    not split.  Lines without quotes (nearly all) take a plain split."""
+    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR, -1)) \
+        .otherwise(F.split(line, ",", -1))
+
+
 def _typed(position: int, text: Column) -> tuple[Column, Column]:
     """The typed value of one field and whether non-empty text failed to type."""
     if position in _NUMBER_FIELDS:
@@ -50,7 +57,10 @@ def decode_columns(line: Column) -> tuple[list[Column], Column]:
     null, text is kept as is.  The line is corrupt when it does not have
     exactly 14 fields or a non-empty typed field fails to parse.
     """
-    parts = F.split(line, FIELD_SEPARATOR, -1)
+    return _typed_fields(split_fields(line))
+
+
+def _typed_fields(parts: Column) -> tuple[list[Column], Column]:
     columns, failures = [], []
     for position, (name, _) in enumerate(READING_FIELDS):
         raw = _unquote(F.get(parts, position))
@@ -58,8 +68,7 @@ def decode_columns(line: Column) -> tuple[list[Column], Column]:
         value, failed = _typed(position, text)
         columns.append(value.alias(name))
         failures.append(failed)
-    bad_shape = F.coalesce(F.size(parts) != FIELD_COUNT, F.lit(True))
-    corrupt = bad_shape
+    corrupt = F.coalesce(F.size(parts) != FIELD_COUNT, F.lit(True))
     for failed in failures:
         corrupt = corrupt | failed
     return columns, F.coalesce(corrupt, F.lit(True))
@@ -71,11 +80,16 @@ def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataF
     Works on batch and streaming frames alike.  Keeps ``keep`` columns of the
     record (by default partition, offset and the broker timestamp), adds
     ``line`` (the value as UTF-8), the 14 reading fields and ``corrupt``.
+
+    The line is split once into an array column and the fields are typed
+    from it.
     """
     keep = ["partition", "offset", "timestamp"] if keep is None else keep
-    with_line = messages.select(*keep, F.col("value").cast("string").alias("line"))
-    columns, corrupt = decode_columns(F.col("line"))
-    return with_line.select(*keep, "line", *columns, corrupt.alias("corrupt"))
+    split = messages.select(*keep, F.col("value").cast("string").alias("line")).select(
+        *keep, "line", split_fields(F.col("line")).alias("_parts"))
+    columns, corrupt = _typed_fields(F.col("_parts"))
+    typed = split.select(*keep, "line", *columns, corrupt.alias("corrupt"))
+    return typed
 
 
 def csv_field(c: Column | str) -> Column:

@@ -75,16 +75,15 @@ def event_time(c: Column | str) -> Column:
     """An event-time text as a UTC instant.
 
     Accepts ``YYYY-MM-DDTHH:MM:SS`` or a space for ``T``, optionally ending in
-    ``Z`` or ``+HH:MM``/``-HH:MM``; text without a zone is taken as UTC.
+    ``Z`` or ``+HH:MM``/``-HH:MM``; text without a zone is taken as UTC
+    whatever the session time zone.
     """
     c = _col(c)
-    day = F.regexp_extract(c, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(c, EVENT_TIME_PATTERN, 2)
-    zone = F.regexp_extract(c, EVENT_TIME_PATTERN, 3)
-    zone = F.when(zone == "", F.lit("+00:00")).otherwise(zone)
-    normal = F.concat(day, F.lit("T"), clock, zone)
+    t_form = F.translate(c, " ", "T")
+    zoned = F.when(c.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), t_form) \
+        .otherwise(F.concat(t_form, F.lit("Z")))
     return F.when(c.rlike(EVENT_TIME_PATTERN),
-                  F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+                  F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
 
 
 def flag(c: Column | str) -> Column:
