@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.values import event_time, flag, strict_number
-from airshed.schemas import EXPORT_COLUMNS, READING_FIELDS
+from airshed.schemas import EXPORT_COLUMNS, READING_FIELDS, READING_NAMES
 
 # A comma that is followed by an even number of double quotes up to the end
 # of the line, i.e. one that is not inside a quoted field.
@@ -81,15 +81,29 @@ def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataF
     record (by default partition, offset and the broker timestamp), adds
     ``line`` (the value as UTF-8), the 14 reading fields and ``corrupt``.
 
-    The line is split once into an array column and the fields are typed
-    from it.
+    Decoding runs as four projections (split, field texts, typed fields,
+    corrupt flag) so each step is computed once per record and later steps
+    read its result instead of repeating it.
     """
     keep = ["partition", "offset", "timestamp"] if keep is None else keep
-    split = messages.select(*keep, F.col("value").cast("string").alias("line")).select(
-        *keep, "line", split_fields(F.col("line")).alias("_parts"))
-    columns, corrupt = _typed_fields(F.col("_parts"))
-    typed = split.select(*keep, "line", *columns, corrupt.alias("corrupt"))
-    return typed
+    lines = messages.select(*keep, F.col("value").cast("string").alias("line"))
+    split = lines.select(*keep, "line", split_fields(F.col("line")).alias("_parts"))
+    texts = split.select(*keep, "line", F.size("_parts").alias("_n"), *[
+        F.nullif(_unquote(F.get(F.col("_parts"), i)), F.lit("")).alias(f"_t{i}")
+        for i in range(FIELD_COUNT)])
+    typed_cols, failed = [], []
+    for position, (name, _) in enumerate(READING_FIELDS):
+        value, bad = _typed(position, F.col(f"_t{position}"))
+        typed_cols.append(value.alias(name))
+        if position in _NUMBER_FIELDS | _TIME_FIELDS | _FLAG_FIELDS:
+            failed.append(position)
+    typed = texts.select(*keep, "line", "_n", *[f"_t{i}" for i in failed], *typed_cols)
+    corrupt = F.col("_n") != FIELD_COUNT
+    for position in failed:
+        name = READING_FIELDS[position][0]
+        corrupt = corrupt | (F.col(f"_t{position}").isNotNull() & F.col(name).isNull())
+    return typed.select(*keep, "line", *READING_NAMES,
+                        F.coalesce(corrupt, F.lit(True)).alias("corrupt"))
 
 
 def csv_field(c: Column | str) -> Column:

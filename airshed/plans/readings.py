@@ -14,19 +14,21 @@ from airshed.operators import readings as R
 from airshed.plans.stream import run_stream_reports
 from airshed.schemas import READING_NAMES
 from airshed.session import fresh_folder
-from airshed.sources.tables import read_messages
+from airshed.sources.tables import read_messages, spread
 from airshed.streaming import jobs
 from airshed.streaming.runner import start_append
 
 MESSAGES = "reading_messages.parquet"
 
 
-def _source(folder: str) -> jobs.TopicSource:
-    return jobs.TopicSource(folder=folder, file_name=MESSAGES)
+def _source(spark: SparkSession, folder: str) -> jobs.TopicSource:
+    """The recorded topic, decoded by at least one task per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return jobs.TopicSource(folder=folder, file_name=MESSAGES, min_partitions=cores)
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(read_messages(spark, folder))
+    return decode(spread(read_messages(spark, folder)))
 
 
 # -- batch ------------------------------------------------------------------
@@ -45,7 +47,7 @@ def pollutant_first_unit(spark, folder):
 
 # -- running aggregates, merged into their table by key -------------------
 def _upsert(spark, folder, build, table, keys):
-    return jobs.replay(spark, _source(folder), build, "upsert", table, keys)
+    return jobs.replay(spark, _source(spark, folder), build, "upsert", table, keys)
 
 
 def stream_peak(spark, folder):
@@ -80,7 +82,7 @@ def stream_sink_upsert(spark, folder):
 def stream_sink_overwrite(spark, folder):
     """The running peak written by replacing the table with each batch's
     updated groups (so the table holds only the last batch's groups)."""
-    return jobs.replay(spark, _source(folder), R.stream_peak, "overwrite",
+    return jobs.replay(spark, _source(spark, folder), R.stream_peak, "overwrite",
                        "most_present_pollutant")
 
 
@@ -118,7 +120,7 @@ def readings_daily_rollup(spark, folder):
 
 # -- windows and alerts, appended once finished ---------------------------
 def _append(spark, folder, build, table):
-    return jobs.replay(spark, _source(folder), build, "append", table)
+    return jobs.replay(spark, _source(spark, folder), build, "append", table)
 
 
 def stream_daily_average(spark, folder):
@@ -138,12 +140,12 @@ def stream_sensor_sessions(spark, folder):
 
 
 def stream_exceedance_alerts(spark, folder):
-    return jobs.replay(spark, _source(folder), R.stream_exceedance_alerts, "append",
+    return jobs.replay(spark, _source(spark, folder), R.stream_exceedance_alerts, "append",
                        "exceedance_alerts", close_windows=False)
 
 
 def stream_dedupe(spark, folder):
-    return jobs.replay(spark, _source(folder), jobs.stream_dedupe, "append",
+    return jobs.replay(spark, _source(spark, folder), jobs.stream_dedupe, "append",
                        "deduplicated", decode=False, close_windows=False)
 
 
@@ -171,10 +173,10 @@ def land_readings(spark: SparkSession, source: jobs.TopicSource, root: str,
 
 
 def readings_landing(spark, folder):
-    store, query = land_readings(spark, _source(folder), fresh_folder(spark, "landing"))
+    store, query = land_readings(spark, _source(spark, folder), fresh_folder(spark, "landing"))
     query.awaitTermination()
     return store.read("readings")
 
 
 def stream_reports(spark, folder):
-    return run_stream_reports(spark, _source(folder), fresh_folder(spark, "stream-reports"))
+    return run_stream_reports(spark, _source(spark, folder), fresh_folder(spark, "stream-reports"))

@@ -56,3 +56,20 @@ def write_csv_zone(df: DataFrame, path: str) -> None:
 def read_messages(spark: SparkSession, folder: str, name: str = "reading_messages") -> DataFrame:
     """The reading topic's records as a batch frame."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch frame at least one partition per core before CPU-heavy
+    row work (decoding lines).
+
+    A small input stored as one Parquet row group is read by a single task;
+    a round-robin repartition then spreads the decoding over all cores.  An
+    input that already has enough partitions (any large one) is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

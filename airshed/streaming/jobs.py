@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +44,12 @@ class TopicSource:
     bootstrap_servers: str | None = None
     topic: str | None = None
     max_files_per_trigger: int | None = None
-    options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(spark, self.folder, self.file_name, self.bootstrap_servers,
-                          self.topic, max_files_per_trigger=self.max_files_per_trigger)
+                          self.topic, max_files_per_trigger=self.max_files_per_trigger,
+                          min_partitions=self.min_partitions)
 
 
 def _control_folder(spark: SparkSession, root: str) -> str:

@@ -41,7 +41,8 @@ def start_upsert(result: DataFrame, store: TableStore, table: str, keys: list[st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            store.merge(table, batch, keys, version=batch_id)
+            if not batch.isEmpty():
+                store.merge(table, batch, keys, version=batch_id)
         finally:
             batch.unpersist()
     return _start(result, "update", write, checkpoint, trigger, name)
@@ -73,9 +74,10 @@ def start_append(result: DataFrame, store: TableStore, table: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            parts = split(batch) if split else {table: batch}
-            for name_, rows in parts.items():
-                store.append(name_, rows, version=batch_id)
+            if not batch.isEmpty():
+                parts = split(batch) if split else {table: batch}
+                for name_, rows in parts.items():
+                    store.append(name_, rows, version=batch_id)
         finally:
             batch.unpersist()
     return _start(result, "append", write, checkpoint, trigger, name)

@@ -18,11 +18,14 @@ from airshed.schemas import MESSAGE_SCHEMA
 def read_topic(spark: SparkSession, folder: str | None = None, file_name: str | None = None,
                bootstrap_servers: str | None = None, topic: str | None = None,
                starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """A streaming DataFrame of topic records.
 
     ``bootstrap_servers`` and ``topic`` select Kafka; otherwise records are
     read from ``folder`` (only files named ``file_name`` when given).
+    ``min_partitions`` spreads each micro-batch over at least that many
+    tasks: Kafka splits offset ranges, a file replay is repartitioned.
     """
     if bootstrap_servers:
         reader = (spark.readStream.format("kafka")
@@ -31,6 +34,8 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
                   .option("failOnDataLoss", "true"))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         raw = reader.load()
         return raw.select("topic", "partition", "offset", "timestamp",
                           F.col("timestampType").alias("timestamp_type"), "key", "value")
@@ -39,7 +44,8 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    records = reader.parquet(folder)
+    return records.repartition(min_partitions) if min_partitions else records
 
 
 def publish(messages: DataFrame, bootstrap_servers: str | None = None, topic: str | None = None,
