@@ -43,3 +43,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    return data_root()
