@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import PADDED_DECIMAL, finite, strip_blanks, valid_day
 from airshed.schemas import CURATION_DROPPED, DAILY_COLUMNS
-from airshed.sources.tables import read_csv_text, read_landing, write_csv_zone
+from airshed.sources.tables import read_csv_text, read_landing, spread, write_csv_zone
 
 
 def raw_ingest(spark: SparkSession, landing_path: str, raw_zone: str) -> DataFrame:
@@ -17,7 +17,9 @@ def raw_ingest(spark: SparkSession, landing_path: str, raw_zone: str) -> DataFra
     case, commas, quotes); the folder is replaced.  Returns the raw zone as
     read back.
     """
-    write_csv_zone(read_landing(spark, landing_path), raw_zone)
+    # A small landing file is one task; spreading it writes one CSV file per
+    # core so every later pass over the raw zone runs in parallel.
+    write_csv_zone(spread(read_landing(spark, landing_path)), raw_zone)
     return read_raw_zone(spark, raw_zone)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +108,16 @@ class TableStore:
         """Replace a table with ``df`` (visible once written completely)."""
         self._commit([self.stage(name, df, version)])
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables in one commit: all change or none does."""
-        self._commit([self.stage(name, df) for name, df in tables.items()])
+    def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
+        """Replace several tables in one commit: all change or none does.
+
+        The tables are independent, so up to ``parallel`` of them are written
+        at once (Spark runs jobs submitted from several threads side by side).
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self.stage, name, df) for name, df in tables.items()]
+            entries = [f.result() for f in futures]
+        self._commit(entries)
 
     def merge(self, name: str, updates: DataFrame, keys: list[str],
               version: int | None = None) -> None:
