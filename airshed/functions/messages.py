@@ -119,3 +119,67 @@ def encode_line(columns: list[str] | None = None) -> Column:
     """The export fields joined into one CSV line, nothing trimmed or altered."""
     columns = EXPORT_COLUMNS if columns is None else columns
     return F.concat_ws(",", *[csv_field(c) for c in columns])
+
+
+def _field_sql(i: int) -> str:
+    raw = f"p[{i + 1}]"
+    unquoted = (f"(CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') "
+                f"AND ends_with({raw}, '\"') "
+                f"THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END)")
+    return f"nullif({unquoted}, '')"
+
+
+_DECIMAL_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _number_sql(t: str) -> str:
+    value = f"(CASE WHEN regexp_full_match({t}, '{_DECIMAL_SQL}') THEN TRY_CAST({t} AS DOUBLE) END)"
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+def event_time_sql(t: str) -> str:
+    """DuckDB: an event-time text as a naive UTC timestamp (see event_time)."""
+    zoned = (f"replace(replace(CASE WHEN regexp_matches({t}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') "
+             f"THEN {t} ELSE {t} || 'Z' END, ' ', 'T'), 'Z', '+00:00')")
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]"
+            f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN CAST(timezone('UTC', try_strptime({zoned}, '%Y-%m-%dT%H:%M:%S%z')) "
+            f"AS TIMESTAMP) END)")
+
+
+def _flag_sql(t: str) -> str:
+    return f"(CASE lower({t}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+
+
+def _decoded_sql() -> str:
+    texts = ", ".join(f"{_field_sql(i)} AS t{i}" for i in range(FIELD_COUNT))
+    typed = []
+    for i, (name, _) in enumerate(READING_FIELDS):
+        if i in _NUMBER_FIELDS:
+            typed.append(f"{_number_sql(f't{i}')} AS {name}")
+        elif i in _TIME_FIELDS:
+            typed.append(f"{event_time_sql(f't{i}')} AS {name}")
+        elif i in _FLAG_FIELDS:
+            typed.append(f"{_flag_sql(f't{i}')} AS {name}")
+        else:
+            typed.append(f"t{i} AS {name}")
+    checks = " OR ".join(f"(t{i} IS NOT NULL AND {READING_FIELDS[i][0]} IS NULL)"
+                         for i in sorted(_NUMBER_FIELDS | _TIME_FIELDS | _FLAG_FIELDS))
+    return f"""(SELECT "partition", "offset", "timestamp", line, {', '.join(READING_NAMES)},
+    n <> {FIELD_COUNT} OR {checks} AS corrupt
+  FROM (SELECT *, {', '.join(typed)}
+        FROM (SELECT *, len(p) AS n, {texts}
+              FROM (SELECT "partition", "offset",
+                      CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp",
+                      decode(value) AS line,
+                      regexp_extract_all(decode(value), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS p
+                    FROM reading_messages))))"""
+
+
+# DuckDB: reading_messages decoded by the same rules as decode_readings.
+DECODED_READINGS_SQL = _decoded_sql()
+
+DECODE_READINGS_SQL = f"""
+SELECT "partition", "offset", line, {', '.join(READING_NAMES)}, corrupt
+FROM {DECODED_READINGS_SQL}
+"""

@@ -56,3 +56,11 @@ def approx_top_locations(messages: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.desc("count_estimate"), F.asc("key")).limit(k)
     w = Window.orderBy(F.desc("count_estimate"), F.asc("key"))
     return top.withColumn("rank", F.row_number().over(w))
+
+
+APPROX_TOP_LOCATIONS_SQL = """
+SELECT key, count_estimate,
+       CAST(row_number() OVER (ORDER BY count_estimate DESC, key) AS INTEGER) AS rank
+FROM (SELECT decode(key) AS key, count(*) AS count_estimate FROM reading_messages
+      WHERE key IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10)
+"""

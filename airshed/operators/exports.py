@@ -72,6 +72,34 @@ def export_validate(export: DataFrame) -> DataFrame:
         mobile.alias("is_mobile"), analysis.alias("is_analysis"), reason.alias("reason"))
 
 
+def _typed_sql(col: str) -> str:
+    text = f"nullif({col}, '')"
+    return (f"(CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+            f"([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({text} AS DOUBLE)) "
+            f"THEN TRY_CAST({text} AS DOUBLE) END)")
+
+
+def _flag_text_sql(col: str) -> str:
+    return f"(CASE lower({col}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+
+
+EXPORT_VALIDATE_SQL = f"""
+SELECT location_id, location, parameter, v AS value, t AS event_time, unit,
+       {_typed_sql('latitude')} AS latitude, {_typed_sql('longitude')} AS longitude,
+       m AS is_mobile, a AS is_analysis,
+       CASE WHEN coalesce(location_id, '') = '' THEN 'empty_id'
+            WHEN nullif(value, '') IS NOT NULL AND v IS NULL THEN 'bad_value'
+            WHEN nullif(date, '') IS NOT NULL AND t IS NULL THEN 'bad_date'
+            WHEN (nullif(is_mobile, '') IS NOT NULL AND m IS NULL)
+              OR (nullif(is_analysis, '') IS NOT NULL AND a IS NULL) THEN 'bad_flag' END AS reason
+FROM (SELECT *, {_typed_sql('value')} AS v,
+        {_EVENT_TIME_SQL.replace('date', "nullif(date, '')")} AS t,
+        {_flag_text_sql("nullif(is_mobile, '')")} AS m,
+        {_flag_text_sql("nullif(is_analysis, '')")} AS a
+      FROM sensor_export)
+"""
+
+
 def publish_order(export: DataFrame) -> DataFrame:
     """Each export row's 1-based place in send order: location id as text
     (so '10' precedes '9'), then date, parameter and value text, then the

@@ -15,7 +15,9 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.messages import DECODED_READINGS_SQL
 from airshed.functions.values import utc_day, utc_hour, utc_hour_start
+from airshed.schemas import READING_NAMES
 
 # Alert thresholds per pollutant code for the reading stream, in the unit
 # the sensors report (µg/m³ for particles, ppm for o3 and co, ppb for no2
@@ -254,14 +256,158 @@ def stream_sliding_24h(readings: DataFrame, lateness: str = "7 days") -> DataFra
                       "pollutant_location_id", "pollutant_parameter", "readings", "mean_value")
 
 
-def stream_sensor_sessions(readings: DataFrame, gap: str = "2 hours",
+def stream_sensor_sessions(readings: DataFrame, gap_seconds: int = 7200,
                            lateness: str = "7 days") -> DataFrame:
-    """Activity sessions per location: runs of event times less than ``gap``
-    apart; a session ends ``gap`` after its last reading."""
+    """Activity sessions per location: runs of event times each less than
+    ``gap_seconds`` after the previous one; a session ends ``gap_seconds``
+    after its last reading.
+
+    Spark's session windows also merge a reading that comes exactly one gap
+    after the previous one, so the window gap is one microsecond shorter and
+    the microsecond is added back to the session end.
+    """
     rows = readings.where(F.col("pollutant_date").isNotNull()
                           & F.col("pollutant_location_id").isNotNull())
     rows = _bounded(rows, lateness)
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     agg = rows.groupBy(F.session_window("pollutant_date", gap).alias("s"),
                        "pollutant_location_id").agg(F.count(F.lit(1)).alias("readings"))
     return agg.select("pollutant_location_id", F.col("s.start").alias("session_start"),
-                      F.col("s.end").alias("session_end"), "readings")
+                      (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+                      "readings")
+
+
+# -- reference SQL (DuckDB) over the decoded topic ----------------------------
+def _sql_map(thresholds: dict[str, float]) -> str:
+    return "MAP {" + ", ".join(f"'{k}': CAST({float(v)!r} AS DOUBLE)"
+                               for k, v in sorted(thresholds.items())) + "}"
+
+
+_D = DECODED_READINGS_SQL
+_VALID = "(CASE WHEN pollutant_value <> -999 THEN pollutant_value END)"
+
+LINEAR_AQI_SQL = f"""
+SELECT "partition", "offset", pollutant_date, pollutant_value,
+       (pollutant_value * 100) / 50 AS aqi FROM {_D}
+"""
+STREAM_PEAK_SQL = f"""
+SELECT pollutant_date, max(pollutant_value) AS concentration FROM {_D} GROUP BY pollutant_date
+"""
+STREAM_SINK_UPSERT_SQL = STREAM_PEAK_SQL
+STREAM_AVERAGE_SQL = f"""
+SELECT pollutant_date, avg(pollutant_value) AS concentration FROM {_D}
+GROUP BY pollutant_date, pollutant_parameter
+"""
+STREAM_READING_COUNT_SQL = f"""
+SELECT pollutant_date, count(*) AS aqi_count FROM {_D} GROUP BY pollutant_date
+"""
+STREAM_DOMINANT_POLLUTANT_SQL = f"""
+SELECT pollutant_date, pollutant_parameter, pollutant_unit, pollutant_value AS concentration
+FROM (SELECT *, row_number() OVER (PARTITION BY pollutant_date ORDER BY
+        pollutant_value DESC NULLS LAST, pollutant_parameter DESC NULLS LAST,
+        pollutant_unit DESC NULLS LAST) AS r FROM {_D})
+WHERE r = 1
+"""
+STREAM_AQI_SUMMARY_SQL = f"""
+SELECT pollutant_date, max((pollutant_value * 100) / 50) AS max_aqi, count(*) AS aqi_count
+FROM {_D} GROUP BY pollutant_date
+"""
+STREAM_LOCATION_STATS_SQL = f"""
+SELECT pollutant_location_id, pollutant_parameter, count(*) AS readings,
+       count({_VALID}) AS valid_values, min({_VALID}) AS min_value, max({_VALID}) AS max_value,
+       avg({_VALID}) AS mean_value
+FROM {_D} GROUP BY pollutant_location_id, pollutant_parameter
+"""
+STREAM_LOCATION_LATEST_SQL = f"""
+SELECT pollutant_location_id, pollutant_parameter, pollutant_value, pollutant_unit,
+       pollutant_date, "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY pollutant_location_id, pollutant_parameter
+        ORDER BY pollutant_date DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS r
+      FROM {_D} WHERE NOT corrupt AND pollutant_date IS NOT NULL
+        AND pollutant_location_id IS NOT NULL)
+WHERE r = 1
+"""
+STREAM_FIRST_SEEN_SQL = f"""
+SELECT pollutant_location_id, min("timestamp") AS first_timestamp,
+       min(pollutant_date) AS first_event, count(*) AS records
+FROM {_D} WHERE pollutant_location_id IS NOT NULL GROUP BY pollutant_location_id
+"""
+STREAM_LATE_READINGS_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS broker_day, count(*) AS records, count(d) AS dated,
+       count(*) FILTER (WHERE d > 7200) AS late, max(d) AS max_delay_seconds
+FROM (SELECT "timestamp", CAST(floor(epoch("timestamp")) AS BIGINT)
+               - CAST(floor(epoch(pollutant_date)) AS BIGINT) AS d FROM {_D})
+GROUP BY 1
+"""
+STREAM_CORRUPT_RATE_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE corrupt) AS corrupt,
+       count(*) FILTER (WHERE starts_with(line, 'location_id,')) AS header_lines,
+       count(*) FILTER (WHERE corrupt) / count(*) AS corrupt_share
+FROM {_D} GROUP BY 1
+"""
+STREAM_EXCEEDANCE_ALERTS_SQL = f"""
+SELECT "partition", "offset", pollutant_location_id, pollutant_parameter, pollutant_value,
+       pollutant_date, {_sql_map(DEFAULT_ALERT_THRESHOLDS)}[pollutant_parameter] AS threshold
+FROM {_D}
+WHERE NOT corrupt AND {_VALID} > {_sql_map(DEFAULT_ALERT_THRESHOLDS)}[pollutant_parameter]
+"""
+READINGS_DAILY_ROLLUP_SQL = f"""
+SELECT pollutant_location_id, pollutant_parameter, CAST(pollutant_date AS DATE) AS day,
+       count(*) AS observation_count, avg(pollutant_value) AS arithmetic_mean,
+       max(pollutant_value) AS first_max_value,
+       CAST(hour(arg_min(pollutant_date, (-pollutant_value, pollutant_date))) AS INTEGER)
+         AS first_max_hour
+FROM (SELECT DISTINCT ON (line) * FROM {_D}
+      WHERE NOT corrupt AND pollutant_date IS NOT NULL AND pollutant_location_id IS NOT NULL
+        AND {_VALID} IS NOT NULL)
+GROUP BY ALL
+"""
+STREAM_DAILY_AVERAGE_SQL = f"""
+SELECT date_trunc('day', pollutant_date) AS day_start, pollutant_parameter,
+       avg(pollutant_value) AS concentration
+FROM {_D} WHERE pollutant_date IS NOT NULL GROUP BY ALL
+"""
+STREAM_HOURLY_WINDOW_SQL = f"""
+SELECT date_trunc('hour', pollutant_date) AS window_start, pollutant_city, pollutant_parameter,
+       count(*) AS readings, avg({_VALID}) AS mean_value
+FROM {_D} WHERE pollutant_date IS NOT NULL GROUP BY ALL
+"""
+STREAM_SLIDING_24H_SQL = f"""
+SELECT ws AS window_start, ws + INTERVAL 24 HOUR AS window_end, pollutant_location_id,
+       pollutant_parameter, count(*) AS readings, avg({_VALID}) AS mean_value
+FROM (SELECT *, date_trunc('hour', pollutant_date) - k * INTERVAL 1 HOUR AS ws
+      FROM {_D}, range(24) AS r(k)
+      WHERE pollutant_date IS NOT NULL AND pollutant_location_id IS NOT NULL)
+GROUP BY ALL
+"""
+STREAM_SENSOR_SESSIONS_SQL = f"""
+SELECT pollutant_location_id, min(pollutant_date) AS session_start,
+       max(pollutant_date) + INTERVAL 2 HOUR AS session_end, count(*) AS readings
+FROM (SELECT *, sum(CASE WHEN prev IS NULL OR pollutant_date - prev >= INTERVAL 2 HOUR
+                    THEN 1 ELSE 0 END) OVER (PARTITION BY pollutant_location_id
+                    ORDER BY pollutant_date ROWS UNBOUNDED PRECEDING) AS s
+      FROM (SELECT *, lag(pollutant_date) OVER (PARTITION BY pollutant_location_id
+                    ORDER BY pollutant_date) AS prev
+            FROM {_D} WHERE pollutant_date IS NOT NULL AND pollutant_location_id IS NOT NULL))
+GROUP BY pollutant_location_id, s
+"""
+READINGS_LANDING_SQL = f"""
+SELECT "partition", "offset", "timestamp", {', '.join(READING_NAMES)} FROM {_D} WHERE NOT corrupt
+"""
+STREAM_REPORTS_SQL = f"""
+SELECT 'stream_peak' AS table_name, count(*) AS row_count
+FROM (SELECT DISTINCT pollutant_date FROM {_D})
+UNION ALL
+SELECT 'stream_average', count(*)
+FROM (SELECT DISTINCT pollutant_date, pollutant_parameter FROM {_D})
+UNION ALL
+SELECT 'stream_reading_count', count(*) FROM (SELECT DISTINCT pollutant_date FROM {_D})
+"""
+STREAM_DEDUPE_SQL = """
+SELECT "partition", "offset", CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp",
+       decode(value) AS value
+FROM (SELECT *, lag("timestamp") OVER (PARTITION BY key, value
+        ORDER BY "timestamp", "partition", "offset") AS prev FROM reading_messages)
+WHERE prev IS NULL OR "timestamp" - prev > INTERVAL 1 HOUR
+"""
