@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.values import PADDED_DECIMAL, finite, strip_blanks, valid_day
+from airshed.functions.values import DECIMAL_PATTERN, PADDED_DECIMAL, finite, strip_blanks, valid_day
+from airshed.operators.sqltext import day_sql
 from airshed.schemas import CURATION_DROPPED, DAILY_COLUMNS
 from airshed.sources.tables import read_csv_text, read_landing, spread, write_csv_zone
 
@@ -100,3 +101,35 @@ def curate_by_year(spark: SparkSession, daily: DataFrame, processed_zone: str) -
      .partitionBy("year").parquet(processed_zone))
     back = spark.read.parquet(processed_zone)
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+_KEPT = ", ".join(c for c in DAILY_COLUMNS if c not in CURATION_DROPPED)
+_DAY = day_sql("date_local")
+
+
+def _finite_decimal_sql(col: str) -> str:
+    stripped = rf"regexp_replace({col}, '^[ \t]+|[ \t]+$', '', 'g')"
+    value = (rf"(CASE WHEN regexp_full_match({col}, '[ \t]*{DECIMAL_PATTERN}[ \t]*') "
+             rf"THEN TRY_CAST({stripped} AS DOUBLE) END)")
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
+
+
+RAW_INGEST_SQL = f"SELECT {', '.join(DAILY_COLUMNS)} FROM daily_summary"
+CURATE_DAILY_SQL = f"SELECT {_KEPT} FROM daily_summary"
+CURATE_BY_YEAR_SQL = f"""
+SELECT CAST(year({_DAY}) AS INTEGER) AS year, count(*) AS row_count FROM daily_summary GROUP BY 1
+"""
+DAILY_VALIDATE_SQL = f"""
+SELECT state_code, county_code, site_num, parameter_code, poc, sample_duration, parameter_name,
+       county_name, city_name, d AS date_local, la AS latitude, lo AS longitude,
+       v AS first_max_value, reason IS NULL AS valid, reason
+FROM (SELECT *, CASE WHEN d IS NULL THEN 'bad_date' WHEN v IS NULL THEN 'bad_value'
+                     WHEN la IS NULL OR lo IS NULL THEN 'bad_coordinates' END AS reason
+      FROM (SELECT *, {_DAY} AS d, {_finite_decimal_sql('first_max_value')} AS v,
+              CASE WHEN {_finite_decimal_sql('latitude')} BETWEEN -90 AND 90
+                   THEN {_finite_decimal_sql('latitude')} END AS la,
+              CASE WHEN {_finite_decimal_sql('longitude')} BETWEEN -180 AND 180
+                   THEN {_finite_decimal_sql('longitude')} END AS lo
+            FROM daily_summary))
+"""

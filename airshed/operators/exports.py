@@ -153,3 +153,14 @@ def publish_messages(export: DataFrame, topic: str = "aq_readings",
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
         "key", "value")
     return records.repartition(partitions, "partition").sortWithinPartitions("partition", "offset")
+
+
+def _csv_field_sql(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE coalesce({col}, '') END)")
+
+
+PUBLISH_READINGS_SQL = f"""
+SELECT location_id AS key, {" || ',' || ".join(_csv_field_sql(c) for c in EXPORT_COLUMNS)} AS value
+FROM sensor_export
+"""

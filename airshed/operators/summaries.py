@@ -277,6 +277,16 @@ def place_name_variants(daily: DataFrame) -> DataFrame:
     return grouped.where(F.col("variant_count") >= 2)
 
 
+PLACE_NAME_VARIANTS_SQL = r"""
+SELECT norm_name, count(*) AS variant_count, list_sort(list(city_name)) AS variants,
+       sum(n) AS row_count
+FROM (SELECT lower(regexp_replace(city_name, '^[ \t]+|[ \t]+$', '', 'g')) AS norm_name,
+             city_name, count(*) AS n
+      FROM daily_summary WHERE city_name IS NOT NULL GROUP BY ALL)
+GROUP BY norm_name HAVING count(*) >= 2
+"""
+
+
 def coordinate_variants(daily: DataFrame) -> DataFrame:
     """Sites whose coordinates are written as more than one text pair, with
     the spread of the numeric values."""

@@ -39,3 +39,13 @@ def run_batch_reports(spark: SparkSession, landing_path: str, raw_zone: str,
               .select(F.lit(name).alias("table_name"), "row_count")
               for name in BATCH_REPORTS]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _report_count_sql() -> str:
+    parts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ("
+             f"{getattr(reports, name.upper() + '_SQL')})" for name in BATCH_REPORTS]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB: the row count of each report table the job writes.
+BATCH_REPORTS_SQL = _report_count_sql()

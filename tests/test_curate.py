@@ -97,3 +97,24 @@ def test_store_commits_tables_together(spark):
         pass
     store.stage = original
     assert store.read("t1").count() == 3 and store.read("t2").count() == 3
+
+
+def test_validate_year_folders_and_names_match_sql(spark, data_dir):
+    from conftest import duck
+    from compare import assert_same_rows
+
+    from airshed.operators import exports, summaries
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{name}"
+        con = duck(folder)
+        daily = read_table(spark, folder, "daily_summary")
+        assert_same_rows(curate.daily_validate(daily),
+                         con.execute(curate.DAILY_VALIDATE_SQL).fetchall())
+        assert_same_rows(curate.curate_by_year(spark, daily, _fresh(spark, "by-year")),
+                         con.execute(curate.CURATE_BY_YEAR_SQL).fetchall())
+        assert_same_rows(summaries.place_name_variants(daily),
+                         con.execute(summaries.PLACE_NAME_VARIANTS_SQL).fetchall())
+        export = read_table(spark, folder, "sensor_export")
+        published = exports.publish_messages(export).select(
+            F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        assert_same_rows(published, con.execute(exports.PUBLISH_READINGS_SQL).fetchall())
