@@ -11,15 +11,15 @@ from airshed.operators import curate, reports, series, summaries, versions
 from airshed.plans.batch import run_batch_reports
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
-from airshed.sources.tables import read_table, table_path
+from airshed.sources.tables import read_table, spread, table_path
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "daily_summary")
+    return spread(read_table(spark, folder, "daily_summary"))
 
 
 def _revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "daily_revisions")
+    return spread(read_table(spark, folder, "daily_revisions"))
 
 
 # -- the nine reports and their variants ---------------------------------
