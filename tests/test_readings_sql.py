@@ -64,3 +64,27 @@ def test_export_validate_matches_sql(spark, data_dir):
         folder = f"{data_dir}/{name}"
         assert_same_rows(exports.export_validate(read_table(spark, folder, "sensor_export")),
                          duck(folder).execute(exports.EXPORT_VALIDATE_SQL).fetchall())
+
+
+def test_locations_per_day_within_five_percent(decoded):
+    from pyspark.sql import functions as F
+
+    from airshed.functions.values import utc_day
+    est = {r["day"]: (r["exact_records"], r["locations_estimate"])
+           for r in R.approx_distinct_locations_per_day(decoded).collect()}
+    rows = decoded.where(F.col("pollutant_date").isNotNull()
+                         & F.col("pollutant_location_id").isNotNull())
+    exact = rows.groupBy(utc_day("pollutant_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("pollutant_location_id").alias("d"))
+    for r in exact.collect():
+        n, e = est[r["day"]]
+        assert n == r["n"] and abs(e - r["d"]) <= 0.05 * r["d"]
+    assert len(est) == exact.count()
+
+
+def test_first_unit_is_one_seen_with_its_pollutant(decoded):
+    seen = {(r[0], r[1]) for r in decoded.select("pollutant_parameter", "pollutant_unit")
+            .distinct().collect()}
+    got = R.pollutant_first_unit(decoded).collect()
+    assert {r[0] for r in got} == {p for p, _ in seen}
+    assert all((r[0], r[1]) in seen for r in got)
