@@ -136,3 +136,27 @@ def test_dedupe_drops_copies_within_an_hour(spark):
     assert sorted(r["offset"] for r in got.collect()) == [0, 3, 10]
     batch = jobs.batch_dedupe(spark.read.parquet(folder))
     assert sorted(r["offset"] for r in batch.collect()) == [0, 3, 10]
+
+
+def test_publish_then_land_round_trip(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from airshed.operators import exports
+    from airshed.plans.readings import land_readings
+    from airshed.streaming.topic import publish
+
+    export = spark.read.parquet(f"{data_dir}/odd/sensor_export.parquet")
+    topic = f"{work_root(spark)}/topic-{uuid.uuid4().hex[:8]}"
+    publish(exports.publish_messages(export, partitions=3), folder=topic)
+    store, query = land_readings(spark, jobs.TopicSource(folder=topic),
+                                 f"{work_root(spark)}/landing-{uuid.uuid4().hex[:8]}")
+    query.awaitTermination()
+    landed = store.read("readings")
+    good = exports.export_validate(export).where(F.col("reason").isNull())
+    assert landed.count() == good.count()
+    quarantined = store.read("quarantine").count() if store.exists("quarantine") else 0
+    assert landed.count() + quarantined == export.count()
+    pairs = landed.select("pollutant_location_id", "pollutant_parameter", "pollutant_value",
+                          "pollutant_date").exceptAll(
+        good.select("location_id", "parameter", "value", "event_time"))
+    assert pairs.count() == 0
