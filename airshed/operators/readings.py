@@ -146,12 +146,16 @@ def stream_first_seen(readings: DataFrame) -> DataFrame:
 def stream_late_readings(readings: DataFrame, late_seconds: int = 7200) -> DataFrame:
     """Per UTC day of broker time: records, dated records, records more than
     ``late_seconds`` behind their event time, and the largest delay."""
-    delay = F.unix_seconds("timestamp") - F.unix_seconds("pollutant_date")
-    rows = readings.select(utc_day("timestamp").alias("broker_day"), delay.alias("_d"))
-    return rows.groupBy("broker_day").agg(
+    delay_us = F.unix_micros("timestamp") - F.unix_micros("pollutant_date")
+    rows = readings.select(utc_day("timestamp").alias("broker_day"), delay_us.alias("_d"))
+    counted = rows.groupBy("broker_day").agg(
         F.count(F.lit(1)).alias("records"), F.count("_d").alias("dated"),
-        F.count(F.when(F.col("_d") > late_seconds, 1)).alias("late"),
-        F.max("_d").alias("max_delay_seconds"))
+        F.count(F.when(F.col("_d") > late_seconds * 1_000_000, 1)).alias("late"),
+        F.max("_d").alias("_max"))
+    # Whole seconds of the largest delay, rounded down.
+    return counted.select("broker_day", "records", "dated", "late",
+                          F.floor(F.col("_max") / 1_000_000).cast("long")
+                          .alias("max_delay_seconds"))
 
 
 def stream_corrupt_rate(readings: DataFrame) -> DataFrame:
@@ -334,9 +338,9 @@ FROM {_D} WHERE pollutant_location_id IS NOT NULL GROUP BY pollutant_location_id
 """
 STREAM_LATE_READINGS_SQL = f"""
 SELECT CAST("timestamp" AS DATE) AS broker_day, count(*) AS records, count(d) AS dated,
-       count(*) FILTER (WHERE d > 7200) AS late, max(d) AS max_delay_seconds
-FROM (SELECT "timestamp", CAST(floor(epoch("timestamp")) AS BIGINT)
-               - CAST(floor(epoch(pollutant_date)) AS BIGINT) AS d FROM {_D})
+       count(*) FILTER (WHERE d > 7200000000) AS late,
+       CAST(floor(max(d) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (SELECT "timestamp", epoch_us("timestamp") - epoch_us(pollutant_date) AS d FROM {_D})
 GROUP BY 1
 """
 STREAM_CORRUPT_RATE_SQL = f"""

@@ -93,22 +93,26 @@ def revision_impact(summary: DataFrame, revisions: DataFrame) -> DataFrame:
     pollutant code, and how many keys changed value in each group.
 
     "Before" is the latest version of each key in the summary, "after" the
-    merged result; both come out of the same single aggregation by key.
+    merged result; both come out of the same single aggregation by key.  A
+    side holds a key when its row has a finite v and a valid day; a key
+    counts as changed when only one side holds it or when both do with
+    different first_max_value text.
     """
     per_key = _candidates(summary, revisions).groupBy(*NATURAL_KEY).agg(*_pick())
     year = F.year(valid_day("date_local"))
     before_v = F.when(F.col("_before").isNotNull(), finite_measure("_before.first_max_value"))
     after_v = finite_measure("_after.first_max_value")
-    changed = (F.col("_before").isNull()
-               | ~F.col("_before.first_max_value").eqNullSafe(F.col("_after.first_max_value")))
     rows = per_key.select("parameter_code", year.alias("year"), before_v.alias("vb"),
-                          after_v.alias("va"), changed.alias("changed"))
-    grouped = rows.where(F.col("year").isNotNull()).groupBy("parameter_code", "year").agg(
-        F.avg("vb").alias("mean_before"), F.avg("va").alias("mean_after"),
-        F.count(F.when(F.col("changed"), 1)).alias("changed_keys"),
-        F.count("vb").alias("_nb"), F.count("va").alias("_na"))
-    return grouped.where((F.col("_nb") > 0) | (F.col("_na") > 0)).select(
-        "parameter_code", "year", "mean_before", "mean_after", "changed_keys")
+                          after_v.alias("va"),
+                          F.col("_before.first_max_value").alias("tb"),
+                          F.col("_after.first_max_value").alias("ta"))
+    held_b, held_a = F.col("vb").isNotNull(), F.col("va").isNotNull()
+    changed = (held_b != held_a) | (held_b & held_a & ~F.col("tb").eqNullSafe(F.col("ta")))
+    grouped = (rows.where(F.col("year").isNotNull() & (held_b | held_a))
+               .groupBy("parameter_code", "year").agg(
+                   F.avg("vb").alias("mean_before"), F.avg("va").alias("mean_after"),
+                   F.count(F.when(changed, 1)).alias("changed_keys")))
+    return grouped
 
 
 REVISION_IMPACT_SQL = f"""
@@ -137,13 +141,14 @@ k AS (
 t AS (
   SELECT parameter_code, CAST(year({DAY}) AS INTEGER) AS year,
     CASE WHEN has_b THEN {FV.replace('first_max_value', 'fb')} END AS vb,
-    {FV.replace('first_max_value', 'fa')} AS va,
-    (NOT coalesce(has_b, false)) OR (fa IS DISTINCT FROM fb) AS changed
+    {FV.replace('first_max_value', 'fa')} AS va, fb, fa
   FROM k)
 SELECT parameter_code, year, avg(vb) AS mean_before, avg(va) AS mean_after,
-       count(*) FILTER (WHERE changed) AS changed_keys
-FROM t WHERE year IS NOT NULL GROUP BY parameter_code, year
-HAVING count(vb) > 0 OR count(va) > 0
+       count(*) FILTER (WHERE (vb IS NULL) <> (va IS NULL)
+                        OR (vb IS NOT NULL AND va IS NOT NULL AND fa IS DISTINCT FROM fb))
+         AS changed_keys
+FROM t WHERE year IS NOT NULL AND (vb IS NOT NULL OR va IS NOT NULL)
+GROUP BY parameter_code, year
 """
 
 
