@@ -85,10 +85,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._entries(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, entries: list | None = None) -> DataFrame:
         """The table as committed: its newest full version plus the parts
         appended after it."""
-        entries = self._entries(name)
+        entries = self._entries(name) if entries is None else entries
         if not entries:
             raise KeyError(f"no committed table {name!r} in {self.root}")
         start = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
@@ -129,10 +129,11 @@ class TableStore:
         the table unchanged.  The merge rewrites the table, whose size is the
         number of result groups, not the number of input records.
         """
-        if version is not None and self.committed(name, version):
+        entries = self._entries(name)
+        if version is not None and any(e["version"] == version for e in entries):
             return
-        if self.exists(name):
-            current = self.read(name)
+        if entries:
+            current = self.read(name, entries)
             cond = [current[k].eqNullSafe(updates[k]) for k in keys]
             kept = current.join(updates, cond, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
@@ -147,7 +148,7 @@ class TableStore:
         batch that failed before its commit overwrites its own part folder,
         so each batch lands exactly once.
         """
-        if version is not None and self.committed(name, version):
+        if version is not None and any(e["version"] == version for e in self._entries(name)):
             return
         version = time.time_ns() if version is None else version
         rows.write.mode("overwrite").parquet(self._part_path(name, version))
