@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import finite_measure, valid_day
 from airshed.operators.sqltext import DAY, FV
+from airshed.operators.summaries import kept_groups
 from airshed.schemas import SITE_KEY
 
 # Screening thresholds per pollutant name used when no map is given
@@ -37,8 +38,8 @@ def series_values(daily: DataFrame, pollutant: str = "parameter_code") -> DataFr
     pollutant and valid day."""
     rows = daily.select(*SITE_KEY, pollutant, finite_measure("first_max_value").alias("v"),
                         valid_day("date_local").alias("day"))
-    return (rows.where(F.col("v").isNotNull() & F.col("day").isNotNull())
-            .groupBy(*SITE_KEY, pollutant, "day").agg(F.max("v").alias("value")))
+    days = rows.groupBy(*SITE_KEY, pollutant, "day").agg(F.max("v").alias("value"))
+    return days.where(kept_groups(F.col("value").isNotNull(), F.col("day")))
 
 
 def _series_sql(pollutant: str = "parameter_code") -> str:

@@ -25,13 +25,25 @@ def typed_values(daily: DataFrame, *columns: str) -> DataFrame:
                         valid_day("date_local").alias("day"))
 
 
+def kept_groups(condition, value):
+    """A filter on aggregated rows that Spark cannot push below the
+    aggregation: ``value`` must be non-null where ``condition`` holds.
+
+    Rows without a valid value or day are aggregated into groups of their
+    own and dropped afterwards, instead of being filtered row by row; a
+    row-level filter would be pushed into the scan and parse every text a
+    second time.
+    """
+    return F.when(condition, value).isNotNull()
+
+
 def monthly_city_average(daily: DataFrame) -> DataFrame:
     """Mean of valid v per city, pollutant, year and month of a valid day."""
-    rows = typed_values(daily, "city_name", "parameter_name").where(
-        F.col("v").isNotNull() & F.col("day").isNotNull())
-    return (rows.groupBy("city_name", "parameter_name",
-                         F.year("day").alias("year"), F.month("day").alias("month"))
-            .agg(F.avg("v").alias("average_value"), F.count("v").alias("value_count")))
+    rows = typed_values(daily, "city_name", "parameter_name")
+    agg = (rows.groupBy("city_name", "parameter_name",
+                        F.year("day").alias("year"), F.month("day").alias("month"))
+           .agg(F.avg("v").alias("average_value"), F.count("v").alias("value_count")))
+    return agg.where(kept_groups(F.col("value_count") > 0, F.col("year")))
 
 
 MONTHLY_CITY_AVERAGE_SQL = f"""
@@ -107,10 +119,10 @@ def pollutant_percentiles(daily: DataFrame) -> DataFrame:
     of a group holds its distinct values with their frequencies, not every
     row.
     """
-    rows = typed_values(daily, "parameter_name").where(
-        F.col("v").isNotNull() & F.col("day").isNotNull())
+    rows = typed_values(daily, "parameter_name")
     counted = (rows.groupBy("parameter_name", F.year("day").alias("year"), "v")
                .agg(F.count(F.lit(1)).alias("freq")))
+    counted = counted.where(kept_groups(F.col("freq") > 0, F.col("v") + F.col("year")))
     stats = counted.groupBy("parameter_name", "year").agg(
         F.sum("freq").alias("value_count"),
         F.percentile(F.col("v"), F.array(F.lit(0.5), F.lit(0.98)), F.col("freq")).alias("_q"))
@@ -127,10 +139,10 @@ WHERE v IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 
 
 def _yearly_means(daily: DataFrame) -> DataFrame:
-    rows = typed_values(daily, "city_name", "parameter_name").where(
-        F.col("v").isNotNull() & F.col("day").isNotNull())
-    return (rows.groupBy("city_name", "parameter_name", F.year("day").alias("year"))
-            .agg(F.avg("v").alias("mean_value")))
+    rows = typed_values(daily, "city_name", "parameter_name")
+    means = (rows.groupBy("city_name", "parameter_name", F.year("day").alias("year"))
+             .agg(F.avg("v").alias("mean_value"), F.count("v").alias("_n")))
+    return means.where(kept_groups(F.col("_n") > 0, F.col("year"))).drop("_n")
 
 
 def yearly_trend(daily: DataFrame) -> DataFrame:
@@ -206,10 +218,11 @@ WHERE city_rank <= 3
 
 def value_histogram(daily: DataFrame) -> DataFrame:
     """Rows per pollutant and power-of-ten bin floor(log10(v)); v <= 0 has bin null."""
-    rows = typed_values(daily, "parameter_name").where(F.col("v").isNotNull())
+    rows = typed_values(daily, "parameter_name")
     b = F.when(F.col("v") > 0, F.floor(F.log10("v")).cast("int"))
-    return rows.groupBy("parameter_name", b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("value_count"))
+    counted = rows.groupBy("parameter_name", b.alias("bin")).agg(
+        F.count("v").alias("value_count"))
+    return counted.where(F.col("value_count") > 0)
 
 
 VALUE_HISTOGRAM_SQL = f"""
