@@ -48,7 +48,7 @@ def approx_top_locations(messages: DataFrame, k: int = 10) -> DataFrame:
     Counting by key is a partial aggregation whose map-side buffer holds one
     counter per distinct key a task sees, spilling to disk past its memory,
     so the hot key is collapsed before the shuffle.  The counts are exact,
-    which is within any error bound; only the top k reach the driver.
+    which is within any error bound; only the top k reach the Spark driver.
     """
     keyed = messages.where(F.col("key").isNotNull()).select(
         F.col("key").cast("string").alias("key"))

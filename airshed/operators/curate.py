@@ -103,7 +103,7 @@ def curate_by_year(spark: SparkSession, daily: DataFrame, processed_zone: str) -
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- DuckDB statements of the same results --------------------------------------
 _KEPT = ", ".join(c for c in DAILY_COLUMNS if c not in CURATION_DROPPED)
 _DAY = day_sql("date_local")
 

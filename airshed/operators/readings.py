@@ -281,7 +281,7 @@ def stream_sensor_sessions(readings: DataFrame, gap_seconds: int = 7200,
                       "readings")
 
 
-# -- reference SQL (DuckDB) over the decoded topic ----------------------------
+# -- DuckDB statements over the decoded topic ---------------------------------
 def _sql_map(thresholds: dict[str, float]) -> str:
     return "MAP {" + ", ".join(f"'{k}': CAST({float(v)!r} AS DOUBLE)"
                                for k, v in sorted(thresholds.items())) + "}"

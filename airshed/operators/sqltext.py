@@ -1,5 +1,5 @@
 """SQL fragments (DuckDB dialect) that state the typing rules of
-:mod:`airshed.functions.values`, for the reference queries the tests run."""
+:mod:`airshed.functions.values`, for the DuckDB statements the tests compare with."""
 
 from airshed.functions.values import DECIMAL_PATTERN
 
