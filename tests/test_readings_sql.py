@@ -88,3 +88,14 @@ def test_first_unit_is_one_seen_with_its_pollutant(decoded):
     got = R.pollutant_first_unit(decoded).collect()
     assert {r[0] for r in got} == {p for p, _ in seen}
     assert all((r[0], r[1]) in seen for r in got)
+
+
+def test_odd_topic_decodes_and_aggregates_like_sql(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    c = duck(folder)
+    d = decode_readings(read_messages(spark, folder))
+    assert_same_rows(d.drop("timestamp"), c.execute(messages.DECODE_READINGS_SQL).fetchall())
+    for name in ("STREAM_PEAK_SQL", "READINGS_DAILY_ROLLUP_SQL", "STREAM_SENSOR_SESSIONS_SQL"):
+        assert_same_rows(CASES[name](d), c.execute(getattr(R, name)).fetchall())
+    assert_same_rows(jobs.batch_dedupe(read_messages(spark, folder)),
+                     c.execute(R.STREAM_DEDUPE_SQL).fetchall())
