@@ -1,4 +1,4 @@
-"""The nine daily reports and three report variants.
+"""The nine daily reports, three report variants and two per-row window views.
 
 Each report takes the daily rows (text columns, as landed or curated) and
 returns a DataFrame.  The measure of every report is ``first_max_value``;
@@ -244,3 +244,53 @@ SELECT county_name, parameter_name, day,
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_average
 FROM (SELECT county_name, parameter_name, {DAY} AS day, {V} AS v FROM daily_summary)
 """
+
+
+def window_extremes(daily: DataFrame) -> DataFrame:
+    """Every row with the largest and smallest measure text of its county
+    and pollutant attached (compared as text, like ``county_pollutant_range``).
+
+    The extremes are one aggregation per (county, pollutant) joined back by
+    key, null matching null, rather than a window that would put a whole
+    county in one task; the aggregate has one row per group, so adaptive
+    execution broadcasts it when it is small.
+    """
+    rows = daily.select("county_name", "parameter_name", "first_max_value")
+    ranges = rows.groupBy("county_name", "parameter_name").agg(
+        F.max("first_max_value").alias("max_concentration"),
+        F.min("first_max_value").alias("min_concentration"))
+    ranges = ranges.select(F.col("county_name").alias("_c"), F.col("parameter_name").alias("_p"),
+                           "max_concentration", "min_concentration")
+    joined = rows.join(ranges, rows["county_name"].eqNullSafe(ranges["_c"])
+                       & rows["parameter_name"].eqNullSafe(ranges["_p"]))
+    return joined.drop("_c", "_p")
+
+
+WINDOW_EXTREMES_SQL = """
+SELECT county_name, parameter_name, first_max_value,
+       max(first_max_value COLLATE "binary") OVER w AS max_concentration,
+       min(first_max_value COLLATE "binary") OVER w AS min_concentration
+FROM daily_summary WINDOW w AS (PARTITION BY county_name, parameter_name)
+"""
+
+
+def window_row_number(daily: DataFrame) -> DataFrame:
+    """Every row numbered within its county and pollutant in ascending text
+    order of the measure (nulls first).  Tied rows are identical in the
+    output columns, so which of them gets which number does not matter.
+
+    Numbers come from range-partitioned prefix counts, so a county holding
+    a large share of the rows is numbered by many tasks.
+    """
+    rows = daily.select("county_name", "parameter_name", "first_max_value")
+    numbered = running_aggregates(rows, ["county_name", "parameter_name"],
+                                  [F.asc_nulls_first("first_max_value")])
+    return numbered.withColumnRenamed("position", "row_number")
+
+
+WINDOW_ROW_NUMBER_SQL = """
+SELECT county_name, parameter_name, first_max_value,
+       row_number() OVER (PARTITION BY county_name, parameter_name
+                          ORDER BY first_max_value COLLATE "binary" ASC NULLS FIRST) AS row_number
+FROM daily_summary
+"""

@@ -71,6 +71,14 @@ def county_running_average(spark, folder):
     return reports.county_running_average(_daily(spark, folder))
 
 
+def window_extremes(spark, folder):
+    return reports.window_extremes(_daily(spark, folder))
+
+
+def window_row_number(spark, folder):
+    return reports.window_row_number(_daily(spark, folder))
+
+
 # -- summaries ---------------------------------------------------------------
 def monthly_city_average(spark, folder):
     return summaries.monthly_city_average(_daily(spark, folder))

@@ -11,7 +11,7 @@ from airshed.sources.tables import read_table
 REPORTS = ["city_pollutant_totals", "city_yearly_average", "top_cities", "top_location",
            "max_daily_pollutants", "top_years", "county_record_counts", "county_average",
            "county_pollutant_range", "top_pollution_ranges", "county_pollutant_rank",
-           "county_running_average"]
+           "county_running_average", "window_extremes", "window_row_number"]
 
 
 def rows(df):
