@@ -168,7 +168,7 @@ def land_readings(spark: SparkSession, source: jobs.TopicSource, root: str,
                 .select("partition", "offset", "timestamp", "line")}
 
     query = start_append(rows, store, "readings", f"{root}/checkpoint", trigger=trigger,
-                         split=split)
+                         split=split, state_partitions=spark.sparkContext.defaultParallelism)
     return store, query
 
 

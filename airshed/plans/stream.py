@@ -24,7 +24,8 @@ STREAM_REPORTS = {
 
 
 def start_stream_reports(spark: SparkSession, source, store: TableStore, root: str,
-                         trigger: str | None = "1 minute") -> list:
+                         trigger: str | None = "1 minute",
+                         state_partitions: int | None = None) -> list:
     """Start the three queries, each with its own checkpoint under ``root``.
 
     Each query keeps every group's latest value in its table; stopping and
@@ -35,7 +36,8 @@ def start_stream_reports(spark: SparkSession, source, store: TableStore, root: s
     for key, (table, build, keys) in STREAM_REPORTS.items():
         rows = decode_readings(source.read(spark))
         started.append(start_upsert(build(rows), store, table, keys,
-                                    f"{root}/checkpoints/{key}", trigger=trigger, name=key))
+                                    f"{root}/checkpoints/{key}", trigger=trigger, name=key,
+                                    state_partitions=state_partitions))
     return started
 
 
@@ -44,7 +46,8 @@ def run_stream_reports(spark: SparkSession, source, root: str,
     """Run the three reports until stopped (or, with ``availableNow``, until
     the topic is drained) and return each table's row count."""
     store = TableStore(spark, f"{root}/store")
-    for query in start_stream_reports(spark, source, store, root, trigger):
+    parts = spark.sparkContext.defaultParallelism
+    for query in start_stream_reports(spark, source, store, root, trigger, parts):
         query.awaitTermination()
     counts = [store.read(table).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(key).alias("table_name"), "row_count")

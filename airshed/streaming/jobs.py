@@ -68,7 +68,8 @@ def _send_end_marker(spark: SparkSession, control: str) -> None:
 def replay(spark: SparkSession, source: TopicSource,
            build: Callable[[DataFrame], DataFrame], kind: str, table: str,
            keys: list[str] | None = None, root: str | None = None,
-           decode: bool = True, close_windows: bool = True) -> DataFrame:
+           decode: bool = True, close_windows: bool = True,
+           state_partitions: int | None = None) -> DataFrame:
     """Run one streaming job over ``source`` until the input is drained and
     return its result table as read back.
 
@@ -77,7 +78,9 @@ def replay(spark: SparkSession, source: TopicSource,
     ``"append"`` (append mode; with ``close_windows`` the windows still open
     are closed by an end-of-input marker once the data is drained).  Running
     it again with the same ``root`` resumes from the saved progress.
+    ``state_partitions`` defaults to one per core of the cluster.
     """
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     root = root or fresh_folder(spark, f"stream-{table}")
     store = TableStore(spark, f"{root}/store")
     checkpoint = f"{root}/checkpoint"
@@ -91,10 +94,10 @@ def replay(spark: SparkSession, source: TopicSource,
 
     def start():
         if kind == "upsert":
-            return start_upsert(result, store, table, keys, checkpoint, name=None)
+            return start_upsert(result, store, table, keys, checkpoint, state_partitions=parts)
         if kind == "overwrite":
-            return start_overwrite(result, store, table, checkpoint)
-        return start_append(result, store, table, checkpoint)
+            return start_overwrite(result, store, table, checkpoint, state_partitions=parts)
+        return start_append(result, store, table, checkpoint, state_partitions=parts)
 
     start().awaitTermination()
     if control is not None:
@@ -128,7 +131,7 @@ def _dedupe_bucket(window_seconds: int):
             prev[first] = batch.loc[first, "_m"].map(seen)
             keep = prev.isna() | (batch["timestamp"] - prev > window)
             latest = batch.groupby("_m")["timestamp"].max()
-            seen = pd.concat([seen, latest]).groupby(level=0).max()
+            seen = latest if seen.empty else pd.concat([seen, latest]).groupby(level=0).max()
             kept = batch[keep.to_numpy()]
             if len(kept):
                 yield kept[["partition", "offset", "timestamp", "value"]]

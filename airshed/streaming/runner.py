@@ -16,7 +16,12 @@ from airshed.sources.store import TableStore
 
 
 def _start(result: DataFrame, mode: str, write: Callable[[DataFrame, int], None],
-           checkpoint: str, trigger: str | None, name: str | None) -> StreamingQuery:
+           checkpoint: str, trigger: str | None, name: str | None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query.  ``state_partitions`` sets how many partitions its
+    state (and each micro-batch's shuffle) has; it is read when the query
+    starts for the first time and then fixed by the checkpoint.  Unset, the
+    session's ``spark.sql.shuffle.partitions`` applies."""
     writer = (result.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -25,12 +30,23 @@ def _start(result: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # The query takes a copy of the session settings when it starts, so the
+    # setting is changed only around the start.
+    conf = result.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def start_upsert(result: DataFrame, store: TableStore, table: str, keys: list[str],
                  checkpoint: str, trigger: str | None = "availableNow",
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, state_partitions: int | None = None
+                 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode and merge each micro-batch's
     changed groups into ``table`` by ``keys`` (null matches null).
 
@@ -45,12 +61,13 @@ def start_upsert(result: DataFrame, store: TableStore, table: str, keys: list[st
                 store.merge(table, batch, keys, version=batch_id)
         finally:
             batch.unpersist()
-    return _start(result, "update", write, checkpoint, trigger, name)
+    return _start(result, "update", write, checkpoint, trigger, name, state_partitions)
 
 
 def start_overwrite(result: DataFrame, store: TableStore, table: str, checkpoint: str,
                     trigger: str | None = "availableNow", mode: str = "update",
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, state_partitions: int | None = None
+                    ) -> StreamingQuery:
     """Replace ``table`` with each micro-batch's output, ignoring the batch id.
 
     In update mode the table then holds only the groups the last batch
@@ -58,13 +75,13 @@ def start_overwrite(result: DataFrame, store: TableStore, table: str, checkpoint
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         store.replace(table, batch)
-    return _start(result, mode, write, checkpoint, trigger, name)
+    return _start(result, mode, write, checkpoint, trigger, name, state_partitions)
 
 
 def start_append(result: DataFrame, store: TableStore, table: str, checkpoint: str,
                  trigger: str | None = "availableNow", name: str | None = None,
-                 split: Callable[[DataFrame], dict[str, DataFrame]] | None = None
-                 ) -> StreamingQuery:
+                 split: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append each micro-batch's rows (finished windows, landed records,
     alerts) to ``table``, each batch exactly once.
 
@@ -80,4 +97,4 @@ def start_append(result: DataFrame, store: TableStore, table: str, checkpoint: s
                     store.append(name_, rows, version=batch_id)
         finally:
             batch.unpersist()
-    return _start(result, "append", write, checkpoint, trigger, name)
+    return _start(result, "append", write, checkpoint, trigger, name, state_partitions)
