@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries and adaptive execution,
 # which coalesces small shuffle partitions and splits skewed join partitions.
@@ -58,3 +58,19 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the shared folder, so a lost executor costs no rerun."""
+    spark = frame.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return frame.checkpoint()
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written as Parquet to a fresh shared folder and read back."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
