@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.batches import spare_name
 from airshed.session import checkpointed, stored
 
 #: Characters under the first, cheap hash.
@@ -68,6 +69,7 @@ def find_copies(docs: DataFrame, text: str = "text", **more: Column) -> DataFram
 
 def drop_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text an earlier kept row has."""
-    numbered = stored(docs.withColumn("_document", F.monotonically_increasing_id()), "exact-copies")
-    kept = find_copies(numbered, text, _document=F.col("_document")).where("kept").select("_document")
-    return numbered.join(kept, "_document", "left_semi").drop("_document")
+    row = spare_name(docs, "document_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "exact-copies")
+    kept = find_copies(numbered, text, **{row: F.col(row)}).where("kept").select(row)
+    return numbered.join(kept, row, "left_semi").select(docs.columns)

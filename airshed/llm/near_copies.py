@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from airshed.llm.batches import add_columns
+from airshed.llm.batches import add_columns, spare_name
 from airshed.operators.components import connected_components
 from airshed.session import checkpointed, stored
 
@@ -224,6 +224,7 @@ def find_near_copies(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS,
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS, text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies."""
-    numbered = stored(docs.withColumn("_document", F.monotonically_increasing_id()), "near-copies")
-    kept = find_near_copies(numbered, shingle, bits, text, ("_document",)).where("kept").select("_document")
-    return numbered.join(kept, "_document", "left_semi").drop("_document")
+    row = spare_name(docs, "document_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-copies")
+    kept = find_near_copies(numbered, shingle, bits, text, (row,)).where("kept").select(row)
+    return numbered.join(kept, row, "left_semi").select(docs.columns)

@@ -23,9 +23,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from airshed.llm.batches import Memo, add_columns, chunks, slices
+from airshed.llm.batches import Memo, add_columns, chunks, slices, spare_name
 from airshed.llm.labelled import labelled_sample
 
 #: Word vectors and their length.
@@ -194,12 +195,18 @@ def fit_network(vectors: np.ndarray, texts: list[str], good: np.ndarray,
     return model
 
 
-def score(docs: DataFrame, model: QualityModel, text: str = "text",
-          keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``score``, the probability that the whole text is of good quality."""
+def drop_poor(docs: DataFrame, model: QualityModel, limit: float = 0.7) -> DataFrame:
+    """``docs`` without the documents that score less than ``limit``."""
+    name = spare_name(docs, "quality")
+    return score(docs, model, name=name).where(F.col(name) >= limit).drop(name)
+
+
+def score(docs: DataFrame, model: QualityModel, text: str = "text", keep: list[str] | None = None,
+          name: str = "score") -> DataFrame:
+    """``docs`` with the probability that the whole text is of good quality in column ``name``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a megabyte, whatever the input
 
     def compute(values: list) -> dict[str, list]:
-        return {"score": shared.value.score([value or "" for value in values]).tolist()}
+        return {name: shared.value.score([value or "" for value in values]).tolist()}
 
-    return add_columns(docs, text, StructType([StructField("score", DoubleType())]), compute, keep)
+    return add_columns(docs, text, StructType([StructField(name, DoubleType())]), compute, keep)

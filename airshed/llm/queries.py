@@ -7,10 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import byte_bpe, exact_copies, near_copies, packing, quality, toxicity
+from airshed.llm import (byte_bpe, exact_copies, host_trust, near_copies, nearest, packing, quality,
+                         toxicity)
 from airshed.llm.labelled import in_fold
 
 
+#: Sections of the crawl that editors have allowed or blocked.
+HOST_RULES = [
+    host_trust.Rule("net", "/", allow=False),
+    host_trust.Rule("example.net", "/en/", allow=True),
+    host_trust.Rule("example.com", "/de/", allow=False),
+    host_trust.Rule("org", "/fr/", allow=True),
+]
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -63,3 +73,13 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_copies.find_near_copies(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its rule or by what its host links to."""
+    return host_trust.judge_pages(table(spark, folder, "pages"), HOST_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

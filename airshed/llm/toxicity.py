@@ -24,9 +24,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
-from airshed.llm.batches import Memo, add_columns, chunks
+from airshed.llm.batches import Memo, add_columns, chunks, spare_name
 from airshed.llm.labelled import labelled_sample
 
 #: Toxic and clean documents that the field is fitted on, at most.
@@ -203,11 +204,18 @@ def logistic_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return found
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
-          keep: list[str] | None = None) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """``docs`` without the documents that score ``limit`` or more."""
+    names = spare_name(docs, "toxicity"), spare_name(docs, "toxic_spans")
+    return score(docs, model, names=names).where(F.col(names[0]) < limit).drop(*names)
+
+
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None,
+          names: tuple[str, str] = ("score", "spans")) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``spans``, the offending stretches of each whole text.
 
-    A span is a half-open range of character positions in the text.
+    A span is a half-open range of character positions in the text.  ``names``
+    are the names of the two columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 MB, whatever the input
 
@@ -229,9 +237,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
                 sizes = np.fromiter(map(len, split[doc]), np.int64, lengths[doc]) + 1
                 stops = np.cumsum(sizes)
                 spans[doc] = [{"start": int(stops[i] - sizes[i]), "end": int(stops[i] - 1)} for i in at]
-        return {"score": scores.tolist(), "spans": spans}
+        return {names[0]: scores.tolist(), names[1]: spans}
 
-    fields = StructType([StructField("score", DoubleType()), StructField("spans", SPANS)])
+    fields = StructType([StructField(names[0], DoubleType()), StructField(names[1], SPANS)])
     return add_columns(docs, text, fields, compute, keep)
 
 
