@@ -38,7 +38,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: A Python worker forgets its encoded stretches when it knows more than this many.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+
+#: Characters of text that are cut up and encoded at once.
+TOGETHER = 1 << 20
 
 #: Pieces of more bytes are merged one at a time.
 LONG = 64
@@ -245,7 +248,12 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids"
 
     def compute(texts: list) -> dict[str, list]:
         encoder = _encoder(ranks.value, SPLIT_PATTERN)
-        packed = encoder.encode([value or "" for value in texts])
+        packed, start, held = [], 0, 0
+        for end, value in enumerate(texts, 1):
+            held += len(value or "")
+            if held > TOGETHER or end == len(texts):
+                packed += encoder.encode([value or "" for value in texts[start:end]])
+                start, held = end, 0
         return {ids: packed, "n_tokens": [len(value) // 4 for value in packed]}
 
     fields = StructType([StructField(ids, BinaryType()), StructField("n_tokens", LongType())])
