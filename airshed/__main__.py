@@ -14,6 +14,7 @@ their checkpoints under ``--root`` and runs until stopped.
 from __future__ import annotations
 
 import argparse
+import os
 
 from airshed.plans.batch import run_batch_reports
 from airshed.plans.stream import start_stream_reports
@@ -31,9 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--raw", required=True, help="raw-zone folder")
     batch.add_argument("--processed", required=True, help="processed-zone folder")
     batch.add_argument("--results", help="result-store folder")
-    batch.add_argument("--jdbc-url", help="write the reports to this JDBC database instead")
+    batch.add_argument("--jdbc-url", help="write the reports to this JDBC database instead; "
+                            "the password is read from AIRSHED_JDBC_PASSWORD")
     batch.add_argument("--jdbc-user")
-    batch.add_argument("--jdbc-password")
     stream = jobs.add_parser("stream", help="run the three running reading reports")
     stream.add_argument("--root", required=True, help="folder for checkpoints and results")
     stream.add_argument("--bootstrap-servers")
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "batch":
         if args.jdbc_url:
             props = {k: v for k, v in (("user", args.jdbc_user),
-                                       ("password", args.jdbc_password)) if v}
+                                       ("password", os.environ.get("AIRSHED_JDBC_PASSWORD"))) if v}
             store = JdbcStore(spark, args.jdbc_url, props)
         else:
             store = TableStore(spark, args.results)

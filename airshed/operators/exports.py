@@ -127,32 +127,27 @@ FROM sensor_export
 """
 
 
-def publish_messages(export: DataFrame, topic: str = "aq_readings",
-                     partitions: int = 6) -> DataFrame:
-    """Export rows as topic records in send order.
+def publish_messages(export: DataFrame, topic: str = "aq_readings") -> DataFrame:
+    """Export rows as topic records, one per row.
 
     ``key`` is the location id and ``value`` the 14 fields as one CSV line
     (quoted only where a field holds a comma, quote or line break; nothing
-    trimmed).  All messages of one location get the same topic
-    ``partition`` (a hash of the key) and consecutive ``offset`` values in
-    order of date then value text.  The Spark rows are also clustered by
-    partition and sorted by offset, so a writer that sends each Spark
-    partition in order keeps each location's order.
+    trimmed).  Rows are partitioned by location and sorted by date, then value
+    text, so a writer that sends each Spark partition in order keeps each
+    location's order.  ``partition`` and ``offset`` are the place in that
+    layout; a broker assigns its own.
     """
     messages = export.select(
         F.col("location_id").alias("_id"), F.col("date").alias("_date"),
         F.col("value").alias("_value"),
         F.encode(F.col("location_id"), "UTF-8").alias("key"),
-        F.encode(encode_line(), "UTF-8").alias("value"),
-    ).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    numbered = running_aggregates(
-        messages, ["partition"],
-        [F.asc_nulls_first("_id"), F.asc_nulls_first("_date"), F.asc_nulls_first("_value")])
-    records = numbered.select(
-        F.lit(topic).alias("topic"), "partition", (F.col("position") - 1).alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
-        "key", "value")
-    return records.repartition(partitions, "partition").sortWithinPartitions("partition", "offset")
+        F.encode(encode_line(), "UTF-8").alias("value"))
+    ordered = messages.repartition("_id").sortWithinPartitions("_id", "_date", "_value")
+    place = F.monotonically_increasing_id()  # the row's number is in the low 33 bits
+    return ordered.select(
+        F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"), "key", "value")
 
 
 def _csv_field_sql(col: str) -> str:

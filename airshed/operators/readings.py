@@ -4,14 +4,12 @@ Every function takes decoded readings (see
 :func:`airshed.functions.messages.decode_readings`) as a batch or a
 streaming DataFrame and returns the same kind, so one definition serves the
 batch check and the running stream.  Groups keyed by an exact reading
-timestamp never expire (late records always count); the windowed ones take
-a lateness limit that bounds their state.
+timestamp never expire (late records always count); the windowed ones
+are made of parts that micro-batches leave behind.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,27 +31,6 @@ DEFAULT_ALERT_THRESHOLDS = {
 
 MISSING_VALUE = -999.0
 
-# Partition number of the end-of-input marker a bounded replay sends after
-# the last record (see airshed.streaming.jobs); real partitions are >= 0.
-END_OF_INPUT_PARTITION = -1
-END_OF_INPUT_TIME = datetime.datetime(9999, 1, 1)
-
-
-def _bounded(rows: DataFrame, lateness: str) -> DataFrame:
-    """On a stream, set the event-time watermark, then drop end-of-input
-    markers: they move the watermark past every open window but are never
-    aggregated."""
-    if not rows.isStreaming:
-        return rows
-    rows = rows.withWatermark("pollutant_date", lateness)
-    if "partition" in rows.columns:
-        # The predicate names the event-time column on purpose: Spark pushes
-        # filters that do not below the watermark, where the marker would be
-        # dropped before it could move the watermark.
-        rows = rows.where((F.col("partition") != END_OF_INPUT_PARTITION)
-                          | (F.col("pollutant_date") < F.lit(END_OF_INPUT_TIME)))
-    return rows
-
 
 def valid_value() -> F.Column:
     """The reading value unless it is null or the -999 sentinel."""
@@ -197,18 +174,20 @@ def stream_exceedance_alerts(readings: DataFrame,
         "pollutant_value", "pollutant_date", limit.alias("threshold"))
 
 
-def readings_daily_rollup(readings: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Daily summary rows per location, pollutant and UTC day: distinct
-    readings, their mean and maximum and the UTC hour of the earliest
-    maximum.  Repeated deliveries (same line) count once; on a stream the
-    duplicate state is bounded by the event-time lateness limit."""
+def rollup_parts(readings: DataFrame) -> DataFrame:
+    """The distinct valid readings that daily summary rows are made of."""
     rows = readings.where(~F.col("corrupt") & F.col("pollutant_date").isNotNull()
                           & F.col("pollutant_location_id").isNotNull()
                           & valid_value().isNotNull())
-    if rows.isStreaming:
-        rows = _bounded(rows, lateness)
-        return _daily_rollup(rows.dropDuplicates(["line", "pollutant_date"]))
-    return _daily_rollup(rows.dropDuplicates(["line"]))
+    return rows.select("line", "pollutant_location_id", "pollutant_parameter", "pollutant_date",
+                       "pollutant_value").dropDuplicates(["line"])
+
+
+def readings_daily_rollup(parts: DataFrame) -> DataFrame:
+    """Daily summary rows per location, pollutant and UTC day from
+    :func:`rollup_parts`: distinct readings, their mean and maximum and the
+    UTC hour of the earliest maximum.  Repeated deliveries (same line) count once."""
+    return _daily_rollup(parts.dropDuplicates(["line"]))
 
 
 def _daily_rollup(rows: DataFrame) -> DataFrame:
@@ -224,63 +203,85 @@ def _daily_rollup(rows: DataFrame) -> DataFrame:
                       utc_hour("_m.t").alias("first_max_hour"))
 
 
-# -- windowed aggregates with bounded state --------------------------------
-def stream_daily_average(readings: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Mean value per UTC day and pollutant; a day's state is dropped once
-    the event-time watermark (latest event time minus ``lateness``) passes
-    its end."""
+# -- windowed aggregates from parts ------------------------------------------
+# A stream turns each micro-batch into parts: counts and sums per window.  Parts
+# add up in any order, so late readings count and no state is kept.
+def daily_parts(readings: DataFrame) -> DataFrame:
+    """Sum and number of values per UTC day and pollutant."""
     rows = readings.where(F.col("pollutant_date").isNotNull())
-    rows = _bounded(rows, lateness)
-    agg = rows.groupBy(F.window("pollutant_date", "1 day").alias("w"), "pollutant_parameter").agg(
-        F.avg("pollutant_value").alias("concentration"))
-    return agg.select(F.col("w.start").alias("day_start"), "pollutant_parameter", "concentration")
+    return rows.groupBy(F.window("pollutant_date", "1 day").start.alias("day_start"),
+                        "pollutant_parameter").agg(
+        F.sum("pollutant_value").alias("total"), F.count("pollutant_value").alias("valid_values"))
+
+
+def stream_daily_average(parts: DataFrame) -> DataFrame:
+    """Mean value per UTC day and pollutant, from :func:`daily_parts`."""
+    return parts.groupBy("day_start", "pollutant_parameter").agg(_mean().alias("concentration"))
 
 
-def stream_hourly_window(readings: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Readings and mean valid value per UTC hour, city and pollutant."""
+def hourly_parts(readings: DataFrame) -> DataFrame:
+    """Readings, sum and number of valid values per UTC hour, city, location and pollutant."""
     rows = readings.where(F.col("pollutant_date").isNotNull())
-    rows = _bounded(rows, lateness)
-    agg = rows.groupBy(F.window("pollutant_date", "1 hour").alias("w"), "pollutant_city",
-                       "pollutant_parameter").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(valid_value()).alias("mean_value"))
-    return agg.select(F.col("w.start").alias("window_start"), "pollutant_city",
-                      "pollutant_parameter", "readings", "mean_value")
+    return rows.groupBy(F.window("pollutant_date", "1 hour").start.alias("window_start"),
+                        "pollutant_city", "pollutant_location_id", "pollutant_parameter").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(valid_value()).alias("total"),
+        F.count(valid_value()).alias("valid_values"))
 
 
-def stream_sliding_24h(readings: DataFrame, lateness: str = "7 days") -> DataFrame:
+def stream_hourly_window(parts: DataFrame) -> DataFrame:
+    """Readings and mean valid value per UTC hour, city and pollutant, from :func:`hourly_parts`."""
+    return parts.groupBy("window_start", "pollutant_city", "pollutant_parameter").agg(
+        F.sum("readings").alias("readings"), _mean().alias("mean_value"))
+
+
+def stream_sliding_24h(parts: DataFrame) -> DataFrame:
     """Rolling 24-hour readings and mean valid value per location and
-    pollutant, one window starting at every whole UTC hour."""
+    pollutant, one window starting at every whole UTC hour, from :func:`hourly_parts`.
+
+    Hours are added up first, and only these sums go to their 24 windows.
+    """
+    key = ["pollutant_location_id", "pollutant_parameter"]
+    hours = parts.where(F.col("pollutant_location_id").isNotNull()).groupBy("window_start", *key).agg(
+        *(F.sum(c).alias(c) for c in ("readings", "total", "valid_values")))
+    hour = F.expr("INTERVAL 1 HOUR")
+    starts = F.sequence(F.col("window_start") - F.expr("INTERVAL 23 HOURS"), F.col("window_start"), hour)
+    sums = hours.withColumn("window_start", F.explode(starts)).groupBy("window_start", *key).agg(
+        F.sum("readings").alias("readings"), _mean().alias("mean_value"))
+    return sums.select("window_start", (F.col("window_start") + F.expr("INTERVAL 24 HOURS"))
+                       .alias("window_end"), *key, "readings", "mean_value")
+
+
+def session_parts(readings: DataFrame) -> DataFrame:
+    """Readings per location and event time."""
     rows = readings.where(F.col("pollutant_date").isNotNull()
                           & F.col("pollutant_location_id").isNotNull())
-    rows = _bounded(rows, lateness)
-    agg = rows.groupBy(F.window("pollutant_date", "24 hours", "1 hour").alias("w"),
-                       "pollutant_location_id", "pollutant_parameter").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(valid_value()).alias("mean_value"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "pollutant_location_id", "pollutant_parameter", "readings", "mean_value")
+    return rows.groupBy("pollutant_location_id", "pollutant_date").agg(
+        F.count(F.lit(1)).alias("readings"))
 
 
-def stream_sensor_sessions(readings: DataFrame, gap_seconds: int = 7200,
-                           lateness: str = "7 days") -> DataFrame:
-    """Activity sessions per location: runs of event times each less than
-    ``gap_seconds`` after the previous one; a session ends ``gap_seconds``
-    after its last reading.
+def stream_sensor_sessions(parts: DataFrame, gap_seconds: int = 7200) -> DataFrame:
+    """Activity sessions per location from :func:`session_parts`: runs of event
+    times each less than ``gap_seconds`` after the previous one; a session ends
+    ``gap_seconds`` after its last reading.
 
     Spark's session windows also merge a reading that comes exactly one gap
     after the previous one, so the window gap is one microsecond shorter and
     the microsecond is added back to the session end.
     """
-    rows = readings.where(F.col("pollutant_date").isNotNull()
-                          & F.col("pollutant_location_id").isNotNull())
-    rows = _bounded(rows, lateness)
     gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    agg = rows.groupBy(F.session_window("pollutant_date", gap).alias("s"),
-                       "pollutant_location_id").agg(F.count(F.lit(1)).alias("readings"))
+    agg = parts.groupBy(F.session_window("pollutant_date", gap).alias("s"),
+                        "pollutant_location_id").agg(F.sum("readings").alias("readings"))
     return agg.select("pollutant_location_id", F.col("s.start").alias("session_start"),
                       (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
                       "readings")
 
 
+def _mean():
+    """The mean of the values that parts have summed; null if there were none."""
+    count = F.sum("valid_values")
+    return F.when(count > 0, F.sum("total") / count)
+
+
 # -- DuckDB statements over the decoded topic ---------------------------------
 def _sql_map(thresholds: dict[str, float]) -> str:
     return "MAP {" + ", ".join(f"'{k}': CAST({float(v)!r} AS DOUBLE)"

@@ -7,6 +7,9 @@ partition holds a bounded slice, prefix sums are computed within each
 (group, slice), and each slice then adds the totals of the slices before it
 in the same group.  The slice-totals table has at most one row per
 (group, slice), so it is small next to the data.
+
+The sliced rows are stored once before they are summed: range borders come from
+a sample, and both the prefix sums and the totals must see the same borders.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_slice"
+from airshed.session import checkpointed
+
+_PART, _TIE = "_slice", "_tie"
 
 
 def running_aggregates(df: DataFrame, group_cols: list[str], order_exprs: list[Column],
@@ -35,7 +40,10 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_exprs: list[C
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.asc_nulls_first(c) for c in group_cols] + list(order_exprs)
-    sliced = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id())
+    # The tie number lets rows with equal sort keys go to different slices.
+    numbered = df.withColumn(_TIE, F.monotonically_increasing_id())
+    sliced = checkpointed(numbered.repartitionByRange(n, *keys, F.col(_TIE)).drop(_TIE)
+                          .withColumn(_PART, F.spark_partition_id()))
 
     local = (Window.partitionBy(*group_cols, _PART).orderBy(*order_exprs)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))

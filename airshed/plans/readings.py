@@ -113,40 +113,37 @@ def approx_distinct_locations_per_day(spark, folder):
                    "locations_per_day", ["day"])
 
 
-def readings_daily_rollup(spark, folder):
-    return _upsert(spark, folder, R.readings_daily_rollup, "readings_daily",
-                   ["pollutant_location_id", "pollutant_parameter", "day"])
+def _from_parts(spark, folder, part, whole, table, **more):
+    return jobs.replay_parts(spark, _source(spark, folder), part, whole, table, **more)
 
 
-# -- windows and alerts, appended once finished ---------------------------
-def _append(spark, folder, build, table):
-    return jobs.replay(spark, _source(spark, folder), build, "append", table)
+def readings_daily_rollup(spark, folder):
+    return _from_parts(spark, folder, R.rollup_parts, R.readings_daily_rollup, "readings_daily")
 
 
 def stream_daily_average(spark, folder):
-    return _append(spark, folder, R.stream_daily_average, "daily_average")
+    return _from_parts(spark, folder, R.daily_parts, R.stream_daily_average, "daily_average")
 
 
 def stream_hourly_window(spark, folder):
-    return _append(spark, folder, R.stream_hourly_window, "hourly_window")
+    return _from_parts(spark, folder, R.hourly_parts, R.stream_hourly_window, "hourly_window")
 
 
 def stream_sliding_24h(spark, folder):
-    return _append(spark, folder, R.stream_sliding_24h, "sliding_24h")
+    return _from_parts(spark, folder, R.hourly_parts, R.stream_sliding_24h, "sliding_24h")
 
 
 def stream_sensor_sessions(spark, folder):
-    return _append(spark, folder, R.stream_sensor_sessions, "sensor_sessions")
+    return _from_parts(spark, folder, R.session_parts, R.stream_sensor_sessions, "sensor_sessions")
 
 
 def stream_exceedance_alerts(spark, folder):
     return jobs.replay(spark, _source(spark, folder), R.stream_exceedance_alerts, "append",
-                       "exceedance_alerts", close_windows=False)
+                       "exceedance_alerts")
 
 
 def stream_dedupe(spark, folder):
-    return jobs.replay(spark, _source(spark, folder), jobs.stream_dedupe, "append",
-                       "deduplicated", decode=False, close_windows=False)
+    return _from_parts(spark, folder, jobs.delivered, jobs.batch_dedupe, "deduplicated", decode=False)
 
 
 # -- jobs with more than one output ----------------------------------------

@@ -24,8 +24,8 @@ class JdbcStore:
         self.write_partitions = write_partitions
 
     def replace(self, name: str, df: DataFrame) -> None:
-        # Bound the number of concurrent connections to the database.
-        (df.coalesce(self.write_partitions).write.format("jdbc")
+        # Bound the connections to the database, not the tasks that compute the rows.
+        (df.repartition(self.write_partitions).write.format("jdbc")
          .option("url", self.url).option("dbtable", name)
          .option("truncate", "true").option("batchsize", str(self.batch_size))
          .options(**self.properties).mode("overwrite").save())
@@ -36,5 +36,5 @@ class JdbcStore:
 
     def read(self, name: str) -> DataFrame:
         return (self.spark.read.format("jdbc").option("url", self.url)
-                .option("dbtable", name).option("pushDownPredicate", "false")
+                .option("dbtable", name)
                 .options(**self.properties).load())

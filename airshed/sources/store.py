@@ -2,7 +2,8 @@
 
 Each write of a table goes to a new version folder
 (``<root>/tables/<name>/v=<version>``) and becomes visible only when a row
-naming it is appended to the commit log (``<root>/commits``).  Readers take
+naming it is added to the commit log.  Each commit is a folder of its own
+under ``<root>/commits``, so writers at the same time don't disturb each other.  Readers take
 the newest committed version, so a job that fails half-way leaves every
 table at its previous version, and a set of tables committed together (the
 nine batch reports) changes all at once or not at all.  Old versions are
@@ -16,8 +17,10 @@ This is the plain-Parquet stand-in for a table format with transactions
 from __future__ import annotations
 
 import datetime
+import hashlib
 import json
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("schema_json", T.StringType(), False),
     T.StructField("kind", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("writer", T.StringType(), False),
 ])
 
 
@@ -44,16 +48,16 @@ class TableStore:
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/tables/{name}/v={version:020d}"
-
-    def _part_path(self, name: str, version: int) -> str:
-        return f"{self.root}/tables/{name}/part={version:020d}"
+    def _data_path(self, name: str, kind: str, version: int, writer: str) -> str:
+        folder = {"replace": "v", "part": "part"}[kind]
+        mark = hashlib.sha1(writer.encode()).hexdigest()[:12]
+        return f"{self.root}/tables/{name}/{folder}={version:020d}-{mark}"
 
     # -- commit log -------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
+            return (self.spark.read.schema(_COMMIT_SCHEMA)
+                    .parquet(self._commits_path()).select(_COMMIT_SCHEMA.names))
         except Exception as err:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -65,21 +69,14 @@ class TableStore:
         if commits is None:
             return []
         rows = (commits.where(F.col("table_name") == name)
-                .select("version", "schema_json", "kind", "committed_at").collect())
+                .select("version", "schema_json", "kind", "committed_at", "writer").collect())
         return sorted(rows, key=lambda r: (r["committed_at"], r["version"]))
 
-    def committed(self, name: str, version: int) -> bool:
-        commits = self._commits()
-        if commits is None:
-            return False
-        hit = commits.where((F.col("table_name") == name) & (F.col("version") == version))
-        return bool(hit.limit(1).count())
-
-    def _commit(self, entries: list[tuple[str, int, str, str]]) -> None:
+    def _commit(self, entries: list[tuple[str, int, str, str, str]]) -> None:
         stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        rows = [(n, v, s, k, stamp) for n, v, s, k in entries]
+        rows = [(n, v, s, k, stamp, w) for n, v, s, k, w in entries]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._commits_path()))
+         .write.parquet(f"{self._commits_path()}/commit={uuid.uuid4().hex}"))
 
     # -- public API ---------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -94,19 +91,21 @@ class TableStore:
         start = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
         live = entries[start:]
         schema = T.StructType.fromJson(json.loads(live[-1]["schema_json"]))
-        paths = [self._version_path(name, e["version"]) if e["kind"] == "replace"
-                 else self._part_path(name, e["version"]) for e in live]
+        paths = [self._data_path(name, e["kind"], e["version"], e["writer"]) for e in live]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def stage(self, name: str, df: DataFrame, version: int | None = None) -> tuple:
+    def stage(self, name: str, df: DataFrame, version: int | None = None,
+              writer: str | None = None) -> tuple:
         """Write ``df`` as an uncommitted version; returns the commit entry."""
         version = time.time_ns() if version is None else version
-        df.write.mode("overwrite").parquet(self._version_path(name, version))
-        return name, version, df.schema.json(), "replace"
+        writer = uuid.uuid4().hex if writer is None else writer
+        df.write.mode("overwrite").parquet(self._data_path(name, "replace", version, writer))
+        return name, version, df.schema.json(), "replace", writer
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None) -> None:
+    def replace(self, name: str, df: DataFrame, version: int | None = None,
+                writer: str | None = None) -> None:
         """Replace a table with ``df`` (visible once written completely)."""
-        self._commit([self.stage(name, df, version)])
+        self._commit([self.stage(name, df, version, writer)])
 
     def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
         """Replace several tables in one commit: all change or none does.
@@ -120,17 +119,17 @@ class TableStore:
         self._commit(entries)
 
     def merge(self, name: str, updates: DataFrame, keys: list[str],
-              version: int | None = None) -> None:
+              version: int | None = None, writer: str = "") -> None:
         """Upsert ``updates`` by ``keys`` (null matches null): rows with a key
         in ``updates`` are replaced, other rows stay.
 
-        With an explicit ``version`` (a stream's batch id) a version that is
-        already committed is not written again, so replaying a batch leaves
+        With an explicit ``version`` (a stream's batch id) a version that the
+        same ``writer`` has committed is not written again, so replaying a batch leaves
         the table unchanged.  The merge rewrites the table, whose size is the
         number of result groups, not the number of input records.
         """
         entries = self._entries(name)
-        if version is not None and any(e["version"] == version for e in entries):
+        if (version, writer) in {(e["version"], e["writer"]) for e in entries}:
             return
         if entries:
             current = self.read(name, entries)
@@ -139,17 +138,19 @@ class TableStore:
             merged = kept.unionByName(updates.select(*current.columns))
         else:
             merged = updates
-        self.replace(name, merged, version)
+        self.replace(name, merged, version, writer)
 
-    def append(self, name: str, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, version: int | None = None,
+               writer: str = "") -> None:
         """Add ``rows`` as a new part; earlier parts are not rewritten.
 
-        A ``version`` that is already committed is skipped, and a replayed
+        A ``version`` that the same ``writer`` has committed is skipped, and a replayed
         batch that failed before its commit overwrites its own part folder,
         so each batch lands exactly once.
         """
-        if version is not None and any(e["version"] == version for e in self._entries(name)):
+        if version is not None and any((e["version"], e["writer"]) == (version, writer)
+                                       for e in self._entries(name)):
             return
         version = time.time_ns() if version is None else version
-        rows.write.mode("overwrite").parquet(self._part_path(name, version))
-        self._commit([(name, version, rows.schema.json(), "part")])
+        rows.write.mode("overwrite").parquet(self._data_path(name, "part", version, writer))
+        self._commit([(name, version, rows.schema.json(), "part", writer)])

@@ -13,7 +13,6 @@ CSV_EXACT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -29,23 +28,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_csv_text(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A headed CSV file or folder with every column read as text.
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """A headed CSV file or folder with every column read as text, named by the header.
 
-    With ``schema`` the header names are not re-derived, so a file whose
-    header matches is read without an extra pass.
+    Large files are split between tasks.  Set ``line_breaks`` if quoted fields
+    may hold line breaks; each file is then read by one task.
     """
-    reader = spark.read.options(**CSV_EXACT)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    return spark.read.options(**CSV_EXACT, multiLine=str(line_breaks).lower()).csv(path)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The daily summary landing file: CSV with a header, or Parquet of text."""
+def read_landing(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """The daily summary landing file: CSV with a header, or Parquet of text.
+
+    The header may name the columns in any order; a missing one is an error.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_csv_text(spark, path, DAILY_SCHEMA)
+    return read_csv_text(spark, path, line_breaks).select(DAILY_SCHEMA.names)
 
 
 def write_csv_zone(df: DataFrame, path: str) -> None:

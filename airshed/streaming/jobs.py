@@ -7,33 +7,25 @@ merged by key, append-mode outputs (finished windows, landed records,
 alerts) are appended once per micro-batch.
 
 :func:`replay` runs a job over recorded topic data until it is drained.
-For append-mode jobs it then sends an end-of-input marker, whose event time
-lies past every window, so the watermark closes the windows that were still
-open; the marker is dropped before any aggregation.
+:func:`replay_parts` does so for windows and duplicates, where records may
+come in any order: each micro-batch leaves its parts (partial aggregates), and
+the result table is made from all parts once the input is drained.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airshed.functions.messages import decode_readings
-from airshed.operators.readings import END_OF_INPUT_PARTITION
-from airshed.schemas import MESSAGE_SCHEMA
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
 from airshed.streaming.runner import start_append, start_overwrite, start_upsert
 from airshed.streaming.topic import read_topic
 
-END_OF_INPUT_TOPIC = "__end_of_input__"
-_END_LINE = "end,end,end,,9999-12-31T00:00:00Z,,,,,,,,,"
-
 
 @dataclass
 class TopicSource:
@@ -52,32 +44,16 @@ class TopicSource:
                           min_partitions=self.min_partitions)
 
 
-def _control_folder(spark: SparkSession, root: str) -> str:
-    path = f"{root}/control"
-    spark.createDataFrame([], MESSAGE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-    return path
-
-
-def _send_end_marker(spark: SparkSession, control: str) -> None:
-    stamp = datetime.datetime(9999, 12, 31)
-    row = (END_OF_INPUT_TOPIC, END_OF_INPUT_PARTITION, 0, stamp, 0, None,
-           bytearray(_END_LINE.encode()))
-    spark.createDataFrame([row], MESSAGE_SCHEMA).write.mode("append").parquet(control)
-
-
 def replay(spark: SparkSession, source: TopicSource,
            build: Callable[[DataFrame], DataFrame], kind: str, table: str,
            keys: list[str] | None = None, root: str | None = None,
-           decode: bool = True, close_windows: bool = True,
-           state_partitions: int | None = None) -> DataFrame:
+           decode: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Run one streaming job over ``source`` until the input is drained and
     return its result table as read back.
 
     ``kind`` is ``"upsert"`` (update mode, merged by ``keys``),
     ``"overwrite"`` (update mode, table replaced by each batch) or
-    ``"append"`` (append mode; with ``close_windows`` the windows still open
-    are closed by an end-of-input marker once the data is drained).  Running
-    it again with the same ``root`` resumes from the saved progress.
+    ``"append"`` (append mode).  Running it again with the same ``root`` resumes from the saved progress.
     ``state_partitions`` defaults to one per core of the cluster.
     """
     parts = state_partitions or spark.sparkContext.defaultParallelism
@@ -85,10 +61,6 @@ def replay(spark: SparkSession, source: TopicSource,
     store = TableStore(spark, f"{root}/store")
     checkpoint = f"{root}/checkpoint"
     records = source.read(spark)
-    control = None
-    if kind == "append" and close_windows:
-        control = _control_folder(spark, root)
-        records = records.unionByName(read_topic(spark, control))
     rows = decode_readings(records) if decode else records
     result = build(rows)
 
@@ -100,78 +72,44 @@ def replay(spark: SparkSession, source: TopicSource,
         return start_append(result, store, table, checkpoint, state_partitions=parts)
 
     start().awaitTermination()
-    if control is not None:
-        _send_end_marker(spark, control)
-        start().awaitTermination()
     if not store.exists(table):
         return spark.createDataFrame([], result.schema)
     return store.read(table)
 
 
-# -- repeated deliveries ------------------------------------------------------
-DEDUPE_OUTPUT = "partition int, offset bigint, timestamp timestamp, value string"
-DEDUPE_STATE = "messages array<string>, last_seen array<timestamp>"
-
-
-def _dedupe_bucket(window_seconds: int):
-    window = pd.Timedelta(seconds=window_seconds)
-
-    def dedupe(bucket, pdfs, state: GroupState):
-        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        seen = pd.Series(dtype="datetime64[us]")
-        if state.exists:
-            seen = pd.Series(pd.to_datetime(list(state.get[1])), index=list(state.get[0]))
-        frames = [f for f in pdfs if len(f)]
-        if frames:
-            batch = pd.concat(frames, ignore_index=True)
-            batch["timestamp"] = pd.to_datetime(batch["timestamp"]).dt.tz_localize(None)
-            batch = batch.sort_values(["timestamp", "partition", "offset"], kind="stable")
-            prev = batch.groupby("_m")["timestamp"].shift(1)
-            first = prev.isna()
-            prev[first] = batch.loc[first, "_m"].map(seen)
-            keep = prev.isna() | (batch["timestamp"] - prev > window)
-            latest = batch.groupby("_m")["timestamp"].max()
-            seen = latest if seen.empty else pd.concat([seen, latest]).groupby(level=0).max()
-            kept = batch[keep.to_numpy()]
-            if len(kept):
-                yield kept[["partition", "offset", "timestamp", "value"]]
-        seen = seen[seen + window >= watermark]
-        if len(seen):
-            state.update((list(seen.index), [t.to_pydatetime() for t in seen]))
-            state.setTimeoutTimestamp(int((seen.max() + window).timestamp() * 1000) + 1)
-        elif state.exists:
-            state.remove()
-    return dedupe
-
-
-def stream_dedupe(records: DataFrame, window_seconds: int = 3600, lateness: str = "1 hour",
-                  buckets: int = 256) -> DataFrame:
-    """Drop a record when an earlier record with the same key and value bytes
-    has a broker timestamp at most ``window_seconds`` before it.
-
-    Messages are identified by a SHA-256 of their key and value and hashed
-    into ``buckets`` state groups; each group keeps the last broker time of
-    its messages, pruned once the watermark passes them by
-    ``window_seconds``, so duplicate state covers one hour of broker time.
-    Records of one message are assumed to reach the stream in broker-time
-    order (they share a key, hence a topic partition).  The bucket count is
-    part of the saved state and stays fixed for a checkpoint.
+def replay_parts(spark: SparkSession, source: TopicSource, part: Callable[[DataFrame], DataFrame],
+                 whole: Callable[[DataFrame], DataFrame], table: str, root: str | None = None,
+                 decode: bool = True) -> DataFrame:
+    """Run one job over ``source`` until it is drained and return its result table.
+
+    ``part`` turns a micro-batch into rows that are kept once per batch;
+    ``whole`` makes the result from the parts of all batches.  The stream itself
+    keeps no state, and nothing is dropped as late.  Running it again with the
+    same ``root`` reads only new records and corrects the result by them.
     """
-    rows = records.select("key", "value", "partition", "offset", "timestamp")
-    if rows.isStreaming:
-        rows = rows.withWatermark("timestamp", lateness)
-    message = F.sha2(F.concat(F.coalesce(F.hex("key"), F.lit("~")), F.lit(":"),
-                              F.hex("value")), 256)
-    prepared = rows.select(message.alias("_m"), "partition", "offset", "timestamp",
-                           F.col("value").cast("string").alias("value"))
-    prepared = prepared.withColumn("_bucket", F.pmod(F.xxhash64("_m"), F.lit(buckets)))
-    return (prepared.groupBy("_bucket")
-            .applyInPandasWithState(_dedupe_bucket(window_seconds), DEDUPE_OUTPUT,
-                                    DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    root = root or fresh_folder(spark, f"stream-{table}")
+    store, parts = TableStore(spark, f"{root}/store"), f"{table}_parts"
+    records = source.read(spark)
+    rows = decode_readings(records) if decode else records
+    start_append(rows, store, parts, f"{root}/checkpoint",
+                 split=lambda batch: {parts: part(batch)}).awaitTermination()
+    if not store.exists(parts):
+        empty = spark.createDataFrame([], rows.schema)
+        return whole(part(empty))
+    store.replace(table, whole(store.read(parts)))
+    return store.read(table)
+
+
+# -- repeated deliveries ------------------------------------------------------
+def delivered(records: DataFrame) -> DataFrame:
+    """What duplicate removal needs to know of each record."""
+    return records.select("key", "value", "partition", "offset", "timestamp")
 
 
 def batch_dedupe(records: DataFrame, window_seconds: int = 3600) -> DataFrame:
-    """The same rule over a bounded table, as one window function."""
+    """Drop a record when an earlier record with the same key and value bytes
+    has a broker timestamp at most ``window_seconds`` before it, in whatever
+    order the records were read."""
     from pyspark.sql import Window
     w = (Window.partitionBy(F.coalesce(F.hex("key"), F.lit("-")), "value")
          .orderBy("timestamp", "partition", "offset"))

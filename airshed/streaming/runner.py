@@ -58,7 +58,7 @@ def start_upsert(result: DataFrame, store: TableStore, table: str, keys: list[st
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                store.merge(table, batch, keys, version=batch_id)
+                store.merge(table, batch, keys, version=batch_id, writer=checkpoint)
         finally:
             batch.unpersist()
     return _start(result, "update", write, checkpoint, trigger, name, state_partitions)
@@ -94,7 +94,7 @@ def start_append(result: DataFrame, store: TableStore, table: str, checkpoint: s
             if not batch.isEmpty():
                 parts = split(batch) if split else {table: batch}
                 for name_, rows in parts.items():
-                    store.append(name_, rows, version=batch_id)
+                    store.append(name_, rows, version=batch_id, writer=checkpoint)
         finally:
             batch.unpersist()
     return _start(result, "append", write, checkpoint, trigger, name, state_partitions)

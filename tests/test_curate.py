@@ -84,7 +84,7 @@ def test_store_commits_tables_together(spark):
     class Boom(Exception):
         pass
 
-    def failing(name, df, version=None):
+    def failing(name, df, version=None, writer=None):
         if name == "t2":
             raise Boom()
         return original(name, df, version)
@@ -118,3 +118,15 @@ def test_validate_year_folders_and_names_match_sql(spark, data_dir):
         published = exports.publish_messages(export).select(
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
         assert_same_rows(published, con.execute(exports.PUBLISH_READINGS_SQL).fetchall())
+
+
+def test_landing_csv_is_read_by_header(spark, tmp_path, odd_dir):
+    from airshed.schemas import DAILY_SCHEMA
+    from airshed.sources.tables import read_landing, write_csv_zone
+
+    daily = spark.read.parquet(f"{odd_dir}/daily_summary.parquet")
+    write_csv_zone(daily.select(*reversed(daily.columns)), str(tmp_path / "landing"))
+    landed = read_landing(spark, str(tmp_path / "landing"))
+    assert landed.columns == DAILY_SCHEMA.names
+    assert landed.exceptAll(daily.select(landed.columns)).count() == 0
+    assert landed.count() == daily.count()

@@ -24,7 +24,7 @@ def test_export_summary_and_order_match_sql(spark, data_dir):
 
 def test_published_messages_decode_back(spark, data_dir):
     export = read_table(spark, f"{data_dir}/odd", "sensor_export")
-    records = exports.publish_messages(export, partitions=3)
+    records = exports.publish_messages(export)
     assert records.count() == export.count()
     decoded = decode_readings(records)
     assert decoded.where("corrupt").count() == \
@@ -159,3 +159,17 @@ def test_top_locations_are_the_heaviest_keys(spark, data_dir):
              .orderBy(F.desc("count"), "k").limit(10).collect())
     assert [(r["key"], r["count_estimate"], r["rank"]) for r in got] == \
         [(r["k"], r["count"], i + 1) for i, r in enumerate(exact)]
+
+
+def test_running_positions_are_whole_without_exchange_reuse(spark):
+    """Ties, many slices and no reuse of exchanges: every row once, every position once."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(60_000).select((F.col("id") % 3).alias("g"), (F.col("id") % 7).alias("k"), "id")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = running_aggregates(rows, ["g"], [F.asc("k")], partitions=64)
+        assert got.select("g", "position").distinct().count() == got.select("id").distinct().count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

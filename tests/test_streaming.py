@@ -1,5 +1,6 @@
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from fixtures import STREAM_BATCH_1, STREAM_BATCH_2, messages
 
@@ -97,11 +98,49 @@ def test_replayed_upsert_batch_changes_nothing(spark):
 def test_daily_windows_closed_and_late_reading_counted(spark):
     folder = _topic(spark, STREAM_BATCH_1, STREAM_BATCH_2)
     source = jobs.TopicSource(folder=folder, max_files_per_trigger=1)
-    got = jobs.replay(spark, source, R.stream_daily_average, "append", "daily")
+    got = jobs.replay_parts(spark, source, R.daily_parts, R.stream_daily_average, "daily")
     assert _rows(got, "day_start", "pollutant_parameter", "concentration") == sorted(
         [(MIDNIGHT, "pm25", 28.75), (MIDNIGHT, "o3", 0.5)], key=str)
 
 
+def test_windows_are_exact_in_any_order_and_after_a_drained_replay(spark):
+    # Made-up readings: one dated far in the future comes first, old days come last.
+    day = "7,Alder,pm25,{},{}T00:30:00+00:00,ug/m3,1,1,US,Alder,False,False,a,b"
+    folder = _topic(spark, [day.format(9, "2099-01-01")], [day.format(4, "2023-01-09")],
+                    [day.format(2, "2023-01-01")])
+    source = jobs.TopicSource(folder=folder, max_files_per_trigger=1)
+    pairs = [(R.daily_parts, R.stream_daily_average), (R.hourly_parts, R.stream_hourly_window),
+             (R.hourly_parts, R.stream_sliding_24h), (R.session_parts, R.stream_sensor_sessions),
+             (R.rollup_parts, R.readings_daily_rollup)]
+    roots = [f"{work_root(spark)}/run-{uuid.uuid4().hex[:8]}" for _ in pairs]
+    for (part, whole), root in zip(pairs, roots):
+        jobs.replay_parts(spark, source, part, whole, "t", root=root)
+    _add_batch(spark, folder, [day.format(6, "2023-01-01")], 3, 9)
+    batch = decode_readings(spark.read.parquet(folder))
+    for (part, whole), root in zip(pairs, roots):
+        got = jobs.replay_parts(spark, source, part, whole, "t", root=root)
+        assert _rows(got, *got.columns) == _rows(whole(part(batch)), *got.columns)
+
+
+def test_commits_of_concurrent_writers_are_all_kept(spark):
+    store = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+
+    def write(name):
+        for version in range(4):
+            store.append(name, spark.range(1), version=version, writer=name)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, ["a", "b", "c"]))
+    assert [store.read(name).count() for name in ("a", "b", "c")] == [4, 4, 4]
+
+
+def test_batches_of_a_new_query_are_not_taken_for_old_ones(spark):
+    store = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+    for writer in ("first", "second", "second"):
+        store.append("t", spark.range(2), version=0, writer=writer)
+    assert store.read("t").count() == 4
+
+
 def test_running_groups_accept_records_of_any_delay(spark):
     late = ["9,Late,pm25,99,2022-12-20T00:00:00+00:00,ug/m3,1,1,US,Alder,False,False,a,b"]
     folder = _topic(spark, STREAM_BATCH_1, late)
@@ -131,8 +170,8 @@ def test_dedupe_drops_copies_within_an_hour(spark):
     rows.coalesce(1).write.parquet(folder)
     later = messages(spark, [line], first_offset=10, broker_hour=5)
     later.coalesce(1).write.mode("append").parquet(folder)
-    got = jobs.replay(spark, jobs.TopicSource(folder=folder, max_files_per_trigger=1),
-                      jobs.stream_dedupe, "append", "kept", decode=False, close_windows=False)
+    got = jobs.replay_parts(spark, jobs.TopicSource(folder=folder, max_files_per_trigger=1),
+                            jobs.delivered, jobs.batch_dedupe, "kept", decode=False)
     assert sorted(r["offset"] for r in got.collect()) == [0, 3, 10]
     batch = jobs.batch_dedupe(spark.read.parquet(folder))
     assert sorted(r["offset"] for r in batch.collect()) == [0, 3, 10]
@@ -147,7 +186,7 @@ def test_publish_then_land_round_trip(spark, data_dir):
 
     export = spark.read.parquet(f"{data_dir}/odd/sensor_export.parquet")
     topic = f"{work_root(spark)}/topic-{uuid.uuid4().hex[:8]}"
-    publish(exports.publish_messages(export, partitions=3), folder=topic)
+    publish(exports.publish_messages(export), folder=topic)
     store, query = land_readings(spark, jobs.TopicSource(folder=topic),
                                  f"{work_root(spark)}/landing-{uuid.uuid4().hex[:8]}")
     query.awaitTermination()
