@@ -24,7 +24,7 @@ def test_export_summary_and_order_match_sql(spark, data_dir):
 
 def test_published_messages_decode_back(spark, data_dir):
     export = read_table(spark, f"{data_dir}/odd", "sensor_export")
-    records = exports.publish_messages(export)
+    records = exports.publish_messages(export).cache()
     assert records.count() == export.count()
     decoded = decode_readings(records)
     assert decoded.where("corrupt").count() == \
