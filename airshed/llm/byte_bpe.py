@@ -276,7 +276,9 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", decoded: str =
 
 def unpack_ids(ids: Column) -> Column:
     """Packed ids as an array of long."""
-    swapped = F.transform(
-        F.sequence(F.lit(1), F.octet_length(ids), F.lit(4)),
-        lambda at: F.conv(F.hex(F.reverse(F.substring(ids, at, 4))), 16, 10).cast("long"))
+    def number(at: Column) -> Column:
+        digits = F.hex(F.substring(ids, at, 4))
+        return F.conv(F.concat(*(F.substring(digits, i, 2) for i in (7, 5, 3, 1))), 16, 10).cast("long")
+
+    swapped = F.transform(F.sequence(F.lit(1), F.octet_length(ids), F.lit(4)), number)
     return F.when(F.octet_length(ids) == 0, F.array().cast("array<bigint>")).otherwise(swapped)
