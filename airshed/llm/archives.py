@@ -201,7 +201,8 @@ def convert(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
 def write_records(records: DataFrame, folder: str) -> None:
     """Write finished records, each without its last line feed, as gzipped files."""
-    records.select(F.col("record").cast("string")).write.text(folder, compression="gzip", lineSep="\n")
+    (records.select(F.col("record").cast("string")).write
+     .option("zlib.compress.level", "THREE").text(folder, compression="gzip", lineSep="\n"))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ BATCH_BYTES = 6 << 20
 class Memo(dict):
     """Remembers what ``compute`` gives for short keys; empties itself when it grows too large."""
 
-    def __init__(self, compute: Callable[[str], object], most: int = 400_000):
+    def __init__(self, compute: Callable[[str], object], most: int = 150_000):
         super().__init__()
         self.compute, self.most = compute, most
 

@@ -35,6 +35,9 @@ WORDS, DIMENSIONS = 8192, 32
 #: Words on either side that count as context.
 REACH = 2
 
+#: Words whose vectors are looked up at once.
+TOGETHER = 1 << 18
+
 #: Vectors that are summed and shipped as one row.
 BLOCK = 128
 
@@ -99,7 +102,14 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
         total = np.zeros((WORDS, DIMENSIONS))
         for batch in source:
             for part in slices(batch, 0):
-                total += context_sums([document_ids(value or "") for value in part.column(0).to_pylist()])
+                held, words = [], 0
+                for value in part.column(0).to_pylist():
+                    held.append(document_ids(value or ""))
+                    words += len(held[-1])
+                    if words > TOGETHER:
+                        total += context_sums(held)
+                        held, words = [], 0
+                total += context_sums(held)
         if total.any():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(WORDS // BLOCK), pa.int32()),
@@ -121,14 +131,27 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def pooled(texts: list[str], vectors: np.ndarray) -> np.ndarray:
     """The mean word vector of each text."""
-    ids = [document_ids(text) for text in texts]
-    lengths = np.array([len(i) for i in ids])
     means = np.zeros((len(texts), vectors.shape[1]))
-    filled = np.flatnonzero(lengths)
-    if len(filled):
-        starts = np.concatenate([[0], np.cumsum(lengths[filled])[:-1]])
-        means[filled] = np.add.reduceat(vectors[np.concatenate([ids[i] for i in filled])], starts, axis=0)
-        means[filled] /= lengths[filled, None]
+    held: list[tuple[int, np.ndarray]] = []
+
+    def pool() -> None:
+        lengths = np.array([len(ids) for _, ids in held])
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        sums = np.add.reduceat(vectors[np.concatenate([ids for _, ids in held])], starts, axis=0)
+        means[[row for row, _ in held]] = sums / lengths[:, None]
+        held.clear()
+
+    words = 0
+    for row, text in enumerate(texts):
+        ids = document_ids(text)
+        if len(ids):
+            held.append((row, ids))
+            words += len(ids)
+        if words > TOGETHER:
+            pool()
+            words = 0
+    if held:
+        pool()
     return means
 
 
