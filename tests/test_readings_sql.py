@@ -25,11 +25,11 @@ CASES = {
     "STREAM_LATE_READINGS_SQL": R.stream_late_readings,
     "STREAM_CORRUPT_RATE_SQL": R.stream_corrupt_rate,
     "STREAM_EXCEEDANCE_ALERTS_SQL": R.stream_exceedance_alerts,
-    "READINGS_DAILY_ROLLUP_SQL": R.readings_daily_rollup,
-    "STREAM_DAILY_AVERAGE_SQL": R.stream_daily_average,
-    "STREAM_HOURLY_WINDOW_SQL": R.stream_hourly_window,
-    "STREAM_SLIDING_24H_SQL": R.stream_sliding_24h,
-    "STREAM_SENSOR_SESSIONS_SQL": R.stream_sensor_sessions,
+    "READINGS_DAILY_ROLLUP_SQL": lambda rows: R.readings_daily_rollup(R.rollup_parts(rows)),
+    "STREAM_DAILY_AVERAGE_SQL": lambda rows: R.stream_daily_average(R.daily_parts(rows)),
+    "STREAM_HOURLY_WINDOW_SQL": lambda rows: R.stream_hourly_window(R.hourly_parts(rows)),
+    "STREAM_SLIDING_24H_SQL": lambda rows: R.stream_sliding_24h(R.hourly_parts(rows)),
+    "STREAM_SENSOR_SESSIONS_SQL": lambda rows: R.stream_sensor_sessions(R.session_parts(rows)),
 }
 
 
