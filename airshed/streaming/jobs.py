@@ -37,10 +37,14 @@ class TopicSource:
     topic: str | None = None
     max_files_per_trigger: int | None = None
     min_partitions: int | None = None
+    starting_offsets: str = "earliest"
+    max_offsets_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(spark, self.folder, self.file_name, self.bootstrap_servers,
-                          self.topic, max_files_per_trigger=self.max_files_per_trigger,
+                          self.topic, starting_offsets=self.starting_offsets,
+                          max_offsets_per_trigger=self.max_offsets_per_trigger,
+                          max_files_per_trigger=self.max_files_per_trigger,
                           min_partitions=self.min_partitions)
 
 
