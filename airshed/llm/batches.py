@@ -54,19 +54,22 @@ def add_columns(frame: DataFrame, source: str, fields: StructType,
     new = {field.name.lower() for field in fields}
     kept = [name for name in (frame.columns if keep is None else keep) if name.lower() not in new]
     given = spare_name(frame, "input_value")
+    at = kept.index(source) if source in kept else len(kept)  # a text that is kept travels once
     schema = StructType([frame.schema[name] for name in kept] + list(fields))
     names = [field.name for field in fields]
 
     def run(source_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source_batches:
-            for part in slices(batch, len(kept)):
-                made = compute(part.column(len(kept)).to_pylist())
+            for part in slices(batch, at):
+                made = compute(part.column(at).to_pylist())
                 arrays = [part.column(i) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(
                     arrays + [pa.array(made[name], type=arrow_type(schema[name].dataType))
                               for name in names], names=kept + names)
 
-    columns = [frame[f"`{name}`"] for name in kept] + [frame[f"`{source}`"].alias(given)]
+    columns = [frame[f"`{name}`"] for name in kept]
+    if at == len(kept):
+        columns.append(frame[f"`{source}`"].alias(given))
     return frame.select(*columns).mapInArrow(run, schema)
 
 
