@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,12 +54,11 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 def word_ids(chunk: str) -> bytes:
     """Packed ids of a chunk's words; id 0 is left for the gap between documents."""
     found = []
-    for token in TOKEN.findall(chunk):
+    for token in [chunk] if chunk.isalnum() else TOKEN.findall(chunk):
         if len(token) > 1 and token.isupper():
             found.append("SHOUTED")
         found.append(token.lower()[:64])
-    return np.array([2 + zlib.crc32(token.encode()) % (WORDS - 2) for token in found],
-                    dtype=np.int32).tobytes()
+    return array("i", [2 + zlib.crc32(token.encode()) % (WORDS - 2) for token in found]).tobytes()
 
 
 _known = Memo(word_ids)

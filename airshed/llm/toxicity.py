@@ -45,7 +45,9 @@ SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end
 
 def spelling(chunk: str) -> list[int]:
     """The weights that a word uses: itself and its first three to six letters."""
-    word = NOT_WORD.sub("", chunk.lower())
+    word = chunk.lower()
+    if not word.isalnum():
+        word = NOT_WORD.sub("", word)
     parts = ["=" + (word or chunk)[:64], *(word[:n] for n in (3, 4, 5, 6) if len(word) >= n)]
     return [zlib.crc32(part.encode()) % WEIGHTS for part in parts]
 
@@ -59,11 +61,8 @@ class ToxicityModel:
 
     def emission(self, chunk: str) -> float:
         """Log weight of the toxic tag against the clean one."""
-        return float(self.weights[spelling(chunk)].sum()) + self.bias
-
-    @property
-    def bias(self) -> float:
-        return float(self.weights[-1])
+        weights = memoryview(self.weights)  # gives plain floats, much faster than an array for a few places
+        return sum([weights[place] for place in spelling(chunk)]) + weights[-1]
 
     def score(self, marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if self.constant is not None:
