@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.values import DECIMAL_PATTERN, PADDED_DECIMAL, finite, strip_blanks, valid_day
 from airshed.operators.sqltext import day_sql
 from airshed.schemas import CURATION_DROPPED, DAILY_COLUMNS
-from airshed.sources.tables import read_csv_text, read_landing, spread, write_csv_zone
+from airshed.sources.tables import read_csv_text, read_landing, spread, write_checked, write_csv_zone
 
 
 def raw_ingest(spark: SparkSession, landing_path: str, raw_zone: str) -> DataFrame:
@@ -65,27 +65,23 @@ _VALIDATED = ["state_code", "county_code", "site_num", "parameter_code", "poc",
 def daily_validate(daily: DataFrame) -> DataFrame:
     """Type the daily rows and give each its first failure: 'bad_date',
     'bad_value' or 'bad_coordinates' (null for a valid row)."""
-    typed = typed_daily(daily.select(*[c for c in DAILY_COLUMNS if c in daily.columns]))
+    return _checked_daily(daily).drop("original")
+
+
+def _checked_daily(daily: DataFrame) -> DataFrame:
+    """Validated rows; ``original`` holds the text of the invalid ones."""
+    typed = typed_daily(daily.withColumn("original", F.struct(*daily.columns)))
     reason = (F.when(F.col("date_local").isNull(), "bad_date")
               .when(F.col("first_max_value").isNull(), "bad_value")
               .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "bad_coordinates"))
-    return typed.select(*_VALIDATED, reason.isNull().alias("valid"), reason.alias("reason"))
-
-
-def validate_to_tables(daily: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write valid rows as a typed table and invalid rows, with their reason
-    and original text, to a quarantine.  Valid plus quarantined rows equal
-    the input rows."""
-    with_raw = daily.withColumn("_raw", F.struct(*daily.columns))
-    checked = typed_daily(with_raw).withColumn(
-        "reason", (F.when(F.col("date_local").isNull(), "bad_date")
-                   .when(F.col("first_max_value").isNull(), "bad_value")
-                   .when(F.col("latitude").isNull() | F.col("longitude").isNull(),
-                         "bad_coordinates")))
-    (checked.where(F.col("reason").isNull()).drop("reason", "_raw")
-     .write.mode("overwrite").parquet(valid_path))
-    (checked.where(F.col("reason").isNotNull()).select("reason", "_raw.*")
-     .write.mode("overwrite").parquet(quarantine_path))
+    return typed.select(*_VALIDATED, reason.isNull().alias("valid"), reason.alias("reason"),
+                        F.when(reason.isNotNull(), F.col("original")).alias("original"))
+
+
+def validate_to_tables(daily: DataFrame, folder: str) -> DataFrame:
+    """Write valid rows as a typed table and the others, with their reason and
+    original text, to a quarantine; returns every row as read back from both."""
+    return write_checked(_checked_daily(daily), folder)
 
 
 def curate_by_year(spark: SparkSession, daily: DataFrame, processed_zone: str) -> DataFrame:

@@ -10,6 +10,7 @@ from airshed.functions.values import event_time, flag, strict_number
 from airshed.operators.readings import MISSING_VALUE
 from airshed.operators.running import running_aggregates
 from airshed.schemas import EXPORT_COLUMNS
+from airshed.sources.tables import write_checked
 
 
 def _empty_null(c: str):
@@ -51,6 +52,18 @@ def export_validate(export: DataFrame) -> DataFrame:
     """Type every export row the way a reading message decodes, and give the
     first reason it would decode badly: 'empty_id', 'bad_value', 'bad_date'
     or 'bad_flag' (null for a good row)."""
+    return _checked_export(export).drop("original")
+
+
+def validate_export_to_tables(export: DataFrame, folder: str) -> DataFrame:
+    """Write the rows that will decode well for publishing and the others, with their
+    reason and original text, to a quarantine; returns every row as read back from both."""
+    checked = _checked_export(export)
+    return write_checked(checked.withColumn("valid", F.col("reason").isNull()), folder)
+
+
+def _checked_export(export: DataFrame) -> DataFrame:
+    """Typed export rows; ``original`` holds the text of the rejected ones."""
     texts = {c: _empty_null(c) for c in ("value", "date", "latitude", "longitude",
                                           "is_mobile", "is_analysis")}
     value, when = strict_number(texts["value"]), event_time(texts["date"])
@@ -69,7 +82,8 @@ def export_validate(export: DataFrame) -> DataFrame:
         when.alias("event_time"), "unit",
         strict_number(texts["latitude"]).alias("latitude"),
         strict_number(texts["longitude"]).alias("longitude"),
-        mobile.alias("is_mobile"), analysis.alias("is_analysis"), reason.alias("reason"))
+        mobile.alias("is_mobile"), analysis.alias("is_analysis"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.struct(*export.columns)).alias("original"))
 
 
 def _typed_sql(col: str) -> str:

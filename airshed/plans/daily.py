@@ -216,7 +216,9 @@ def curate_daily(spark, folder):
 
 
 def daily_validate(spark, folder):
-    return curate.daily_validate(_daily(spark, folder))
+    """Split the daily rows into a typed table and a quarantine; all rows as read back."""
+    return curate.validate_to_tables(
+        _daily(spark, folder), fresh_folder(spark, "daily-checked")).drop("original")
 
 
 def curate_by_year(spark, folder):

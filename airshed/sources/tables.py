@@ -72,3 +72,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def write_checked(rows: DataFrame, folder: str) -> DataFrame:
+    """Write checked rows in one pass as two tables: ``<folder>/valid=true`` has those whose
+    column ``valid`` is true, ``<folder>/valid=false`` is the quarantine.
+
+    Returns the rows of both as read back, with the columns in their given order.
+    """
+    rows.write.partitionBy("valid").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

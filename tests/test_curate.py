@@ -47,9 +47,19 @@ def test_validate_splits_every_row(spark, data_dir):
     reasons = {r[0] for r in checked.select("reason").distinct().collect()}
     assert reasons <= {None, "bad_date", "bad_value", "bad_coordinates"}
     assert checked.where(F.col("valid") != F.col("reason").isNull()).count() == 0
-    good, bad = _fresh(spark, "valid"), _fresh(spark, "quarantine")
-    curate.validate_to_tables(daily, good, bad)
-    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == daily.count()
+    folder = _fresh(spark, "checked")
+    back = curate.validate_to_tables(daily, folder)
+    assert _same_multiset(back.drop("original"), checked)
+    good = spark.read.parquet(f"{folder}/valid=true")
+    bad = spark.read.parquet(f"{folder}/valid=false")
+    assert good.count() == checked.where("valid").count() > 0
+    again = curate.daily_validate(bad.select("original.*")).drop("valid")
+    assert _same_multiset(again, bad.drop("original"))
+
+
+def test_validate_accepts_an_empty_table(spark, data_dir):
+    daily = read_table(spark, f"{data_dir}/odd", "daily_summary").limit(0)
+    assert curate.validate_to_tables(daily, _fresh(spark, "checked")).count() == 0
 
 
 def test_curate_by_year_prunes_folders(spark, data_dir):

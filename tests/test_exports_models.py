@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.messages import decode_readings
 from airshed.operators import approx, exports, models
 from airshed.operators.running import running_aggregates
+from airshed.session import fresh_folder
 from airshed.sources.tables import read_messages, read_table
 
 
@@ -49,6 +50,20 @@ def test_export_validate_reasons(spark, data_dir):
         r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")).count()
 
 
+def test_export_split_keeps_every_row_and_the_rejected_text(spark, data_dir):
+    export = read_table(spark, f"{data_dir}/odd", "sensor_export")
+    folder = fresh_folder(spark, "export-checked")
+    back = exports.validate_export_to_tables(export, folder)
+    checked = exports.export_validate(export)
+    assert_same_rows(back.drop("valid", "original"), [tuple(r) for r in checked.collect()])
+    good = spark.read.parquet(f"{folder}/valid=true")
+    bad = spark.read.parquet(f"{folder}/valid=false")
+    assert good.where(F.col("reason").isNotNull()).count() == 0
+    assert good.count() + bad.count() == export.count()
+    again = exports.export_validate(bad.select("original.*"))
+    assert_same_rows(bad.drop("original"), [tuple(r) for r in again.collect()])
+
+
 def test_running_aggregates_match_a_window_with_a_hot_group(spark):
     # made-up rows: group "hot" holds most of them, with nulls and ties
     rows = [("hot" if i % 5 else f"g{i % 7}", i % 11 if i % 13 else None, float(i % 17))
