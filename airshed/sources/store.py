@@ -23,7 +23,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,21 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("writer", T.StringType(), False),
+    T.StructField("keys", T.ArrayType(T.StringType()), True),
 ])
 
+#: Merges after which a table is written whole again, so a read joins few parts.
+CHANGES_KEPT = 20
+
+#: Column of a changes part that says how recent its rows are.
+RECENCY = "_recency"
+
+
+def _live(entries: list) -> list:
+    """The newest full version and what was committed after it."""
+    start = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
+    return entries[start:]
+
 
 class TableStore:
     """Versioned result tables under one root folder."""
@@ -49,7 +62,7 @@ class TableStore:
         return f"{self.root}/commits"
 
     def _data_path(self, name: str, kind: str, version: int, writer: str) -> str:
-        folder = {"replace": "v", "part": "part"}[kind]
+        folder = {"replace": "v", "part": "part", "change": "change"}[kind]
         mark = hashlib.sha1(writer.encode()).hexdigest()[:12]
         return f"{self.root}/tables/{name}/{folder}={version:020d}-{mark}"
 
@@ -69,12 +82,13 @@ class TableStore:
         if commits is None:
             return []
         rows = (commits.where(F.col("table_name") == name)
-                .select("version", "schema_json", "kind", "committed_at", "writer").collect())
+                .select("version", "schema_json", "kind", "committed_at", "writer", "keys").collect())
         return sorted(rows, key=lambda r: (r["committed_at"], r["version"]))
 
-    def _commit(self, entries: list[tuple[str, int, str, str, str]]) -> None:
+    def _commit(self, entries: list[tuple[str, int, str, str, str]],
+                keys: list[str] | None = None) -> None:
         stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        rows = [(n, v, s, k, stamp, w) for n, v, s, k, w in entries]
+        rows = [(n, v, s, k, stamp, w, keys) for n, v, s, k, w in entries]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.parquet(f"{self._commits_path()}/commit={uuid.uuid4().hex}"))
 
@@ -84,15 +98,20 @@ class TableStore:
 
     def read(self, name: str, entries: list | None = None) -> DataFrame:
         """The table as committed: its newest full version plus the parts
-        appended after it."""
+        appended after it, or with the rows that later merges changed."""
         entries = self._entries(name) if entries is None else entries
         if not entries:
             raise KeyError(f"no committed table {name!r} in {self.root}")
-        start = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
-        live = entries[start:]
+        live = _live(entries)
         schema = T.StructType.fromJson(json.loads(live[-1]["schema_json"]))
         paths = [self._data_path(name, e["kind"], e["version"], e["writer"]) for e in live]
-        return self.spark.read.schema(schema).parquet(*paths)
+        keys = next((e["keys"] for e in reversed(live) if e["kind"] == "change"), None)
+        if keys is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = (self.spark.read.schema(T.StructType([*schema, T.StructField(RECENCY, T.LongType())]))
+                .parquet(*paths).fillna(0, [RECENCY]))
+        newest = F.max(RECENCY).over(Window.partitionBy(*keys))  # a key has a row for each change at most
+        return rows.withColumn("_newest", newest).where(F.col(RECENCY) == F.col("_newest")).select(schema.names)
 
     def stage(self, name: str, df: DataFrame, version: int | None = None,
               writer: str | None = None) -> tuple:
@@ -125,20 +144,30 @@ class TableStore:
 
         With an explicit ``version`` (a stream's batch id) a version that the
         same ``writer`` has committed is not written again, so replaying a batch leaves
-        the table unchanged.  The merge rewrites the table, whose size is the
-        number of result groups, not the number of input records.
+        the table unchanged.  A merge writes only ``updates``; readers take the
+        newest rows of each key.  After ``CHANGES_KEPT`` merges, or when the keys
+        differ from those of the merges before, the table is written whole.
         """
         entries = self._entries(name)
         if (version, writer) in {(e["version"], e["writer"]) for e in entries}:
             return
-        if entries:
+        if not entries:
+            self.replace(name, updates, version, writer)
+            return
+        live = _live(entries)
+        schema = T.StructType.fromJson(json.loads(live[-1]["schema_json"]))
+        updates = updates.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+        if len(live) > CHANGES_KEPT or any(e["kind"] == "part" or e["keys"] not in (None, keys)
+                                           for e in live):
             current = self.read(name, entries)
             cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-            kept = current.join(updates, cond, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        else:
-            merged = updates
-        self.replace(name, merged, version, writer)
+            self.replace(name, current.join(updates, cond, "left_anti").unionByName(updates),
+                         version, writer)
+            return
+        version = time.time_ns() if version is None else version
+        (updates.withColumn(RECENCY, F.lit(len(live)).cast("long"))
+         .write.mode("overwrite").parquet(self._data_path(name, "change", version, writer)))
+        self._commit([(name, version, schema.json(), "change", writer)], keys)
 
     def append(self, name: str, rows: DataFrame, version: int | None = None,
                writer: str = "") -> None:
@@ -148,9 +177,12 @@ class TableStore:
         batch that failed before its commit overwrites its own part folder,
         so each batch lands exactly once.
         """
+        entries = self._entries(name)
         if version is not None and any((e["version"], e["writer"]) == (version, writer)
-                                       for e in self._entries(name)):
+                                       for e in entries):
             return
+        if any(e["kind"] == "change" for e in _live(entries)):
+            self.replace(name, self.read(name, entries))
         version = time.time_ns() if version is None else version
         rows.write.mode("overwrite").parquet(self._data_path(name, "part", version, writer))
         self._commit([(name, version, rows.schema.json(), "part", writer)])
