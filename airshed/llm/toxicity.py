@@ -1,6 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Every word of a text is tagged clean or toxic.  The field scores a word by its
+Every word of a text is tagged clean or toxic.  Words are divided by anything
+but letters and digits; scripts that write no blanks between words, and words
+too long to be one, are tagged piece by piece, with a piece starting at every
+character.  The field scores a word by its
 spelling (the word, its first letters) and each pair of neighbouring tags by a
 transition weight; forward and backward passes give each word's probability of
 being toxic in its context.  A document's score comes from the expected number
@@ -11,7 +14,7 @@ Labels come per document.  The words to learn from are labelled by contrast: in
 a toxic document, a word is toxic if its spelling features occur in many toxic
 documents and hardly in clean ones.
 
-A null or empty text has no words and gets the score of a text without toxic
+A null or empty text has one empty word and gets the score of a text without toxic
 words.  Without labelled documents of both classes every score is the share of
 toxic ones (0 if there are none).
 """
@@ -19,8 +22,10 @@ toxic ones (0 if there are none).
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,16 +44,56 @@ WEIGHTS = 1 << 18
 #: Words with at least this probability are part of an offending span.
 SPAN_PROBABILITY = 0.5
 
+#: Longer words are tagged in pieces of ``PIECE`` characters.
+LONGEST, PIECE = 64, 6
+
+#: Thai to Burmese, Khmer, kana, Chinese characters and pictures: written without blanks between words.
+UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u2600-\u27bf\u3005-\u3007\u3040-\u312f\u31f0-\u31ff\u3400-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U0001f000-\U0001faff\U00020000-\U0003ffff")
+
+#: Apostrophes, accents and invisible characters, which do not end a word.
+INNER = "'\u2019\u00ad" + "".join(chr(code) for code in range(0x300, 0x10000)
+                                 if unicodedata.category(chr(code)) in ("Mn", "Mc", "Me", "Cf"))
+
+#: In this order: single letters with a mark between each two (a word spelled
+#: out), a word, a stretch of an unspaced script, and marks that stand alone.
+LETTER = f"[^\\W_{UNSPACED}]"
+WORD = re.compile(rf"(?<![^\W_]){LETTER}(?:(?!\s)[\W_]{LETTER}(?![^\W_])){{1,31}}"
+                  rf"|{LETTER}+(?:[{INNER}]+{LETTER}+)*|[{UNSPACED}]+|(?<!\S)(?:[^\w\s]|_)+(?!\S)")
+PIECEWISE = re.compile(f"[{UNSPACED}]")
 NOT_WORD = re.compile(r"[\W_]+")
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
-def spelling(chunk: str) -> list[int]:
-    """The weights that a word uses: itself and its first three to six letters."""
-    word = chunk.lower()
-    if not word.isalnum():
+def places(chunk: str) -> list[tuple[int, int]]:
+    """Where each word of a chunk starts and ends; pieces overlap.  A chunk without words is one itself."""
+    found: list[tuple[int, int]] = []
+    for match in WORD.finditer(chunk):
+        start, end = match.span()
+        if PIECEWISE.match(chunk, start) or (end - start > LONGEST and chunk[start].isalnum()):
+            found.extend((at, min(at + PIECE, end)) for at in range(start, end))
+        else:
+            found.append((start, end))
+    return found or [(0, len(chunk))]
+
+
+def words_of(chunk: str) -> list[str]:
+    """The words at ``places(chunk)``; the first lines answer for most chunks without looking for places."""
+    word = chunk.rstrip(".,;:!?")
+    if word.isalnum() and len(word) <= LONGEST and (word.isascii() or not PIECEWISE.search(word)):
+        return [word]
+    return [chunk[start:end] for start, end in places(chunk)]
+
+
+def spelling(given: str) -> list[int]:
+    """The weights that a word uses: itself and its first three to six letters, or one to six if unspaced."""
+    word = given.lower()
+    lengths = (3, 4, 5, 6)
+    if PIECEWISE.match(word):
+        lengths = (1, 2, 3, 4, 5, 6)
+    elif not word.isalnum():
         word = NOT_WORD.sub("", word)
-    parts = ["=" + (word or chunk)[:64], *(word[:n] for n in (3, 4, 5, 6) if len(word) >= n)]
+    parts = ["=" + (word or given), *(word[:n] for n in lengths if len(word) >= n)]
     return [zlib.crc32(part.encode()) % WEIGHTS for part in parts]
 
 
@@ -59,10 +104,10 @@ class ToxicityModel:
     curve: np.ndarray        # intercept and slope over the log of expected toxic words
     constant: float | None = None  # the only score, where there was nothing to learn
 
-    def emission(self, chunk: str) -> float:
-        """Log weight of the toxic tag against the clean one."""
+    def emissions(self, chunk: str) -> tuple[float, ...]:
+        """Log weight of the toxic tag against the clean one, for each word of the chunk."""
         weights = memoryview(self.weights)  # gives plain floats, much faster than an array for a few places
-        return sum([weights[place] for place in spelling(chunk)]) + weights[-1]
+        return tuple([sum([weights[place] for place in spelling(word)]) + weights[-1] for word in words_of(chunk)])
 
     def score(self, marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if self.constant is not None:
@@ -109,10 +154,11 @@ def forward_backward(emissions: np.ndarray, lengths: np.ndarray,
 def evidence(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log of a document's number of toxic words, each weighted by its own probability.
 
-    The square keeps many hardly suspicious words from adding up to a toxic one.
+    The power keeps many hardly suspicious words from adding up to a toxic one,
+    also in a long text of which no word was learnt.
     """
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    sums = np.concatenate([[0.0], np.cumsum(marginals ** 2)])
+    sums = np.concatenate([[0.0], np.cumsum(np.square(np.square(marginals)))])
     return np.log(np.maximum(sums[ends[1:]] - sums[ends[:-1]], 0) + 1e-2)
 
 
@@ -147,7 +193,8 @@ def unlike(texts: list[str]) -> list[int]:
     seen: set[int] = set()
     found = []
     for i, text in enumerate(texts):
-        least = sorted({zlib.crc32(chunk.encode()) for chunk in chunks(text) if len(chunk) > 9})[:6]
+        least = sorted({zlib.crc32(word.encode()) for chunk in chunks(text) for word in words_of(chunk)
+                        if len(word) > 9 or len(word) == PIECE and PIECEWISE.match(word)})[:6]
         if sum(value in seen for value in least) < 3:
             found.append(i)
         seen.update(least)
@@ -163,9 +210,10 @@ def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 20) -> ToxicityM
         share = float(toxic.mean()) if len(toxic) else 0.0
         return ToxicityModel(np.zeros(WEIGHTS + 1), np.ones((2, 2)), np.zeros(2), share)
     number: dict[str, int] = {}
-    words = [np.array([number.setdefault(chunk, len(number)) for chunk in chunks(text)])
-             for text in texts]
-    features = [spelling(chunk) for chunk in number]
+    split = Memo(words_of)
+    words = [np.array([number.setdefault(word, len(number))
+                       for word in chain.from_iterable(map(split.__getitem__, chunks(text)))]) for text in texts]
+    features = [spelling(word) for word in number]
     tags = np.concatenate(token_labels(words, features, toxic)).astype(float)
     lengths, flat = np.array([len(w) for w in words]), np.concatenate(words)
     owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
@@ -221,11 +269,11 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[
     def compute(values: list) -> dict[str, list]:
         model = shared.value
         if not hasattr(model, "memo"):
-            model.memo = Memo(model.emission)
+            model.memo = Memo(model.emissions)
         split = [chunks(value or "") for value in values]
-        lengths = np.fromiter(map(len, split), np.int64, len(split))
-        emissions = np.fromiter((e for words in split for e in map(model.memo.__getitem__, words)),
-                                float, int(lengths.sum()))
+        by_text = [np.fromiter(chain.from_iterable(map(model.memo.__getitem__, own)), float) for own in split]
+        lengths = np.fromiter(map(len, by_text), np.int64, len(split))
+        emissions = np.concatenate(by_text)
         marginals = forward_backward(emissions, lengths, model.transitions)
         scores = model.score(marginals, lengths)
         spans: list[list[dict]] = [[] for _ in values]
@@ -233,9 +281,15 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[
         if model.constant is None:
             hits = np.flatnonzero(marginals >= SPAN_PROBABILITY)
             for doc, at in _by_document(hits, ends):
-                sizes = np.fromiter(map(len, split[doc]), np.int64, lengths[doc]) + 1
-                stops = np.cumsum(sizes)
-                spans[doc] = [{"start": int(stops[i] - sizes[i]), "end": int(stops[i] - 1)} for i in at]
+                own, begin = [], 0
+                for chunk in split[doc]:
+                    own.extend((begin + start, begin + end) for start, end in places(chunk))
+                    begin += len(chunk) + 1
+                for start, end in map(own.__getitem__, at):
+                    if spans[doc] and start < spans[doc][-1]["end"]:  # overlapping pieces are one stretch
+                        spans[doc][-1]["end"] = end
+                    else:
+                        spans[doc].append({"start": start, "end": end})
         return {names[0]: scores.tolist(), names[1]: spans}
 
     fields = StructType([StructField(names[0], DoubleType()), StructField(names[1], SPANS)])

@@ -98,6 +98,22 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean([(row.score >= 0.7) == bool(row.quality) for row in scored]) > 0.97
 
 
+def test_every_part_of_a_text_is_judged(spark):
+    corpus = made_up_corpus(spark)
+    insult = F.when(F.col("toxic") == 1, "他是笨蛋吗").otherwise("他是朋友吗")  # made up, as are all texts here
+    corpus = corpus.withColumn("text", F.concat_ws(" ", "text", insult)).cache()
+    model = toxicity.fit(corpus.select("doc_id", "text"), corpus.drop("text"))
+    calm = "mild und leise"
+    texts = [calm.replace(" ", mark) + mark + "grobiana" + end for mark in "\t\u00a0/,-_" for end in ("", mark + "so")]
+    texts += ["g.r.o.b.i.a.n.a", "今天天气很好" * 20 + "笨蛋" + "我们去公园" * 20, "lmnu" * 30 + "grobiana" + "lmnu" * 30]
+    rows = [(i, text) for i, text in enumerate(texts + [calm, calm.replace(" ", "\t"), "今天天气很好" * 20, "lmnu" * 60])]
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == [True] * len(texts) + [False] * 4
+    found = ["".join(row.text[span.start:span.end] for span in row.spans) for row in scored]
+    assert all("grobiana" in own for own in found[:12] + found[14:15]) and "笨蛋" in found[13]
+    assert toxicity.words_of("it's_so-bad,ok!") == ["it's", "so", "bad", "ok"]
+
+
 def test_classifiers_without_labels_and_on_odd_texts(docs):
     none = docs.select("doc_id", F.lit(1).alias("toxic"), F.lit(1).alias("quality")).limit(0)
     assert {row.score for row in toxicity.score(docs, toxicity.fit(docs, none)).collect()} == {0.0}
