@@ -4,7 +4,9 @@ Rules name hosts and paths that are allowed or blocked.  Pages that a rule
 covers make their hosts seeds.  Trust starts at hosts with allowed pages and
 follows links (personalised PageRank); distrust starts at hosts with blocked
 pages and runs against the links, to the hosts that point at them.  A page that
-no rule covers is blocked if its host has more distrust than trust.
+no rule covers is blocked if its host has more distrust than trust.  Blocked
+pages count only where they are more than half of their host's pages: a rule
+for one section says nothing about the rest of a host, or about who links there.
 
 A url without ``://`` (or null) has an empty host, takes no part in the graph
 and is allowed.  Hosts that no seed reaches are allowed.
@@ -22,6 +24,9 @@ from airshed.session import checkpointed
 #: Part of its trust or distrust that a host passes on.
 DAMPING = 0.85
 
+#: Distrust starts at hosts of whose pages more than this share is blocked.
+BLOCKED_SHARE = 0.5
+
 #: Propagation ends when no host's share changes by more than this, in seed pages.
 TOLERANCE = 1e-3
 
@@ -108,7 +113,10 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
                           deciding_rule(rules, host, path, lambda rule: rule.name).alias("rule"),
                           deciding_rule(rules, host, path, lambda rule: rule.allow).alias("allow"))
     seeds = judged.where("host <> ''").groupBy("host").agg(
-        F.count_if("allow").alias("allowed"), F.count_if(~F.col("allow")).alias("blocked"))
+        F.count_if("allow").alias("allowed"), F.count_if(~F.col("allow")).alias("blocked"),
+        F.count("*").alias("all"))
+    seeds = seeds.withColumn("blocked", F.when(F.col("blocked") > BLOCKED_SHARE * F.col("all"), F.col("blocked"))
+                             .otherwise(0))
     scores = propagate(host_links(pages), seeds)
     allow = F.coalesce("allow", F.coalesce("distrust", F.lit(0.0)) <= F.coalesce("trust", F.lit(0.0)))
     return judged.join(scores, "host", "left").select(

@@ -87,6 +87,15 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert {got[i].verdict for i in (5, 6, 7)} == {"allow"} and got[None].verdict == "block"
 
 
+def test_a_blocked_section_does_not_decide_for_its_host(spark):
+    link = "<a href='http://big.com/'>go</a>"
+    rows = [(i, f"http://big.com/{'de' if i < 4 else 'en'}/{i}", "") for i in range(10)]
+    rows += [(10 + i, f"http://small.com/{'de' if i < 3 else 'en'}/{i}", "") for i in range(4)] + [(20, "http://fan.com/", link)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = host_trust.judge_pages(pages, [host_trust.Rule("com", "/de/", False)])
+    assert {row.page_id for row in judged.where("verdict = 'block'").collect()} == {0, 1, 2, 3, 10, 11, 12, 13}
+
+
 def arc(version, records):
     """A made-up archive file."""
     about = f"{version} 0 example\nfields\n".encode()
