@@ -40,6 +40,9 @@ CALIBRATION, RECALL = 200, 0.95
 #: Rows that are scored together: neighbouring small leaves, or a part of a large one.
 BIN = 4096
 
+#: Different queries that meet a bin at once, about.
+BLOCK = 4096
+
 
 @dataclass
 class Tree:
@@ -189,6 +192,13 @@ def calibrate(candidates: DataFrame, tree, probes: list, k: int, recall: float)
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
 
 
+def in_blocks(placed: DataFrame, routed: DataFrame, queries: int) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``block``: each query is in one, and the rows of the bins are in all of them."""
+    blocks = max(1, -(-queries // BLOCK))
+    return (placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+            routed.withColumn("block", F.pmod(F.xxhash64("probe"), F.lit(blocks)).cast("int")))
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest other rows.
 
@@ -252,7 +262,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
                     found.append((np.full(len(at), name), ids[at], exact))
         return pa.table(dict(zip(("probe", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    near = placed.groupBy("bin").cogroup(routed.groupBy("bin")).applyInArrow(
+    placed, routed = in_blocks(placed, routed, probes.count())
+    near = placed.groupBy("bin", "block").cogroup(routed.groupBy("bin", "block")).applyInArrow(
         score, "probe long, vec_id long, score double")
     top = Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id")
     near = near.withColumn("place", F.row_number().over(top)).where(F.col("place") <= k + 1).drop("place")

@@ -161,3 +161,19 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(found) & set(np.lexsort((np.arange(1500), -near))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(got)
     assert nearest.search(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_meet_a_bin_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    placed = spark.range(30).selectExpr("id AS vec_id", "cast(id % 2 AS int) AS bin")
+    routed = spark.range(1000).selectExpr("id AS probe", "explode(array(0, 1)) AS bin")
+    placed, routed = nearest.in_blocks(placed, routed, 1000)
+    assert routed.groupBy("bin", "block").count().agg(F.max("count")).first()[0] < 100
+    assert placed.join(routed, ["bin", "block"]).select("vec_id", "probe").distinct().count() == 30 * 1000
+    assert placed.join(routed, ["bin", "block"]).count() == 30 * 1000
+    draw = np.random.default_rng(4)
+    rows = [(i, vector.tolist()) for i, vector in enumerate(draw.normal(size=(400, 6)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    small = nearest.search(table, F.lit(True), k=5).collect()
+    monkeypatch.setattr(nearest, "BLOCK", 4096)
+    assert sorted(small) == sorted(nearest.search(table, F.lit(True), k=5).collect())
