@@ -7,7 +7,8 @@ A query walks the tree best bin first: a priority queue holds the nodes seen so
 far by distance, and leaves are visited in the order they leave the queue.  How
 many leaves to visit is calibrated: for a sample of queries the true neighbours
 are computed over all rows, and visits are widened until the wanted share of
-them lies in visited leaves.
+them lies in visited leaves.  A query goes on until its leaves hold enough rows
+for a full result.
 
 Equal vectors are searched once, and of equal candidates the ``k + 1`` smallest
 ids are enough: no result can hold more of them.  Vectors that are null, empty,
@@ -70,16 +71,17 @@ class Tree:
                 waiting.extend(self.children[node].tolist())
         return at
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in best-bin-first order."""
+    def visits(self, query: np.ndarray, least: int, sizes: dict[int, int] | None = None, rows: int = 0) -> list[int]:
+        """The first ``least`` leaves in best-bin-first order, and more until their ``sizes`` reach ``rows``."""
         length = np.linalg.norm(query)
         point = np.append(query / length, 0.0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < least or held < rows):
             _, node = heapq.heappop(queue)
             children = self.children[node]
             if not len(children):
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else 0
                 continue
             far = ((self.centres[children] - point) ** 2).sum(axis=1)
             for pair in zip(far.tolist(), children.tolist()):
@@ -241,7 +243,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [sorted({first + i for leaf in tree.value.visits(query, visits) if leaf in bins
+                found = [sorted({first + i for leaf in tree.value.visits(query, visits, sizes, k + 1) if leaf in bins
                                  for first, count in [bins[leaf]] for i in range(count)})
                          for query in matrix(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))],

@@ -177,3 +177,12 @@ def test_queries_meet_a_bin_in_blocks(spark, monkeypatch):
     small = nearest.search(table, F.lit(True), k=5).collect()
     monkeypatch.setattr(nearest, "BLOCK", 4096)
     assert sorted(small) == sorted(nearest.search(table, F.lit(True), k=5).collect())
+
+
+def test_small_leaves_still_give_full_results(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BIN", 1)  # no leaf shares its bin with a neighbour
+    draw = np.random.default_rng(6)
+    rows = [(i, vector.tolist()) for i, vector in enumerate(draw.normal(size=(1000, 6)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.search(table, F.col("vec_id") % 10 == 0, k=20, recall=0.0).groupBy("query_id").count().collect()
+    assert len(found) == 100 and {row["count"] for row in found} == {20}
