@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (byte_bpe, exact_copies, host_trust, near_copies, nearest, packing, quality,
+from airshed.llm import (byte_bpe, exact_copies, host_trust, manifest, near_copies, nearest, packing, quality,
                          toxicity)
 from airshed.llm.labelled import in_fold
 
@@ -83,3 +83,23 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+#: Capital and small letters that a changed copy of a text confuses.
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether its text still fits the root.
+
+    The texts of a fifth of the documents are checked in lower case, as if changed after the
+    manifest was made.
+    """
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = manifest.leaf_digest(*fields, "text")
+    seen = F.when(changed, manifest.leaf_digest(*fields, F.translate("text", CAPITALS, SMALL)))
+    proofs = manifest.build(table(spark, folder, "documents"), leaf, seen=seen)
+    folded = manifest.fold(F.coalesce("seen", "leaf"), F.col("proof"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
