@@ -6,11 +6,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Rows go back to Spark in batches of about this many payload bytes.
 BATCH_BYTES = 6 << 20
 
+#: Bytes of text in a block that a task handles as a whole, on average.
+BLOCK_BYTES = 4 << 20
+
 
 class Memo(dict):
     """Remembers what ``compute`` gives for short keys; empties itself when it grows too large."""
@@ -97,3 +101,9 @@ def slices(batch: pa.RecordBatch, by: int) -> Iterator[pa.RecordBatch]:
             start, held = row, 0
         held += length
     yield batch.slice(start)
+
+
+def blocks_for(docs: DataFrame, text: str) -> int:
+    """How many blocks to deal texts into: by their bytes, and one for each shuffle partition at least."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(1 + size // BLOCK_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))

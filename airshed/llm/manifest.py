@@ -67,9 +67,10 @@ def parents(nodes: DataFrame) -> DataFrame:
 
 def levels(leaves: DataFrame) -> list[DataFrame]:
     """All levels of every tree from its leaves up; a tree's last level has ``size`` 1."""
-    found = [leaves]
-    while not found[-1].where("size > 1").isEmpty():
+    found, size = [leaves], leaves.agg(F.max("size")).first()[0] or 0
+    while size > 1:
         found.append(checkpointed(parents(found[-1].where("size > 1"))))
+        size = -(-size // FAN)
     return found
 
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import (byte_bpe, exact_copies, host_trust, manifest, near_copies, nearest, packing, quality,
-                         toxicity)
+from airshed.llm import (alignment, byte_bpe, exact_copies, host_trust, manifest, near_copies, nearest,
+                         packing, quality, repeats, toxicity)
 from airshed.llm.labelled import in_fold
 
 
@@ -103,3 +103,17 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     folded = manifest.fold(F.coalesce("seen", "leaf"), F.col("proof"))
     return proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words and more that occur earlier in the corpus."""
+    found = repeats.drop_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document how the tokens of two tokenizers correspond, and how common that is in the corpus."""
+    found = alignment.correspond(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"),
+                                 vocabulary("piece_bpe_32k.model"),
+                                 groups_sha256=F.when(F.col("groups") != "", F.sha2("groups", 256)))
+    return found.withColumn("groups_sha256", F.coalesce("groups_sha256", F.lit("")))
