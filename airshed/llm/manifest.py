@@ -128,9 +128,10 @@ def build(rows: DataFrame, leaf: Column, group: str = "source", row_id: str = "d
 
 def numbered(nodes: DataFrame, tree: str, *order: str) -> DataFrame:
     """``nodes`` with their ``place`` in the tree, from 0, and the ``size`` of the tree's lowest level."""
-    placed = checkpointed(running_aggregates(nodes, [tree], [F.asc_nulls_first(name) for name in order]))
-    sizes = placed.groupBy(tree).agg(F.count("*").alias("size"))
-    return placed.join(sizes, tree).withColumn("place", F.col("position") - 1).drop("position")
+    # Sizes are joined first: behind the join, windows would find the rows dealt by tree alone.
+    sized = nodes.join(nodes.groupBy(tree).agg(F.count("*").alias("size")), tree)
+    placed = running_aggregates(sized, [tree], [F.asc_nulls_first(name) for name in order])
+    return checkpointed(placed.withColumn("place", F.col("position") - 1).drop("position"))
 
 
 def fold(leaf: Column, proof: Column) -> Column:
