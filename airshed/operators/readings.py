@@ -241,14 +241,20 @@ def stream_sliding_24h(parts: DataFrame) -> DataFrame:
     Hours are added up first, and only these sums go to their 24 windows.
     """
     key = ["pollutant_location_id", "pollutant_parameter"]
+    sums = sliding_sums(parts).groupBy("window_start", *key).agg(
+        F.sum("readings").alias("readings"), _mean().alias("mean_value"))
+    return sums.select("window_start", (F.col("window_start") + F.expr("INTERVAL 24 HOURS"))
+                       .alias("window_end"), *key, "readings", "mean_value")
+
+
+def sliding_sums(parts: DataFrame) -> DataFrame:
+    """The sums of each hour, per location and pollutant, once for each of the 24 windows it lies in."""
+    key = ["pollutant_location_id", "pollutant_parameter"]
     hours = parts.where(F.col("pollutant_location_id").isNotNull()).groupBy("window_start", *key).agg(
         *(F.sum(c).alias(c) for c in ("readings", "total", "valid_values")))
     hour = F.expr("INTERVAL 1 HOUR")
     starts = F.sequence(F.col("window_start") - F.expr("INTERVAL 23 HOURS"), F.col("window_start"), hour)
-    sums = hours.withColumn("window_start", F.explode(starts)).groupBy("window_start", *key).agg(
-        F.sum("readings").alias("readings"), _mean().alias("mean_value"))
-    return sums.select("window_start", (F.col("window_start") + F.expr("INTERVAL 24 HOURS"))
-                       .alias("window_end"), *key, "readings", "mean_value")
+    return hours.withColumn("window_start", F.explode(starts))
 
 
 def session_parts(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from airshed.plans.stream import run_stream_reports
 from airshed.schemas import READING_NAMES
 from airshed.session import fresh_folder
 from airshed.sources.tables import read_messages, spread
-from airshed.streaming import jobs
+from airshed.streaming import jobs, windows
 from airshed.streaming.runner import start_append
 
 MESSAGES = "reading_messages.parquet"
@@ -122,19 +122,20 @@ def readings_daily_rollup(spark, folder):
 
 
 def stream_daily_average(spark, folder):
-    return _from_parts(spark, folder, R.daily_parts, R.stream_daily_average, "daily_average")
+    """Mean value per day and pollutant; each day is written once its records may no longer be late."""
+    return windows.replay_windows(spark, _source(spark, folder), windows.DAILY_AVERAGE, "daily_average")
 
 
 def stream_hourly_window(spark, folder):
-    return _from_parts(spark, folder, R.hourly_parts, R.stream_hourly_window, "hourly_window")
+    return windows.replay_windows(spark, _source(spark, folder), windows.HOURLY, "hourly_window")
 
 
 def stream_sliding_24h(spark, folder):
-    return _from_parts(spark, folder, R.hourly_parts, R.stream_sliding_24h, "sliding_24h")
+    return windows.replay_windows(spark, _source(spark, folder), windows.SLIDING_24H, "sliding_24h")
 
 
 def stream_sensor_sessions(spark, folder):
-    return _from_parts(spark, folder, R.session_parts, R.stream_sensor_sessions, "sensor_sessions")
+    return windows.replay_windows(spark, _source(spark, folder), windows.SESSIONS, "sensor_sessions")
 
 
 def stream_exceedance_alerts(spark, folder):

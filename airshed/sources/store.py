@@ -1,25 +1,22 @@
-"""A folder of result tables that are replaced or merged atomically.
-
-Each write of a table goes to a new version folder
-(``<root>/tables/<name>/v=<version>``) and becomes visible only when a row
-naming it is added to the commit log.  Each commit is a folder of its own
-under ``<root>/commits``, so writers at the same time don't disturb each other.  Readers take
-the newest committed version, so a job that fails half-way leaves every
-table at its previous version, and a set of tables committed together (the
-nine batch reports) changes all at once or not at all.  Old versions are
-kept; removing them is a retention decision left to the operator.
-
-This is the plain-Parquet stand-in for a table format with transactions
-(Delta Lake, Iceberg) or a database reached through JDBC
-(:mod:`airshed.sources.jdbc`).
+"""A folder of result tables that are replaced, merged or appended to atomically.
+
+What readers see is one small file, ``<root>/state/<thousands>/<number>.json``,
+which names the folders that make up each table.  A change writes its rows
+first and then the next state, so a job that fails half-way leaves every table
+as it was, and tables changed together (the nine batch reports) change all at
+once.  Opening a store lists two small folders and reads the newest file,
+however many changes came before.
+
+One application writes to a store at a time, from as many threads as it likes;
+any number may read.  Rows that are no longer part of a table are kept;
+removing them is a retention decision left to the operator.
 """
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import json
-import time
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,162 +24,197 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("version", T.LongType(), False),
-    T.StructField("schema_json", T.StringType(), False),
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("writer", T.StringType(), False),
-    T.StructField("keys", T.ArrayType(T.StringType()), True),
-])
-
 #: Merges after which a table is written whole again, so a read joins few parts.
 CHANGES_KEPT = 20
 
-#: Column of a changes part that says how recent its rows are.
+#: Column of a merged part that says how recent its rows are.
 RECENCY = "_recency"
 
+#: Folder levels of appended batches, read back as columns of these names.
+WRITER, BATCH = "_store_writer", "_store_batch"
 
-def _live(entries: list) -> list:
-    """The newest full version and what was committed after it."""
-    start = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
-    return entries[start:]
+_locks: dict[str, threading.RLock] = {}
 
 
 class TableStore:
-    """Versioned result tables under one root folder."""
+    """Result tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # -- paths -----------------------------------------------------------
-    def _commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def _data_path(self, name: str, kind: str, version: int, writer: str) -> str:
-        folder = {"replace": "v", "part": "part", "change": "change"}[kind]
-        mark = hashlib.sha1(writer.encode()).hexdigest()[:12]
-        return f"{self.root}/tables/{name}/{folder}={version:020d}-{mark}"
-
-    # -- commit log -------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
+        self._lock = _locks.setdefault(self.root, threading.RLock())
+
+    # -- the state file -------------------------------------------------------
+    def _files(self):
+        """The file system that holds the store, and a maker of its paths."""
+        make = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return make(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), make
+
+    def _state(self) -> dict:
+        """The newest state: its number, and each table by name."""
+        files, path = self._files()
+        folder = f"{self.root}/state"
+        for _ in range(2):  # the thousands, then the file
+            if not files.exists(path(folder)):
+                return {"number": 0, "tables": {}}
+            names = [entry.getPath().getName() for entry in files.listStatus(path(folder))]
+            folder = f"{folder}/{max(name for name in names if name[0].isdigit())}"
+        stream = files.open(path(folder))
         try:
-            return (self.spark.read.schema(_COMMIT_SCHEMA)
-                    .parquet(self._commits_path()).select(_COMMIT_SCHEMA.names))
-        except Exception as err:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def _entries(self, name: str) -> list:
-        """Commit entries of one table, oldest first (one per write, so few)."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        rows = (commits.where(F.col("table_name") == name)
-                .select("version", "schema_json", "kind", "committed_at", "writer", "keys").collect())
-        return sorted(rows, key=lambda r: (r["committed_at"], r["version"]))
-
-    def _commit(self, entries: list[tuple[str, int, str, str, str]],
-                keys: list[str] | None = None) -> None:
-        stamp = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        rows = [(n, v, s, k, stamp, w, keys) for n, v, s, k, w in entries]
-        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
-         .write.parquet(f"{self._commits_path()}/commit={uuid.uuid4().hex}"))
-
-    # -- public API ---------------------------------------------------------
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, changes: dict[str, dict]) -> None:
+        """Make changed tables visible together."""
+        with self._lock:
+            state = self._state()
+            number = state["number"] + 1
+            state = {"number": number, "tables": state["tables"] | changes}
+            files, path = self._files()
+            folder = f"{self.root}/state/{number // 1000:09d}"
+            draft = path(f"{self.root}/drafts/{uuid.uuid4().hex}")
+            stream = files.create(draft)
+            stream.write(bytearray(json.dumps(state).encode()))
+            stream.close()
+            files.mkdirs(path(folder))
+            if not files.rename(draft, path(f"{folder}/{number:012d}.json")):
+                raise OSError(f"could not write state {number} of {self.root}")
+
+    def _table(self, name: str) -> dict | None:
+        return self._state()["tables"].get(name)
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return folder
+
+    # -- reading --------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._entries(name))
+        return self._table(name) is not None
 
-    def read(self, name: str, entries: list | None = None) -> DataFrame:
-        """The table as committed: its newest full version plus the parts
-        appended after it, or with the rows that later merges changed."""
-        entries = self._entries(name) if entries is None else entries
-        if not entries:
+    def is_done(self, name: str, version: int | None, writer: str) -> bool:
+        """Whether ``writer`` has already changed the table by its batch ``version``."""
+        return version is not None and version <= ((self._table(name) or {}).get("done", {}).get(_mark(writer), -1))
+
+    def parts(self, name: str) -> int:
+        """How many parts a read of the table puts together."""
+        return len(self._table(name)["parts"])
+
+    def read(self, name: str) -> DataFrame:
+        """The table as last committed."""
+        table = self._table(name)
+        if table is None:
             raise KeyError(f"no committed table {name!r} in {self.root}")
-        live = _live(entries)
-        schema = T.StructType.fromJson(json.loads(live[-1]["schema_json"]))
-        paths = [self._data_path(name, e["kind"], e["version"], e["writer"]) for e in live]
-        keys = next((e["keys"] for e in reversed(live) if e["kind"] == "change"), None)
-        if keys is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        rows = (self.spark.read.schema(T.StructType([*schema, T.StructField(RECENCY, T.LongType())]))
-                .parquet(*paths).fillna(0, [RECENCY]))
-        newest = F.max(RECENCY).over(Window.partitionBy(*keys))  # a key has a row for each change at most
-        return rows.withColumn("_newest", newest).where(F.col(RECENCY) == F.col("_newest")).select(schema.names)
-
-    def stage(self, name: str, df: DataFrame, version: int | None = None,
-              writer: str | None = None) -> tuple:
-        """Write ``df`` as an uncommitted version; returns the commit entry."""
-        version = time.time_ns() if version is None else version
-        writer = uuid.uuid4().hex if writer is None else writer
-        df.write.mode("overwrite").parquet(self._data_path(name, "replace", version, writer))
-        return name, version, df.schema.json(), "replace", writer
-
-    def replace(self, name: str, df: DataFrame, version: int | None = None,
-                writer: str | None = None) -> None:
+        return self._rows(table)
+
+    def _rows(self, table: dict) -> DataFrame:
+        schema = T.StructType.fromJson(table["schema"])
+        if len(table["parts"]) < 2:
+            rows = self.spark.read.schema(schema).parquet(*table["parts"]) if table["parts"] else None
+        else:
+            dated = T.StructType([*schema, T.StructField(RECENCY, T.LongType())])
+            rows = self.spark.read.schema(dated).parquet(*table["parts"]).fillna(0, [RECENCY])
+            newest = F.max(RECENCY).over(Window.partitionBy(*table["keys"]))  # a key has a row for each change at most
+            rows = rows.withColumn("_newest", newest).where(F.col(RECENCY) == F.col("_newest")).select(schema.names)
+        if not table["log"]:
+            return rows
+        batches = T.StructType([*schema, T.StructField(WRITER, T.StringType()), T.StructField(BATCH, T.LongType())])
+        done = F.lit(False)  # a batch counts once its writer has finished it
+        for writer, version in table["done"].items():
+            done = done | ((F.col(WRITER) == writer) & (F.col(BATCH) <= version))
+        log = self.spark.read.schema(batches).parquet(table["log"]).where(done).select(schema.names)
+        return log if rows is None else rows.unionByName(log)
+
+    # -- writing --------------------------------------------------------------
+    def stage(self, name: str, df: DataFrame) -> dict:
+        """Write ``df`` as a whole table that is not visible yet."""
+        return {"schema": json.loads(df.schema.json()), "parts": [self._write(name, df)], "keys": None, "log": None,
+                "done": (self._table(name) or {}).get("done", {})}
+
+    def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` (visible once written completely)."""
-        self._commit([self.stage(name, df, version, writer)])
+        self._commit({name: self.stage(name, df)})
 
     def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
-        """Replace several tables in one commit: all change or none does.
+        """Replace several tables at once: all change or none does.
 
         The tables are independent, so up to ``parallel`` of them are written
         at once (Spark runs jobs submitted from several threads side by side).
         """
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = [pool.submit(self.stage, name, df) for name, df in tables.items()]
-            entries = [f.result() for f in futures]
-        self._commit(entries)
+            futures = {name: pool.submit(self.stage, name, df) for name, df in tables.items()}
+            self._commit({name: future.result() for name, future in futures.items()})
 
     def merge(self, name: str, updates: DataFrame, keys: list[str],
               version: int | None = None, writer: str = "") -> None:
         """Upsert ``updates`` by ``keys`` (null matches null): rows with a key
         in ``updates`` are replaced, other rows stay.
 
-        With an explicit ``version`` (a stream's batch id) a version that the
-        same ``writer`` has committed is not written again, so replaying a batch leaves
-        the table unchanged.  A merge writes only ``updates``; readers take the
-        newest rows of each key.  After ``CHANGES_KEPT`` merges, or when the keys
-        differ from those of the merges before, the table is written whole.
+        With an explicit ``version`` (a stream's batch id), a version that the
+        same ``writer`` has committed is not written again, so replaying a batch
+        leaves the table unchanged.
         """
-        entries = self._entries(name)
-        if (version, writer) in {(e["version"], e["writer"]) for e in entries}:
-            return
-        if not entries:
-            self.replace(name, updates, version, writer)
+        self.apply({name: updates}, {name: keys}, version, writer)
+
+    def apply(self, tables: dict[str, DataFrame], keys: dict[str, list[str]],
+              version: int | None = None, writer: str = "") -> None:
+        """Change several tables at once: those named in ``keys`` are merged by them, others replaced.
+
+        A merge writes only its rows; readers take the newest rows of each key.
+        After ``CHANGES_KEPT`` merges, or when the keys differ from those of the
+        merges before, the table is written whole.
+        """
+        if all(self.is_done(name, version, writer) for name in tables):
             return
-        live = _live(entries)
-        schema = T.StructType.fromJson(json.loads(live[-1]["schema_json"]))
+        changes = {}
+        for name, rows in tables.items():
+            table = self._table(name)
+            if table is None or name not in keys:
+                changes[name] = self.stage(name, rows)
+            else:
+                changes[name] = self._merged(name, table, rows, keys[name])
+            if version is not None:
+                changes[name]["done"] = changes[name]["done"] | {_mark(writer): version}
+        self._commit(changes)
+
+    def _merged(self, name: str, table: dict, updates: DataFrame, keys: list[str]) -> dict:
+        schema = T.StructType.fromJson(table["schema"])
         updates = updates.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
-        if len(live) > CHANGES_KEPT or any(e["kind"] == "part" or e["keys"] not in (None, keys)
-                                           for e in live):
-            current = self.read(name, entries)
-            cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-            self.replace(name, current.join(updates, cond, "left_anti").unionByName(updates),
-                         version, writer)
-            return
-        version = time.time_ns() if version is None else version
-        (updates.withColumn(RECENCY, F.lit(len(live)).cast("long"))
-         .write.mode("overwrite").parquet(self._data_path(name, "change", version, writer)))
-        self._commit([(name, version, schema.json(), "change", writer)], keys)
-
-    def append(self, name: str, rows: DataFrame, version: int | None = None,
-               writer: str = "") -> None:
-        """Add ``rows`` as a new part; earlier parts are not rewritten.
-
-        A ``version`` that the same ``writer`` has committed is skipped, and a replayed
-        batch that failed before its commit overwrites its own part folder,
-        so each batch lands exactly once.
+        if len(table["parts"]) > CHANGES_KEPT or table["log"] or table["keys"] not in (None, keys):
+            current = self._rows(table)
+            same = [current[key].eqNullSafe(updates[key]) for key in keys]
+            return self.stage(name, current.join(updates, same, "left_anti").unionByName(updates))
+        recent = updates.withColumn(RECENCY, F.lit(len(table["parts"])).cast("long"))
+        return table | {"keys": keys, "parts": [*table["parts"], self._write(name, recent)]}
+
+    def append(self, name: str, rows: DataFrame, version: int | None = None, writer: str = "") -> None:
+        """Add ``rows`` to a table; what is there is not rewritten.
+
+        A ``version`` that the same ``writer`` has committed is skipped, and a
+        replayed batch that failed before its commit overwrites its own folder,
+        so each batch lands exactly once.  Batches of a writer come in rising order.
         """
-        entries = self._entries(name)
-        if version is not None and any((e["version"], e["writer"]) == (version, writer)
-                                       for e in entries):
+        self.append_all({name: rows}, version, writer)
+
+    def append_all(self, tables: dict[str, DataFrame], version: int | None = None, writer: str = "") -> None:
+        """Add rows to several tables at once."""
+        if all(self.is_done(name, version, writer) for name in tables):
             return
-        if any(e["kind"] == "change" for e in _live(entries)):
-            self.replace(name, self.read(name, entries))
-        version = time.time_ns() if version is None else version
-        rows.write.mode("overwrite").parquet(self._data_path(name, "part", version, writer))
-        self._commit([(name, version, rows.schema.json(), "part", writer)])
+        changes, mark = {}, _mark(writer)
+        for name, rows in tables.items():
+            table = self._table(name) or {"schema": json.loads(rows.schema.json()), "parts": [], "keys": None,
+                                          "log": None, "done": {}}
+            if len(table["parts"]) > 1:  # merged parts are told apart by recency, which appended rows lack
+                table = self.stage(name, self._rows(table))
+            if not table["log"]:  # earlier batches of any writer are in the parts
+                table = table | {"log": f"{self.root}/tables/{name}/log-{uuid.uuid4().hex}"}
+            batch = table["done"].get(mark, -1) + 1 if version is None else version
+            rows.write.mode("overwrite").parquet(f"{table['log']}/{WRITER}={mark}/{BATCH}={batch}")
+            changes[name] = table | {"done": table["done"] | {mark: batch}}
+        self._commit(changes)
+
+
+def _mark(writer: str) -> str:
+    """A short name for a writer that is fit for a folder."""
+    return "w" + hashlib.sha1(writer.encode()).hexdigest()[:12]

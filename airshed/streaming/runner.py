@@ -43,6 +43,19 @@ def _start(result: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
         conf.set("spark.sql.shuffle.partitions", before)
 
 
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: str | None = "availableNow", name: str | None = None) -> StreamingQuery:
+    """Hand each micro-batch that has rows, and its id, to ``write``."""
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return _start(rows, "append", kept, checkpoint, trigger, name)
+
+
 def start_upsert(result: DataFrame, store: TableStore, table: str, keys: list[str],
                  checkpoint: str, trigger: str | None = "availableNow",
                  name: str | None = None, state_partitions: int | None = None
@@ -92,9 +105,7 @@ def start_append(result: DataFrame, store: TableStore, table: str, checkpoint: s
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                parts = split(batch) if split else {table: batch}
-                for name_, rows in parts.items():
-                    store.append(name_, rows, version=batch_id, writer=checkpoint)
+                store.append_all(split(batch) if split else {table: batch}, batch_id, checkpoint)
         finally:
             batch.unpersist()
     return _start(result, "append", write, checkpoint, trigger, name, state_partitions)

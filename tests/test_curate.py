@@ -94,10 +94,10 @@ def test_store_commits_tables_together(spark):
     class Boom(Exception):
         pass
 
-    def failing(name, df, version=None, writer=None):
+    def failing(name, df):
         if name == "t2":
             raise Boom()
-        return original(name, df, version)
+        return original(name, df)
 
     original = store.stage
     store.stage = failing

@@ -98,7 +98,7 @@ def test_replayed_upsert_batch_changes_nothing(spark):
 def test_merges_write_only_changed_groups(spark, monkeypatch):
     monkeypatch.setattr("airshed.sources.store.CHANGES_KEPT", 3)
     store = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
-    expected = {}
+    expected, parts = {}, []
     for version in range(7):  # made-up groups, one of them with a null key
         rows = {None if k == 0 else k: version for k in (range(50) if version == 0 else (0, version, 50 + version))}
         store.merge("t", spark.createDataFrame(list(rows.items()), "k int, v int"), ["k"],
@@ -106,8 +106,8 @@ def test_merges_write_only_changed_groups(spark, monkeypatch):
         expected |= rows
         assert {r.k: r.v for r in store.read("t").collect()} == expected
         assert store.read("t").count() == len(expected)
-    kinds = [e["kind"] for e in store._entries("t")]
-    assert kinds == ["replace", "change", "change", "change", "replace", "change", "change"]
+        parts.append(store.parts("t"))
+    assert parts == [1, 2, 3, 4, 1, 2, 3]  # written whole at first and after three merges
     store.append("t", spark.createDataFrame([(1, 99)], "k int, v int"))
     assert store.read("t").count() == len(expected) + 1
 
