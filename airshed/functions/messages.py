@@ -1,7 +1,7 @@
 """Decoding reading messages (CSV lines) and encoding rows as messages.
 
-Lines are split with a regular expression that skips commas inside double
-quotes, so decoding stays a JVM-side expression with no Python in the loop.
+Lines are split with a regular expression that keeps commas inside quoted
+fields, so decoding stays a JVM-side expression with no Python in the loop.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from airshed.functions.values import event_time, flag, strict_number
 from airshed.schemas import EXPORT_COLUMNS, READING_FIELDS, READING_NAMES
 
-# A comma that is followed by an even number of double quotes up to the end
-# of the line, i.e. one that is not inside a quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it.  A double quote encloses a field only where it opens it;
+# anywhere else, as in 5" for inches, it is an ordinary character.
+FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 FIELD_COUNT = len(READING_FIELDS)
 
 # Positions (0-based) of the typed fields and how each is typed.
@@ -31,9 +31,9 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line; commas inside double quotes do
-    not split.  Lines without quotes (nearly all) take a plain split."""
-    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR, -1)) \
+    """The comma-separated fields of a line; commas in a quoted field do not
+    split.  Lines without quotes (nearly all) take a plain split."""
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))) \
         .otherwise(F.split(line, ",", -1))
 
 
@@ -106,6 +106,31 @@ def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataF
                         F.coalesce(corrupt, F.lit(True)).alias("corrupt"))
 
 
+def repair_readings(corrupt: DataFrame, keep: list[str]) -> DataFrame:
+    """Read corrupt lines again, as if only the location's name held unquoted commas.
+
+    ``corrupt`` has the text in ``line``.  Of a line with more than 14 fields,
+    the first and the last 12 are taken as they are, and those between, commas
+    included, are the location.  ``repaired`` tells whether every typed field
+    then parses; the fields of other lines are null.
+    """
+    parts, size = F.col("_parts"), F.size("_parts")
+    whole = F.array_join(F.slice(parts, 2, size - (FIELD_COUNT - 1)), ",")
+    joined = F.concat(F.slice(parts, 1, 1), F.array(whole), F.slice(parts, size - (FIELD_COUNT - 3), FIELD_COUNT - 2))
+    long = corrupt.select(*keep, split_fields(F.col("line")).alias("_parts")).select(
+        *keep, F.when(size > FIELD_COUNT, joined).alias("_parts"))
+    texts = long.select(*keep, *(F.nullif(F.get("_parts", F.lit(i)) if i == 1 else _unquote(F.get("_parts", F.lit(i))),
+                                          F.lit("")).alias(f"_t{i}") for i in range(FIELD_COUNT)),
+                        F.col("_parts").isNotNull().alias("_long"))
+    fields, parsed = [], F.col("_long")
+    for position, (name, _) in enumerate(READING_FIELDS):
+        value, failed = _typed(position, F.col(f"_t{position}"))
+        fields.append((name, value))
+        parsed = parsed & ~F.coalesce(failed, F.lit(False))
+    typed = texts.select(*keep, parsed.alias("repaired"), *(value.alias(name) for name, value in fields))
+    return typed.select(*keep, "repaired", *(F.when(F.col("repaired"), F.col(name)).alias(name) for name in READING_NAMES))
+
+
 def csv_field(c: Column | str) -> Column:
     """A field as CSV text: enclosed in double quotes, inner quotes doubled,
     only when it holds a comma, a double quote or a line break."""

@@ -2,30 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import DECIMAL_PATTERN, PADDED_DECIMAL, finite, strip_blanks, valid_day
 from airshed.operators.sqltext import day_sql
 from airshed.schemas import CURATION_DROPPED, DAILY_COLUMNS
+from airshed.sources.store import TableStore
 from airshed.sources.tables import read_csv_text, read_landing, spread, write_checked, write_csv_zone
 
 
-def raw_ingest(spark: SparkSession, landing_path: str, raw_zone: str) -> DataFrame:
+#: Where the tables of raw deliveries begin in a store.
+DELIVERIES = "raw_daily/"
+
+
+def raw_ingest(spark: SparkSession, landing_path: str, raw_zone: str, line_breaks: bool = True) -> DataFrame:
     """Copy the landing file into the raw zone unchanged, as headed CSV.
 
     Every column stays text and every value is kept exactly (nulls, blanks,
-    case, commas, quotes); the folder is replaced.  Returns the raw zone as
-    read back.
+    case, commas, quotes, line breaks); the folder is replaced.  Returns the raw
+    zone as read back.  A landing CSV that is known to hold no line breaks inside
+    fields may be read by many tasks at once: pass ``line_breaks=False``.
     """
     # A small landing file is one task; spreading it writes one CSV file per
     # core so every later pass over the raw zone runs in parallel.
-    write_csv_zone(spread(read_landing(spark, landing_path)), raw_zone)
+    write_csv_zone(spread(read_landing(spark, landing_path, line_breaks)), raw_zone)
     return read_raw_zone(spark, raw_zone)
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
-    return read_csv_text(spark, raw_zone)
+    """The raw zone; its files are of bounded size, so each is read whole by one task."""
+    return read_csv_text(spark, raw_zone, line_breaks=True)
+
+
+def land_delivery(spark: SparkSession, path: str, delivery: str, store: TableStore, line_breaks: bool = True) -> None:
+    """Land a CSV delivery of daily rows in the raw table, in place of the same delivery's earlier rows.
+
+    Columns are matched by the names in the file's header, in any order; a
+    column that the file lacks is null.  All values stay text.  Each delivery is
+    a table of its own in ``store``, so others stay as they are.
+    """
+    given = read_csv_text(spark, path, line_breaks)
+    named = {name.lower(): name for name in given.columns}
+    columns = [F.col(f"`{named[name]}`") if name in named else F.lit(None).cast("string") for name in DAILY_COLUMNS]
+    store.replace(f"{DELIVERIES}{delivery}", given.select(*(c.alias(n) for c, n in zip(columns, DAILY_COLUMNS))))
+
+
+def read_deliveries(store: TableStore) -> DataFrame:
+    """The raw table: the rows of all deliveries, with the name of each row's delivery."""
+    parts = [store.read(name).withColumn("delivery", F.lit(name.removeprefix(DELIVERIES)))
+             for name in store.names() if name.startswith(DELIVERIES)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def curate_columns(raw: DataFrame) -> DataFrame:
@@ -45,15 +74,21 @@ def _finite_decimal(c: str):
     return finite(F.when(F.col(c).rlike(PADDED_DECIMAL), strip_blanks(c).try_cast("double")))
 
 
+def coordinates() -> tuple[Column, Column]:
+    """``latitude`` and ``longitude`` texts as numbers; null if unreadable or out of range."""
+    lat, lon = _finite_decimal("latitude"), _finite_decimal("longitude")
+    return F.when(lat.between(-90, 90), lat), F.when(lon.between(-180, 180), lon)
+
+
 def typed_daily(daily: DataFrame) -> DataFrame:
     """Daily rows with date_local as a date and first_max_value, latitude and
     longitude as finite numbers (failures null); other columns unchanged."""
-    lat, lon = _finite_decimal("latitude"), _finite_decimal("longitude")
+    latitude, longitude = coordinates()
     return daily.withColumns({
         "date_local": valid_day("date_local"),
         "first_max_value": _finite_decimal("first_max_value"),
-        "latitude": F.when(lat.between(-90, 90), lat),
-        "longitude": F.when(lon.between(-180, 180), lon),
+        "latitude": latitude,
+        "longitude": longitude,
     })
 
 
@@ -111,6 +146,12 @@ def _finite_decimal_sql(col: str) -> str:
     return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 
+def coordinates_sql(col: str) -> str:
+    """Latitude or longitude text as a number in its range, else null."""
+    most = 90 if col == "latitude" else 180
+    return f"(CASE WHEN {_finite_decimal_sql(col)} BETWEEN -{most} AND {most} THEN {_finite_decimal_sql(col)} END)"
+
+
 RAW_INGEST_SQL = f"SELECT {', '.join(DAILY_COLUMNS)} FROM daily_summary"
 CURATE_DAILY_SQL = f"SELECT {_KEPT} FROM daily_summary"
 CURATE_BY_YEAR_SQL = f"""

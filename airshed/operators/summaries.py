@@ -320,3 +320,51 @@ FROM (SELECT *, {finite_sql('latitude')} AS la, {finite_sql('longitude')} AS lo
       FROM daily_summary)
 GROUP BY state_code, county_code, site_num HAVING count(DISTINCT (latitude, longitude)) >= 2
 """
+
+
+def unit_normalized_totals(daily: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Total of valid v per city and pollutant in the pollutant's main unit, the one on most of its rows.
+
+    Rows in another unit are converted by the newest usable factor of
+    ``conversions`` to the main unit; rows without a unit or a factor are
+    counted and left out.  Values are summed per unit first, so the join and
+    the conversion work on a few rows per city.
+    """
+    units = daily.select("city_name", "parameter_name", "units_of_measure", finite_measure("first_max_value").alias("v")) \
+        .groupBy("city_name", "parameter_name", "units_of_measure").agg(
+            F.count("*").alias("rows"), F.count("v").alias("values"), F.sum("v").alias("total"))
+    per_unit = units.groupBy("parameter_name", "units_of_measure").agg(F.sum("rows").alias("rows"))
+    most = F.min(F.when(F.col("units_of_measure").isNotNull(), F.struct(-F.col("rows"), "units_of_measure")))
+    main = per_unit.groupBy("parameter_name").agg(most.getField("units_of_measure").alias("unit"))
+    usable = conversions.where("factor > 0 AND factor < double('Infinity') AND NOT isnan(factor)")
+    factors = usable.groupBy("parameter_name", "from_unit", "to_unit").agg(
+        F.max(F.struct("conversion_id", "factor")).getField("factor").alias("factor"))
+    held = units.where("values > 0").alias("u").join(main.alias("m"), F.expr("u.parameter_name <=> m.parameter_name"))
+    held = held.join(factors.alias("f"), F.expr(
+        "u.parameter_name = f.parameter_name AND units_of_measure = from_unit AND unit = to_unit"), "left")
+    factor = F.when(F.col("units_of_measure") == F.col("unit"), 1.0).otherwise(F.col("factor"))
+    counted = held.select("city_name", "u.parameter_name", "unit", "values", (F.col("total") * factor).alias("total"),
+                          factor.isNull().alias("left_out"),
+                          (F.col("units_of_measure") != F.col("unit")).alias("other"))
+    return counted.groupBy("city_name", "parameter_name", "unit").agg(
+        F.sum("total").alias("total_concentration"),
+        F.sum(F.when(~F.col("left_out") & F.col("other"), F.col("values")).otherwise(0)).alias("converted_rows"),
+        F.sum(F.when(F.col("left_out"), F.col("values")).otherwise(0)).alias("unconverted_rows"))
+
+
+UNIT_NORMALIZED_TOTALS_SQL = f"""
+WITH d AS (SELECT city_name, parameter_name, units_of_measure AS u, {FV} AS v FROM daily_summary),
+m AS (SELECT parameter_name, u AS unit FROM (
+        SELECT parameter_name, u, row_number() OVER (PARTITION BY parameter_name
+               ORDER BY count(*) DESC, u COLLATE "binary") AS r
+        FROM d WHERE u IS NOT NULL GROUP BY parameter_name, u) WHERE r = 1),
+f AS (SELECT parameter_name, from_unit, to_unit, arg_max(factor, conversion_id) AS factor
+      FROM unit_conversions WHERE isfinite(factor) AND factor > 0 GROUP BY ALL),
+x AS (SELECT d.*, unit, CASE WHEN u = unit THEN 1 ELSE factor END AS k
+      FROM d LEFT JOIN m USING (parameter_name)
+      LEFT JOIN f ON f.parameter_name = d.parameter_name AND from_unit = u AND to_unit = unit WHERE v IS NOT NULL)
+SELECT city_name, parameter_name, unit, sum(v * k) AS total_concentration,
+       count(*) FILTER (WHERE k IS NOT NULL AND u <> unit) AS converted_rows,
+       count(*) FILTER (WHERE k IS NULL) AS unconverted_rows
+FROM x GROUP BY city_name, parameter_name, unit
+"""

@@ -12,7 +12,7 @@ is needed to merge a delivery into the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.values import finite_measure, valid_day
@@ -88,6 +88,25 @@ def daily_upsert(summary: DataFrame, revisions: DataFrame) -> DataFrame:
         F.when(F.col("_w._src") == 1, "revision").otherwise("summary").alias("source"))
 
 
+def daily_version_history(summary: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of each daily measurement, with the dates from and to which it was valid.
+
+    Rows of a key with the same date_of_last_change are one version, picked as
+    in :func:`daily_upsert`; ``valid_to`` is the date of the key's next version,
+    null for the latest.  ``summary`` may be an earlier history, so taking in the
+    same revisions again changes nothing.
+    """
+    if "valid_from" in summary.columns:
+        summary = summary.withColumnRenamed("valid_from", "date_of_last_change")
+    versions = _candidates(summary, revisions).groupBy(*NATURAL_KEY, "date_of_last_change").agg(
+        F.max(F.struct("_src", "first_max_value", "arithmetic_mean")).alias("_w"))
+    order = Window.partitionBy(*NATURAL_KEY).orderBy("date_of_last_change")  # one row per date that a key was revised
+    return versions.select(
+        *NATURAL_KEY, F.col("date_of_last_change").alias("valid_from"),
+        F.lead("date_of_last_change").over(order).alias("valid_to"), "_w.first_max_value", "_w.arithmetic_mean",
+        F.when(F.col("_w._src") == 1, "revision").otherwise("summary").alias("source"))
+
+
 def revision_impact(summary: DataFrame, revisions: DataFrame) -> DataFrame:
     """How applying the revisions changes the yearly mean of valid v per
     pollutant code, and how many keys changed value in each group.
@@ -167,3 +186,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY
         arithmetic_mean COLLATE "binary" DESC NULLS LAST) AS r FROM c)
 WHERE r = 1
 """
+
+
+DAILY_VERSION_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT {_KEY_SQL}, first_max_value, arithmetic_mean, date_of_last_change, 'summary' AS source
+  FROM daily_summary
+  UNION ALL
+  SELECT {_KEY_SQL}, first_max_value, arithmetic_mean, date_of_last_change, 'revision' FROM daily_revisions)
+SELECT {_KEY_SQL}, date_of_last_change AS valid_from,
+       lead(date_of_last_change) OVER (PARTITION BY {_KEY_SQL} ORDER BY date_of_last_change COLLATE "binary") AS valid_to,
+       first_max_value, arithmetic_mean, source
+FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}, date_of_last_change ORDER BY source,
+        first_max_value COLLATE "binary" DESC NULLS LAST,
+        arithmetic_mean COLLATE "binary" DESC NULLS LAST) AS r FROM c)
+WHERE r = 1
+"""

@@ -19,17 +19,19 @@ BATCH_REPORTS = [
 
 
 def run_batch_reports(spark: SparkSession, landing_path: str, raw_zone: str,
-                      processed_zone: str, store) -> DataFrame:
+                      processed_zone: str, store, line_breaks: bool = True) -> DataFrame:
     """Ingest, curate, then replace the nine report tables in ``store``.
 
     ``store`` is a :class:`~airshed.sources.store.TableStore` (the nine
     tables switch together, so a failure leaves all of them at their
     previous version) or a :class:`~airshed.sources.jdbc.JdbcStore`.  Each
     report reads only the columns it needs from the Parquet processed zone.
+    ``line_breaks=False`` lets many tasks read a landing CSV without line breaks
+    inside its fields.
     Returns one row per report: its name and the rows its table holds when
     read back.
     """
-    raw_ingest(spark, landing_path, raw_zone)
+    raw_ingest(spark, landing_path, raw_zone, line_breaks)
     processed = curate_daily(spark, raw_zone, processed_zone)
     tables = {reports.REPORT_TABLES[name]: getattr(reports, name)(processed)
               for name in BATCH_REPORTS}

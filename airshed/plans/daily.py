@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import curate, reports, series, summaries, versions
+from airshed.operators import curate, reports, series, sites, summaries, versions
 from airshed.plans.batch import run_batch_reports
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
@@ -199,6 +199,32 @@ def upsert_into_store(store: TableStore, summary: DataFrame, revisions: DataFram
     return store.read(table)
 
 
+def daily_version_history(spark, folder):
+    """Every version of each measurement, from a history table that the revisions were taken into."""
+    store = TableStore(spark, fresh_folder(spark, "history"))
+    return history_into_store(store, _daily(spark, folder), _revisions(spark, folder))
+
+
+def history_into_store(store: TableStore, summary: DataFrame, revisions: DataFrame,
+                       table: str = "daily_history") -> DataFrame:
+    """Take a revisions delivery into the history table (begun from ``summary``) and return the table."""
+    base = store.read(table) if store.exists(table) else summary
+    store.replace(table, versions.daily_version_history(base, revisions))
+    return store.read(table)
+
+
+def site_directory(spark, folder):
+    return sites.site_directory(_daily(spark, folder))
+
+
+def sensor_nearest_monitor(spark, folder):
+    return sites.sensor_nearest_monitor(spread(read_table(spark, folder, "sensor_export")), _daily(spark, folder))
+
+
+def unit_normalized_totals(spark, folder):
+    return summaries.unit_normalized_totals(_daily(spark, folder), read_table(spark, folder, "unit_conversions"))
+
+
 def revision_impact(spark, folder):
     return versions.revision_impact(_daily(spark, folder), _revisions(spark, folder))
 

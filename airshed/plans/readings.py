@@ -6,17 +6,23 @@ and return the job's result table."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.messages import DECODED_READINGS_SQL, repair_readings
 from airshed.functions.messages import decode_readings as decode
 from airshed.operators import readings as R
 from airshed.plans.stream import run_stream_reports
 from airshed.schemas import READING_NAMES
 from airshed.session import fresh_folder
+from airshed.sources.store import TableStore
 from airshed.sources.tables import read_messages, spread
 from airshed.streaming import jobs, windows
+from airshed.streaming.health import watched
 from airshed.streaming.runner import start_append
+from airshed.streaming.topic import start_offsets
 
 MESSAGES = "reading_messages.parquet"
 
@@ -151,23 +157,105 @@ def stream_dedupe(spark, folder):
 LANDED_COLUMNS = ["partition", "offset", "timestamp", *READING_NAMES]
 
 
+def _landing(rows: DataFrame, store: TableStore, root: str, trigger: str | None, keep: list[str]):
+    """Land decoded records; each micro-batch is added to both tables at once, under its batch id."""
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"readings": batch.where(~F.col("corrupt")).select(*keep, *LANDED_COLUMNS),
+                "quarantine": batch.where(F.col("corrupt")).select(*keep, "partition", "offset", "timestamp", "line")}
+
+    return start_append(rows, store, "readings", f"{root}/checkpoint", trigger=trigger, split=split,
+                        state_partitions=rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def land_readings(spark: SparkSession, source: jobs.TopicSource, root: str,
                   trigger: str | None = "availableNow"):
     """Land the topic as a typed readings table; corrupt records go to a
     quarantine with their raw text.  Each micro-batch is appended to both
     tables under its batch id, so a restart lands every record once."""
-    from airshed.sources.store import TableStore
     store = TableStore(spark, f"{root}/store")
-    rows = decode(source.read(spark))
+    return store, _landing(decode(source.read(spark)), store, root, trigger, [])
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"readings": batch.where(~F.col("corrupt")).select(*LANDED_COLUMNS),
-                "quarantine": batch.where(F.col("corrupt"))
-                .select("partition", "offset", "timestamp", "line")}
 
-    query = start_append(rows, store, "readings", f"{root}/checkpoint", trigger=trigger,
-                         split=split, state_partitions=spark.sparkContext.defaultParallelism)
-    return store, query
+def replay_from(spark: SparkSession, source: jobs.TopicSource, root: str,
+                start: str | datetime.datetime | dict[int, int], trigger: str | None = "availableNow"):
+    """Land the recorded topic again from a broker time, from given offsets or from ``"latest"``.
+
+    Where each partition starts is worked out once and kept under ``root``, so a
+    restart goes on from the saved progress.  ``source`` limits the size of a
+    micro-batch.  A Kafka topic finds its start by itself: set ``starting_time``
+    on its source and use :func:`land_readings`.
+    """
+    store = TableStore(spark, f"{root}/store")
+    if not store.exists("starts"):
+        store.replace("starts", start_offsets(source.recorded(spark), start))
+    records, starts = source.read(spark), store.read("starts")  # one row per partition
+    wanted = records.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("first"))
+    rows = decode(wanted, keep=["topic", "partition", "offset", "timestamp"])
+    return store, _landing(rows, store, root, trigger, ["topic"])
+
+
+def topic_replay_from(spark, folder, start: str = "2023-03-01 00:00:00"):
+    """What was landed and set aside in each partition, reading from ``start`` (UTC)."""
+    at = datetime.datetime.fromisoformat(start).replace(tzinfo=datetime.timezone.utc)
+    store, query = replay_from(spark, _source(spark, folder), fresh_folder(spark, "replay"), at)
+    query.awaitTermination()
+    if not store.exists("readings"):
+        return spark.createDataFrame([], "topic string, partition int, first_offset long, last_offset long, "
+                                         "landed long, quarantined long")
+    place = ["topic", "partition", "offset"]
+    both = store.read("readings").select(*place, F.lit(1).alias("good")).unionByName(
+        store.read("quarantine").select(*place, F.lit(0).alias("good")))
+    return both.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.sum("good").alias("landed"), F.sum(1 - F.col("good")).alias("quarantined"))
+
+
+TOPIC_REPLAY_FROM_SQL = f"""
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) FILTER (WHERE NOT corrupt) AS landed, count(*) FILTER (WHERE corrupt) AS quarantined
+FROM {DECODED_READINGS_SQL} JOIN reading_messages USING ("partition", "offset")
+JOIN (SELECT topic, "partition", min("offset") AS first FROM reading_messages
+      WHERE "timestamp" >= TIMESTAMPTZ '2023-03-01 00:00:00+00' GROUP BY ALL) USING (topic, "partition")
+WHERE "offset" >= first GROUP BY ALL
+"""
+
+
+def repair_quarantine(store: TableStore) -> None:
+    """Move readings that can be repaired from the quarantine to the landed readings.
+
+    Both tables change at once, so each repaired reading is added once, however
+    often this runs; lost records stay in the quarantine.
+    """
+    if not store.exists("quarantine"):
+        return
+    place = ["partition", "offset", "timestamp"]
+    repaired = repair_readings(store.read("quarantine"), [*place, "line"]).persist()
+    try:
+        good = repaired.where("repaired").select(*LANDED_COLUMNS)
+        store.append_all({"readings": good}, writer="repair",
+                         replace={"quarantine": repaired.where("NOT repaired").select(*place, "line")})
+    finally:
+        repaired.unpersist()
+
+
+def readings_repair(spark, folder):
+    """The corrupt records of the landed topic, with the fields of those that could be repaired."""
+    store, query = land_readings(spark, _source(spark, folder), fresh_folder(spark, "repair"))
+    query.awaitTermination()
+    corrupt = store.read("quarantine").select("partition", "offset")
+    repair_quarantine(store)
+    back = store.read("readings").select("partition", "offset", F.lit(True).alias("repaired"), *READING_NAMES)
+    return corrupt.join(back, ["partition", "offset"], "left").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
+
+
+def stream_watermark_health(spark, folder):
+    """The micro-batches of an hourly count that drops readings more than a day late."""
+    source, root = _source(spark, folder), fresh_folder(spark, "health")
+    store = TableStore(spark, f"{root}/store")
+    counts = (decode(source.read(spark)).withWatermark("pollutant_date", "1 day")
+              .groupBy(F.window("pollutant_date", "1 hour"), "pollutant_parameter").count())
+    return watched(spark, lambda: start_append(counts, store, "hourly_counts", f"{root}/checkpoint", name="hourly_counts",
+                                               state_partitions=spark.sparkContext.defaultParallelism), store)
 
 
 def readings_landing(spark, folder):

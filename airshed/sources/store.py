@@ -93,6 +93,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._table(name) is not None
 
+    def names(self) -> list[str]:
+        """All tables of the store."""
+        return sorted(self._state()["tables"])
+
     def is_done(self, name: str, version: int | None, writer: str) -> bool:
         """Whether ``writer`` has already changed the table by its batch ``version``."""
         return version is not None and version <= ((self._table(name) or {}).get("done", {}).get(_mark(writer), -1))
@@ -197,11 +201,13 @@ class TableStore:
         """
         self.append_all({name: rows}, version, writer)
 
-    def append_all(self, tables: dict[str, DataFrame], version: int | None = None, writer: str = "") -> None:
-        """Add rows to several tables at once."""
+    def append_all(self, tables: dict[str, DataFrame], version: int | None = None, writer: str = "",
+                   replace: dict[str, DataFrame] | None = None) -> None:
+        """Add rows to several tables at once, and replace those in ``replace`` together with them."""
         if all(self.is_done(name, version, writer) for name in tables):
             return
-        changes, mark = {}, _mark(writer)
+        mark = _mark(writer)
+        changes = {name: self.stage(name, rows) for name, rows in (replace or {}).items()}
         for name, rows in tables.items():
             table = self._table(name) or {"schema": json.loads(rows.schema.json()), "parts": [], "keys": None,
                                           "log": None, "done": {}}

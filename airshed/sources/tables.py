@@ -18,6 +18,12 @@ CSV_EXACT = {
     "encoding": "UTF-8",
 }
 
+# Reading tells an empty field (null) from an empty text in quotes; the mark for null must not be a text itself.
+CSV_READ = CSV_EXACT | {"nullValue": "\u0000null\u0000"}
+
+#: Rows of a CSV file in a zone, at most; a file is read by one task.
+ZONE_FILE_ROWS = 250_000
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -34,7 +40,7 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) ->
     Large files are split between tasks.  Set ``line_breaks`` if quoted fields
     may hold line breaks; each file is then read by one task.
     """
-    return spark.read.options(**CSV_EXACT, multiLine=str(line_breaks).lower()).csv(path)
+    return spark.read.options(**CSV_READ, multiLine=str(line_breaks).lower()).csv(path)
 
 
 def read_landing(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -49,7 +55,7 @@ def read_landing(spark: SparkSession, path: str, line_breaks: bool = False) -> D
 
 def write_csv_zone(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with a headed CSV copy of ``df``."""
-    df.write.mode("overwrite").options(**CSV_EXACT).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", ZONE_FILE_ROWS).options(**CSV_EXACT).csv(path)
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "reading_messages") -> DataFrame:

@@ -14,6 +14,7 @@ the result table is made from all parts once the input is drained.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.messages import decode_readings
+from airshed.schemas import MESSAGE_SCHEMA
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
 from airshed.streaming.runner import start_append, start_overwrite, start_upsert
@@ -30,7 +32,12 @@ from airshed.streaming.topic import read_topic
 @dataclass
 class TopicSource:
     """Where a job reads the topic: Kafka settings, or a folder of record
-    files (optionally only files called ``file_name``)."""
+    files (optionally only files called ``file_name``).
+
+    ``starting_offsets`` and ``starting_time`` say where a query begins that has
+    no saved progress (Kafka only; recorded topics begin with their first file,
+    see :func:`airshed.plans.readings.replay_from`).
+    """
     folder: str | None = None
     file_name: str | None = None
     bootstrap_servers: str | None = None
@@ -39,10 +46,19 @@ class TopicSource:
     min_partitions: int | None = None
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    starting_time: datetime.datetime | None = None
+
+    def recorded(self, spark: SparkSession) -> DataFrame:
+        """The records that lie in the folder now."""
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        if self.file_name:
+            reader = reader.option("pathGlobFilter", self.file_name)
+        return reader.parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(spark, self.folder, self.file_name, self.bootstrap_servers,
                           self.topic, starting_offsets=self.starting_offsets,
+                          starting_time=self.starting_time,
                           max_offsets_per_trigger=self.max_offsets_per_trigger,
                           max_files_per_trigger=self.max_files_per_trigger,
                           min_partitions=self.min_partitions)

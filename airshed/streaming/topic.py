@@ -9,6 +9,8 @@ timestamp_type, key and value.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from airshed.schemas import MESSAGE_SCHEMA
 
 def read_topic(spark: SparkSession, folder: str | None = None, file_name: str | None = None,
                bootstrap_servers: str | None = None, topic: str | None = None,
-               starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
+               starting_offsets: str = "earliest", starting_time: datetime.datetime | None = None, max_files_per_trigger: int | None = None,
                max_offsets_per_trigger: int | None = None,
                min_partitions: int | None = None) -> DataFrame:
     """A streaming DataFrame of topic records.
@@ -32,6 +34,9 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic).option("startingOffsets", starting_offsets)
                   .option("failOnDataLoss", "true"))
+        if starting_time:  # comes before starting offsets; partitions without later records start at their end
+            reader = (reader.option("startingTimestamp", str(int(starting_time.timestamp() * 1000)))
+                      .option("startingOffsetsByTimestampStrategy", "latest"))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         if min_partitions:
@@ -48,6 +53,24 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
     return records.repartition(min_partitions) if min_partitions else records
 
 
+def start_offsets(records: DataFrame, start: str | datetime.datetime | dict[int, int]) -> DataFrame:
+    """The offset to start from in each partition of the recorded topic: ``topic``, ``partition``, ``first``.
+
+    ``start`` is a broker time (each partition starts at its smallest offset with
+    a timestamp at or after it), ``"latest"`` (behind what is there), or offsets by
+    partition.  A partition that is not in the result is not read.
+    """
+    if isinstance(start, dict):
+        given = records.sparkSession.createDataFrame(list(start.items()), "partition int, first long")
+        return records.select("topic", "partition").distinct().join(given, "partition").select("topic", "partition", "first")
+    if start == "latest":
+        first = F.max("offset") + 1
+    else:
+        at = F.lit(start).cast("timestamp")
+        first = F.min(F.when(F.col("timestamp") >= at, F.col("offset")))
+    return records.groupBy("topic", "partition").agg(first.alias("first")).where("first IS NOT NULL")
+
+
 def publish(messages: DataFrame, bootstrap_servers: str | None = None, topic: str | None = None,
             folder: str | None = None) -> None:
     """Write ``key``/``value`` messages to the topic (Kafka) or, without
