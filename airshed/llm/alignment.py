@@ -22,8 +22,8 @@ result.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from operator import itemgetter
 
 import numpy as np
@@ -35,12 +35,18 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from airshed.llm.batches import Memo, add_columns, blocks_for
+from airshed.llm.batches import add_columns, blocks_for
 from airshed.session import stored
 
 #: A blank between two characters that are no white space.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
+#: Chunks of text whose ids a Python worker remembers before it starts anew.
+REMEMBERED = 300_000
+
+#: Characters of text that are aligned at once.
+TOGETHER = 1 << 20
+
 FIELDS = StructType([
     StructField("n_a", LongType()), StructField("n_b", LongType()), StructField("n_groups", LongType()),
     StructField("n_links", LongType()), StructField("groups", StringType()),
@@ -62,6 +68,15 @@ def byte_letters() -> dict[str, int]:
     return letters
 
 
+class Tokens:
+    """Token ids of one kind, and where they end in the bytes of the texts."""
+
+    def __init__(self, packed: list[bytes], lengths: np.ndarray):
+        self.ids = np.frombuffer(b"".join(packed), dtype=np.uint32)
+        self.counts = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
+        self.ends = np.cumsum(lengths[self.ids])
+
+
 class Aligner:
     """Aligns a byte-level tokenizer (a) with a piece tokenizer (b) that marks blanks and puts one in front."""
 
@@ -70,40 +85,118 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=pieces)
         letters, special = byte_letters(), self.a.get_added_tokens_decoder()
-        self.a_bytes = [b"" if i in special else bytes(map(letters.__getitem__, self.a.id_to_token(i)))
-                        for i in range(self.a.get_vocab_size())]
+        a_bytes = [b"" if i in special else bytes(map(letters.__getitem__, self.a.id_to_token(i)))
+                   for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.known = Memo(self.align)
-
-    def align(self, chunk: str) -> tuple[str, int, int, bytes] | None:
-        """The groups of a blank and ``chunk``: as text, the tokens of each kind, and the linked pairs."""
-        a = self.a.encode(" " + chunk, add_special_tokens=False).ids
-        b = self.b.encode(chunk)
-        given = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(given[0]) == b"".join(given[1]) == (" " + chunk).encode():
-            return None
-        ends = [dict(zip(accumulate(map(len, tokens)), range(1, len(tokens) + 1))) for tokens in given]
-        groups, pairs, i, j = [], [], 0, 0
-        for end, next_i in ends[0].items():
-            next_j = ends[1].get(end)
-            if next_j:
-                own, other = a[i:next_i], b[j:next_j]
-                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-                pairs.extend(x * len(self.b_bytes) + y for x in own for y in other)
-                i, j = next_i, next_j
-        return ";".join(groups), len(a), len(b), np.array(pairs, dtype=np.int64).tobytes()
-
-    def measure(self, text: str) -> tuple:
-        """The values of ``FIELDS`` for a text."""
-        parts = list(map(self.known.__getitem__, CUT.split(text)))
-        if None in parts:
-            return 0, 0, 0, 0, "", b"", b""
-        groups = ";".join(map(itemgetter(0), parts))
-        links = np.frombuffer(b"".join(map(itemgetter(3), parts)), dtype=np.int64)
-        pairs, times = np.unique(links, return_counts=True)
-        return (sum(map(itemgetter(1), parts)), sum(map(itemgetter(2), parts)), groups.count(";") + 1, len(links),
-                groups, pairs.tobytes(), times.astype(np.int32).tobytes())
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, tokens))) for tokens in (a_bytes, self.b_bytes))
+        # The decimal digits of each id, one row for an id, with room for a mark behind them.
+        digits = [str(i).encode() for i in range(max(len(a_bytes), len(self.b_bytes)))]
+        width = len(digits[-1]) + 1
+        self.digits = np.frombuffer(b"".join(text.ljust(width) for text in digits), dtype=np.uint8).reshape(-1, width)
+        self.n_digits = np.array(list(map(len, digits)))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def learn(self, chunks: list[str]) -> None:
+        """Remember the ids of chunks that begin and end with no white space, encoded together.
+
+        A chunk that ``b`` doesn't give back is remembered as None; nothing but the character
+        that stands for a blank is ever changed, and it only gets shorter.
+        """
+        line = " ".join(chunks)
+        a, b = self.a.encode(" " + line, add_special_tokens=False).ids, self.b.encode(line)
+        exact = b"".join(map(self.b_bytes.__getitem__, b)) == (" " + line).encode()
+        if not exact and len(chunks) > 1:
+            for half in (chunks[:len(chunks) // 2], chunks[len(chunks) // 2:]):
+                self.learn(half)
+            return
+        if not exact:
+            self.known[line] = None
+            return
+        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
+        cut = []
+        for ids, lengths in ((a, self.a_lengths), (b, self.b_lengths)):
+            ids = np.array(ids, dtype=np.uint32)
+            at = [0, *(4 * (np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)).tolist()]
+            packed = ids.tobytes()
+            cut.append([packed[x:y] for x, y in zip(at, at[1:])])
+        self.known.update(zip(chunks, zip(*cut)))
+
+    def ids(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """The packed ids of each text by both tokenizers; none where a part isn't given back."""
+        cut = [CUT.split(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = list({chunk for text in cut for chunk in text} - self.known.keys())
+        # White space at the ends of a text could grow together with that of the next chunk.
+        outer = [chunk for chunk in new if not chunk or chunk[0].isspace() or chunk[-1].isspace()]
+        for chunk in outer:
+            self.learn([chunk])
+        new = list(set(new) - set(outer)) if outer else new
+        for start in range(0, len(new), 5000):
+            self.learn(new[start:start + 5000])
+        found = []
+        for text in cut:
+            parts = list(map(self.known.__getitem__, text)) if text != [""] else [None]
+            found.append((b"", b"") if None in parts else
+                         (b"".join(map(itemgetter(0), parts)), b"".join(map(itemgetter(1), parts))))
+        return found
+
+    def measure(self, texts: list[str]) -> dict[str, list]:
+        """The columns of ``FIELDS`` for these texts."""
+        a, b = (Tokens(packed, lengths) for packed, lengths in
+                zip(list(zip(*self.ids(texts))) or [(), ()], (self.a_lengths, self.b_lengths)))
+        # Groups end where a token of each ends; a text's last tokens always do.
+        last_b = np.searchsorted(b.ends, a.ends)
+        last_a = np.flatnonzero(b.ends[last_b] == a.ends)
+        ends_a, ends_b = last_a + 1, last_b[last_a] + 1
+        sizes_a, sizes_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
+        doc = np.repeat(np.arange(len(texts)), a.counts)[last_a]
+        n_groups = np.bincount(doc, minlength=len(texts))
+
+        links = sizes_a * sizes_b
+        group = np.repeat(np.arange(len(links)), links)
+        nth = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+        linked_a = a.ids[(ends_a - sizes_a)[group] + nth // sizes_b[group]].astype(np.int64)
+        linked_b = b.ids[(ends_b - sizes_b)[group] + nth % sizes_b[group]]
+        owner, size = doc[group], len(self.a_lengths) * len(self.b_lengths)
+        held, times = np.unique(owner * size + linked_a * len(self.b_lengths) + linked_b, return_counts=True)
+        cuts = np.searchsorted(held, np.arange(len(texts) + 1) * size).tolist()
+        pairs, times = held % size, times.astype(np.int32)
+        groups, text_ends = self.text(a, b, ends_a, ends_b, sizes_a, sizes_b)
+        text_ends = np.append(0, text_ends)[np.append(0, np.cumsum(n_groups))].tolist()
+        return {
+            "n_a": a.counts.tolist(), "n_b": b.counts.tolist(), "n_groups": n_groups.tolist(),
+            "n_links": np.bincount(owner, minlength=len(texts)).tolist(),
+            "groups": [groups[x:max(x, y - 1)].decode() for x, y in zip(text_ends, text_ends[1:])],
+            "pairs": [pairs[x:y].tobytes() for x, y in zip(cuts, cuts[1:])],
+            "times": [times[x:y].tobytes() for x, y in zip(cuts, cuts[1:])]}
+
+    def text(self, a: Tokens, b: Tokens, ends_a: np.ndarray, ends_b: np.ndarray, sizes_a: np.ndarray,
+             sizes_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All groups as text, each closed by a semicolon, and where each ends."""
+        at_a = np.arange(len(a.ids)) + np.repeat(ends_b - sizes_b, sizes_a)
+        at_b = np.arange(len(b.ids)) + np.repeat(ends_a, sizes_b)
+        ids, marks = np.empty(len(a.ids) + len(b.ids), dtype=np.int64), np.full(len(a.ids) + len(b.ids), ord(","), np.uint8)
+        ids[at_a], ids[at_b] = a.ids, b.ids
+        marks[at_a[ends_a - 1]], marks[at_b[ends_b - 1]] = ord("|"), ord(";")
+        letters, used = self.digits[ids], self.n_digits[ids]
+        letters[np.arange(len(ids)), used] = marks
+        written = np.cumsum(used + 1)
+        return letters[np.arange(letters.shape[1]) <= used[:, None]].tobytes(), written[at_b[ends_b - 1]]
+
+
+def together(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in lists of about ``TOGETHER`` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size > TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 @lru_cache(maxsize=1)
@@ -125,8 +218,11 @@ def align(texts: DataFrame, a_path: str, b_path: str, text: str = "text", keep:
 
     def compute(values: list) -> dict[str, list]:
         aligner = _aligner(*files.value)
-        rows = [aligner.measure(value) if value else (0, 0, 0, 0, "", b"", b"") for value in values]
-        return dict(zip(FIELDS.names, map(list, zip(*rows)))) if rows else {name: [] for name in FIELDS.names}
+        made: dict[str, list] = {name: [] for name in FIELDS.names}
+        for part in together(values):
+            for name, column in aligner.measure(part).items():
+                made[name] += column
+        return made
 
     return add_columns(texts, text, FIELDS, compute, keep)
 

@@ -8,8 +8,9 @@ much of what is plentiful go first.  When no whole example fits, one is cut to
 fill the sequence to the last token.  What a task has left at its end goes into
 sequences whose lengths are powers of two, which need no padding either.
 
-A task packs its own rows from a pool of bounded size; nothing is shuffled.  A
-null or empty text is an example of just the end token.  Rows with equal ids
+A task packs its own rows from a pool of bounded size; nothing is shuffled.  Where
+so many examples are short that the number of segments ends a sequence early, it
+gets a length that is a power of two as well.  A null or empty text is an example of just the end token.  Rows with equal ids
 are packed like any others.
 """
 
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from airshed.llm.batches import BATCH_BYTES, arrow_type, chunks, slices, spare_name
 
 #: Chunks of text whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: A plain Latin word and the punctuation after it, which the vocabulary never joins.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!]*)")
@@ -61,6 +62,9 @@ class TextIds:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = {chunk for text in cut for chunk in text} - self.known.keys()
+        simple = [chunk for chunk in new if chunk.isascii() and chunk.isalpha() and chunk.islower()]
+        self.learn(simple)  # most new chunks: small letters only
+        new.difference_update(simple)
         plain = {chunk: match.groups() for chunk in new if (match := PLAIN.fullmatch(chunk))}
         heads = {head.lower() for head, _ in plain.values()} | {tail for _, tail in plain.values()}
         self.learn(list((heads | (new - plain.keys())) - self.known.keys()))
@@ -84,13 +88,18 @@ class Limits:
 
 
 class Packer:
-    """Places examples into sequences; ``full`` collects the pieces as they are placed."""
+    """Places examples into sequences; ``full`` collects the pieces as they are placed.
+
+    Examples wait until they can fill a whole sequence within all limits, so short
+    ones are gathered in larger numbers.
+    """
 
     def __init__(self, limits: Limits, pool: int = 96):
         self.limits, self.pool = limits, pool
         self.most = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
-        self.sizes = np.zeros((pool + 1, 3))
+        self.sizes = np.zeros((2 * (pool + limits.segments), 3))
         self.waiting: list[tuple[int, np.ndarray, int, int]] = []  # example, its ids, next id, loss from
+        self.tokens = 0  # that wait
         self.sequences = 0
         self.full: list[tuple[int, int, int, int, int]] = []  # example, start, length, sequence, offset
 
@@ -101,13 +110,28 @@ class Packer:
     def add(self, example: int, ids: np.ndarray, loss_from: int) -> None:
         self.sizes[len(self.waiting)] = self.size((example, ids, 0, loss_from))
         self.waiting.append((example, ids, 0, loss_from))
-        while len(self.waiting) > self.pool:
+        self.tokens += len(ids)
+        while len(self.waiting) > self.pool and self.tokens >= self.limits.tokens and self.attainable() >= self.limits.tokens:
             self.fill(self.limits.tokens)
+        if len(self.waiting) == len(self.sizes):  # too many short ones for a whole sequence
+            self.fill(self.unpadded())
+
+    def attainable(self) -> int:
+        """Tokens that one sequence could take from those that wait, by its number of segments."""
+        sizes = self.sizes[:len(self.waiting), 0]
+        if len(sizes) > self.limits.segments:
+            sizes = np.partition(sizes, -self.limits.segments)[-self.limits.segments:]
+        return int(sizes.sum())
+
+    def unpadded(self) -> int:
+        """The longest sequence that can be filled without padding: a whole one or a power of two."""
+        return min(self.limits.tokens, 1 << (self.attainable().bit_length() - 1))
 
     def take(self, at: int, length: int, offset: int) -> np.ndarray:
         """Place the next ``length`` ids of a waiting example; return what they use."""
         example, ids, start, loss_from = self.waiting[at]
         before = self.sizes[at].copy()
+        self.tokens -= length
         self.full.append((example, start, length, self.sequences, offset))
         if start + length < len(ids):
             self.waiting[at] = (example, ids, start + length, loss_from)
@@ -146,8 +170,7 @@ class Packer:
     def finish(self) -> None:
         """Empty the pool: whole sequences first, then falling powers of two."""
         while self.waiting:
-            left = int(self.sizes[:len(self.waiting), 0].sum())
-            self.fill(min(self.limits.tokens, 1 << (left.bit_length() - 1)))
+            self.fill(self.unpadded())
 
 
 def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), text: str = "text",

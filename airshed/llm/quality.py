@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from airshed.llm import toxicity
 from airshed.llm.batches import Memo, add_columns, chunks, slices, spare_name
 from airshed.llm.labelled import labelled_sample
 
@@ -48,6 +49,11 @@ BAD_DOCS, GOOD_DOCS = 1500, 6000
 #: Id that stands for a word repeated at once.
 REPEATED = 1
 
+#: Longer words, and stretches of scripts that write no blanks between words, count as all
+#: their pieces of ``PIECE`` characters.
+LONGEST, PIECE = 64, 3
+UNSPACED = re.compile(f"[{toxicity.UNSPACED}]")
+
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -57,7 +63,10 @@ def word_ids(chunk: str) -> bytes:
     for token in [chunk] if chunk.isalnum() else TOKEN.findall(chunk):
         if len(token) > 1 and token.isupper():
             found.append("SHOUTED")
-        found.append(token.lower()[:64])
+        if len(token) > LONGEST or not token.isascii() and UNSPACED.search(token):
+            found.extend(token[at:at + PIECE].lower() for at in range(max(1, len(token) - PIECE + 1)))
+        else:
+            found.append(token.lower())
     return array("i", [2 + zlib.crc32(token.encode()) % (WORDS - 2) for token in found]).tobytes()
 
 

@@ -209,6 +209,8 @@ def drop_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", wi
                          StructField("n_words", LongType()), StructField("n_removed", LongType()),
                          *(StructField(name, dealt.schema[f"_more_{name}"].dataType) for name in more)])
 
+    carried = [f"_more_{name}" for name in more]
+
     def read(part: pa.Table) -> Block:
         return Block(part.column("_id"), part.column("_text"), blocks, window)
 
@@ -237,7 +239,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", wi
             kept.append((b" ".join(compress(doc.words, (~gone).tolist())) if removed[-1] else doc.line).decode())
         rows = part.take(own.order)
         columns = [rows.column("_id"), pa.array(kept, pa.string()), pa.array([len(doc.words) for doc in own.docs], pa.int64()),
-                   pa.array(removed, pa.int64()), *(rows.column(f"_more_{name}") for name in more)]
+                   pa.array(removed, pa.int64()), *map(rows.column, carried)]
         return pa.table(columns, names=schema.names)
 
     sent_schema = docs.sparkSession.createDataFrame([], SENT).schema
