@@ -22,7 +22,6 @@ result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from operator import itemgetter
 
@@ -42,10 +41,10 @@ from airshed.session import stored
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 #: Chunks of text whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
-#: Characters of text that are aligned at once.
-TOGETHER = 1 << 20
+#: Bytes of text that are aligned at once; the groups are several times as long.
+TOGETHER = 1 << 19
 
 FIELDS = StructType([
     StructField("n_a", LongType()), StructField("n_b", LongType()), StructField("n_groups", LongType()),
@@ -186,19 +185,6 @@ class Aligner:
         return letters[np.arange(letters.shape[1]) <= used[:, None]].tobytes(), written[at_b[ends_b - 1]]
 
 
-def together(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts in lists of about ``TOGETHER`` characters."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size > TOGETHER:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 @lru_cache(maxsize=1)
 def _aligner(vocabulary: str, pieces: bytes) -> Aligner:
     return Aligner(vocabulary, pieces)
@@ -217,14 +203,9 @@ def align(texts: DataFrame, a_path: str, b_path: str, text: str = "text", keep:
         files = texts.sparkSession.sparkContext.broadcast((a.read(), b.read()))  # a few megabytes
 
     def compute(values: list) -> dict[str, list]:
-        aligner = _aligner(*files.value)
-        made: dict[str, list] = {name: [] for name in FIELDS.names}
-        for part in together(values):
-            for name, column in aligner.measure(part).items():
-                made[name] += column
-        return made
-
-    return add_columns(texts, text, FIELDS, compute, keep)
+        return _aligner(*files.value).measure([value or "" for value in values])
+
+    return add_columns(texts, text, FIELDS, compute, keep, TOGETHER)
 
 
 def pairs_held(part: pa.Table) -> pa.Table:

@@ -47,11 +47,11 @@ def spare_name(frame: DataFrame, wanted: str) -> str:
 
 def add_columns(frame: DataFrame, source: str, fields: StructType,
                 compute: Callable[[list], dict[str, list]],
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, most: int = BATCH_BYTES) -> DataFrame:
     """``frame`` with columns computed from the values of ``source`` in Arrow batches.
 
     ``compute`` gets a list of values and returns one list per new field.  It
-    is called on slices of about ``BATCH_BYTES``, so memory follows the longest
+    is called on slices of about ``most`` bytes, so memory follows the longest
     value and not the number of rows in a batch.  Columns of ``frame`` named
     like a new field are replaced.  ``keep`` limits the columns carried along.
     """
@@ -64,7 +64,7 @@ def add_columns(frame: DataFrame, source: str, fields: StructType,
 
     def run(source_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source_batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, most):
                 made = compute(part.column(at).to_pylist())
                 arrays = [part.column(i) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(
@@ -84,19 +84,19 @@ def arrow_type(kind):
     return to_arrow_type(kind)
 
 
-def slices(batch: pa.RecordBatch, by: int) -> Iterator[pa.RecordBatch]:
-    """The batch cut where the column at position ``by`` has gathered ``BATCH_BYTES``."""
+def slices(batch: pa.RecordBatch, by: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch cut where the column at position ``by`` has gathered ``most`` bytes."""
     column, start, held = batch.column(by), 0, 0
     size = (pa.types.is_string(column.type) or pa.types.is_binary(column.type)
             or pa.types.is_large_string(column.type))
-    if not size or column.nbytes <= BATCH_BYTES:
+    if not size or column.nbytes <= most:
         if batch.num_rows:
             yield batch
         return
     import pyarrow.compute as pc
 
     for row, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
-        if held and held + length > BATCH_BYTES:
+        if held and held + length > most:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += length
