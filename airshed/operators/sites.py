@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.curate import coordinates, coordinates_sql
 from airshed.schemas import SITE_KEY
+from airshed.session import checkpointed
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -103,8 +104,10 @@ def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
     # Sites at one position are equally far from everywhere: the smallest key stands for them.
     spots = sites.groupBy("latitude", "longitude").agg(F.min(F.struct(*SITE_KEY)).alias("site"))
     spots = spots.select("latitude", "longitude", "site", *_point())
-    spots = spots.select("*", *(_cell(bits).alias(f"cell{bits}") for bits in LEVELS))
-    own = places.select("location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *_point())
+    # One row per position and per place, kept because every level reads them.
+    spots = checkpointed(spots.select("*", *(_cell(bits).alias(f"cell{bits}") for bits in LEVELS)))
+    own = checkpointed(places.select("location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                                     *_point()))
     coarse = [row[0] for row in spots.select(f"cell{LEVELS[0]}").distinct().collect()]  # 125 cubes at most
     found = own.withColumn("cell", F.explode(F.lit(coarse).cast("array<long>")))
     for bits, finer in zip(LEVELS, (*LEVELS[1:], None)):
