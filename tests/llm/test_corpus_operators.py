@@ -35,6 +35,19 @@ def test_exact_copies(docs):
     assert exact_copies.drop_copies(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_in_large_and_small_groups(spark):
+    """Half of the rows share one text, others come in pairs, the rest differ only behind a common start."""
+    texts = ["the same"] * 3000 + [f"pair {i // 2}" for i in range(1500)] + ["a" * 200 + f"{i:04d}" for i in range(1500)]
+    rows = [((i * 7919) % 6000, text) for i, text in enumerate(texts)]
+    least, sizes = {}, {}
+    for i, text in rows:
+        least[text], sizes[text] = min(i, least.get(text, i)), sizes.get(text, 0) + 1
+    found = exact_copies.find_copies(spark.createDataFrame(rows, "doc_id long, text string"), same=F.col("text")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert (row.keep_id, row.group_size, row.kept) == (least[row.same], sizes[row.same], row.doc_id == least[row.same])
+
+
 def test_near_copies_of_odd_rows(docs):
     found = near_copies.find_near_copies(docs).collect()
     assert len(found) == len(DOCS) and sum(row.kept for row in found) == len({row.component_id for row in found})
