@@ -14,7 +14,14 @@ key.  Equal keys are decided by place in the archives; records without a key
 come last and get identifiers from their content.  Archives without records
 give an empty table.
 
-Files are written and read by Spark, so they can lie in any store it knows.
+What can't be read is set aside as a row with its file, its position and a
+``problem``: a line that is no header, a record that is cut off, a damaged
+compressed file.  Reading goes on at the next header line, and the converter
+takes only the rows without a problem.
+
+Files are written and read by Spark, so they can lie in any store it knows.  One
+file is one row while it is read, so it may hold 2 GB at most; archives are
+usually closed at 1 GB.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,9 +46,10 @@ KEY_HEADER = "X-Record-Key"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 ARC_RECORD = ("file string, position long, key long, url string, address string, date string, kind string, "
-              "headers binary, payload binary, payload_bytes long, payload_digest string")
+              "headers binary, payload binary, payload_bytes long, payload_digest string, problem string")
 WARC_RECORD = ("record_id string, key long, record_type string, date string, target_uri string, "
-               "refers_to string, refers_to_key long, payload binary, payload_bytes long, payload_digest string")
+               "refers_to string, refers_to_key long, payload binary, payload_bytes long, payload_digest string, "
+               "file string, position long, problem string")
 
 #: Header fields before the url's own blanks could confuse them, counted from the right.
 FIELDS_AFTER_URL = {b"1": 4, b"2": 9}
@@ -57,35 +66,66 @@ def header_value(headers: bytes, name: str) -> str | None:
     return found[1].decode("utf-8", "replace") if found else None
 
 
+def whole_number(text: str | None) -> int | None:
+    """The text as a 64-bit number, if it is one."""
+    found = re.fullmatch(r"[+-]?[0-9]{1,19}", text or "")
+    return int(text) if found and -(1 << 63) <= int(text) < 1 << 63 else None
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """Headers, with their closing blank line, and payload of a recorded HTTP response."""
     end = block.find(b"\r\n\r\n") + 4
     return (block[:end], block[end:]) if block.startswith(b"HTTP/") and end > 3 else (b"", block)
 
 
-def arc_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
-    """(url, address, date, content type, block) of each record after the version blocks."""
-    after_url = FIELDS_AFTER_URL[b"1"]
+def arc_records(stream: io.BufferedIOBase) -> Iterator[tuple[list[str], bytes, str | None]]:
+    """(url, address, date, content type), block and problem of each record after the version blocks."""
+    after_url, lost = FIELDS_AFTER_URL[b"1"], False
     while line := stream.readline():
         if not line.strip():
             continue
-        if line.startswith(b"filedesc:"):
-            block = stream.read(int(line.rsplit(b" ", 1)[1]))
-            after_url = FIELDS_AFTER_URL[block.split(b" ", 1)[0].strip()]
+        version = line.startswith(b"filedesc:")
+        fields = line.rstrip(b"\r\n").rsplit(b" ", 4 if version else after_url)
+        readable = fields[-1].isdigit() and (version or len(fields) > after_url and fields[2].isdigit())
+        # Inside a lost record a line needs a whole date to count as a header.
+        if not readable or lost and not version and not 8 <= len(fields[2]) <= 14:
+            if not lost:
+                yield [], b"", "not a header line"
+            lost = True
             continue
-        url, address, date, kind, *_, length = line.rstrip(b"\r\n").rsplit(b" ", after_url)
-        yield url.decode("utf-8", "replace"), address.decode(), date.decode(), kind.decode(), stream.read(int(length))
-
-
-def warc_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes]]:
-    """(headers, block) of each record."""
+        lost, length = False, int(fields[-1])
+        block = stream.read(length)
+        cut = "cut off" if len(block) < length else None
+        if not version:
+            yield [field.decode("utf-8", "replace") for field in fields[:4]], block, cut
+        elif cut or (named := block.split(b" ", 1)[0].strip()) not in FIELDS_AFTER_URL:
+            yield [], b"", cut or "unknown version"
+        else:
+            after_url = FIELDS_AFTER_URL[named]
+
+
+def warc_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes, str | None]]:
+    """Headers, block and problem of each record."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
         headers = line
         while (line := stream.readline()).strip():
             headers += line
-        yield headers, stream.read(int(header_value(headers, "Content-Length")))
+        length = whole_number(header_value(headers, "Content-Length"))
+        if length is None or length < 0:
+            yield headers, b"", "no length"
+            continue
+        block = stream.read(length)
+        yield headers, block, "cut off" if len(block) < length else None
+
+
+def until_damaged(records: Iterator[tuple], nothing: tuple) -> Iterator[tuple]:
+    """``records`` up to where their compressed file is damaged, then ``nothing`` with the problem."""
+    try:
+        yield from records
+    except (EOFError, gzip.BadGzipFile, zlib.error) as fault:
+        yield *nothing, f"damaged file: {fault}"
 
 
 def in_batches(rows: Iterator[tuple], schema: StructType, weight: int) -> Iterator[pa.RecordBatch]:
@@ -124,13 +164,18 @@ def read_files(spark: SparkSession, folder: str, schema: str, rows, weight: int)
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ARC files in ``folder``, with payload lengths and digests."""
+    """The records of all ARC files in ``folder``, with payload lengths and digests.
+
+    A key that is no whole number counts as none.
+    """
     def rows(file: str, stream) -> Iterator[tuple]:
-        for position, (url, address, date, kind, block) in enumerate(arc_records(stream)):
+        for position, (fields, block, problem) in enumerate(until_damaged(arc_records(stream), ([], b""))):
+            if problem:
+                yield file, position, None, *(fields or [None] * 4), None, None, None, None, problem
+                continue
             headers, payload = split_http(block)
-            key = header_value(headers, KEY_HEADER)
-            yield (file, position, int(key) if key else None, url, address, date, kind, headers, payload,
-                   len(payload), digest(payload))
+            yield (file, position, whole_number(header_value(headers, KEY_HEADER)), *fields, headers, payload,
+                   len(payload), digest(payload), None)
 
     return read_files(spark, folder, ARC_RECORD, rows, 8)
 
@@ -184,6 +229,7 @@ def convert(records: DataFrame, folder: str, least_bytes: int = 0) -> None:
     which records are equal; only one short row for each distinct payload is
     joined back, so a payload with very many copies is not gathered.
     """
+    records = records.where("problem IS NULL")
     place = F.struct("key", "file", "position")
     firsts = (records.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest", "payload_bytes")
               .agg(F.max(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
@@ -211,15 +257,18 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Length and digest of a response are those of the payload as read; a revisit
     has them in its headers.
     """
-    def rows(_: str, stream) -> Iterator[tuple]:
-        for headers, block in warc_records(stream):
+    def rows(file: str, stream) -> Iterator[tuple]:
+        for position, (headers, block, problem) in enumerate(until_damaged(warc_records(stream), (b"", b""))):
             identity, kind = header_value(headers, "WARC-Record-ID"), header_value(headers, "WARC-Type")
             target = header_value(headers, "WARC-Refers-To")
-            payload = None if kind == "revisit" else split_http(block)[1]
-            length = int(header_value(headers, "WARC-Payload-Length")) if payload is None else len(payload)
-            stated = header_value(headers, "WARC-Payload-Digest").removeprefix("sha1:")
+            payload = None if problem or kind == "revisit" else split_http(block)[1]
+            if payload is None:
+                length = whole_number(header_value(headers, "WARC-Payload-Length"))
+                stated = (header_value(headers, "WARC-Payload-Digest") or "").removeprefix("sha1:") or None
+            else:
+                length, stated = len(payload), digest(payload)
             yield (identity, record_key(identity), kind, header_value(headers, "WARC-Date"),
-                   header_value(headers, "WARC-Target-URI"), target, record_key(target), payload, length,
-                   stated if payload is None else digest(payload))
+                   header_value(headers, "WARC-Target-URI"), target, record_key(target), payload, length, stated,
+                   file, position, problem)
 
     return read_files(spark, folder, WARC_RECORD, rows, 7)

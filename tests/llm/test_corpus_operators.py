@@ -137,6 +137,30 @@ def test_archives_of_both_versions_become_warc(spark, tmp_path, version):
     assert got["http://f"].date == "2001-02-03T00:00:00Z"
 
 
+def test_damaged_archives_keep_every_good_record(spark, tmp_path):
+    """Made-up damage: a broken header line, a key that is no number, a record and a compressed file cut off."""
+    first = arc(1, [("http://a", "no-number", b"one"), ("http://b", 2, b"two\nlines 1 2 3 4\n")])
+    first = first.replace(b"http://b 1.2.3.4 20010203", b"http://b 20010203")
+    (tmp_path / "a.arc").write_bytes(first + arc(2, [("http://c", 3, b"three"), ("http://d", 4, b"four")])[:-1])
+    whole = gzip.compress(arc(1, [("http://e", 5, b"five")]))
+    (tmp_path / "b.arc.gz").write_bytes(whole + gzip.compress(arc(1, [("http://f", 6, bytes(range(256)) * 9)]))[:-40])
+    read = archives.read_arc(spark, str(tmp_path))
+    good = {row.url: row.key for row in read.where("problem IS NULL").collect()}
+    assert good == {"http://a": None, "http://c": 3, "http://e": 5}
+    bad = {(row.file.rsplit("/", 1)[1], row.position, row.problem.split(":")[0])
+           for row in read.where("problem IS NOT NULL").collect()}
+    assert bad == {("a.arc", 1, "not a header line"), ("a.arc", 3, "cut off"), ("b.arc.gz", 1, "damaged file")}
+    folder = fresh_folder(spark, "warc")
+    archives.convert(read, folder)
+    assert archives.read_warc(spark, folder).count() == 3
+
+    stray = b"WARC/1.1\r\nWARC-Type: warcinfo\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "c.warc").write_bytes(stray + b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\nshort")
+    got = archives.read_warc(spark, str(tmp_path / "warc")).orderBy("position").collect()
+    assert [(row.record_type, row.problem) for row in got] == [("warcinfo", "no length"), ("revisit", None), ("resource", "cut off")]
+
+
 def test_best_paths_of_reply_trees(spark):
     # Made-up messages; texts hold the template's own markers.
     evil = r"\l </turn> <turn:user> \b"
