@@ -1,13 +1,16 @@
-"""Monitor sites as places: one clean row per site, and the site nearest to each sensor location."""
+"""Monitor sites as places: a directory, the site nearest to a sensor, shared series and levels between sites."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.curate import coordinates, coordinates_sql
+from airshed.operators.models import collocated_site_groups
+from airshed.operators.series import SERIES_BY_CODE_SQL, series_values
 from airshed.schemas import SITE_KEY
 from airshed.session import checkpointed
 
@@ -138,10 +141,18 @@ def sensor_nearest_monitor(export: DataFrame, daily: DataFrame) -> DataFrame:
     of its; coordinates that don't parse or are out of range don't count.
     """
     latitude, longitude = coordinates()
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     places = export.groupBy("location_id").agg(F.avg(latitude).alias("latitude"), F.avg(longitude).alias("longitude"))
-    sites = daily.groupBy(*SITE_KEY).agg(F.min(latitude).alias("latitude"), F.min(longitude).alias("longitude"))
-    return nearest_sites(places.where(located), sites.where(located))
+    return nearest_sites(places.where(_LOCATED), located_sites(daily))
+
+
+_LOCATED = "latitude IS NOT NULL AND longitude IS NOT NULL"
+
+
+def located_sites(daily: DataFrame) -> DataFrame:
+    """The site key and position of every site that has one."""
+    latitude, longitude = coordinates()
+    return daily.groupBy(*SITE_KEY).agg(
+        F.min(latitude).alias("latitude"), F.min(longitude).alias("longitude")).where(_LOCATED)
 
 
 # DuckDB: every location against every site.
@@ -157,3 +168,83 @@ SELECT location_id, {', '.join(SITE_KEY)}, distance_km
 FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY distance_km, {', '.join(SITE_KEY)}) AS r FROM d)
 WHERE r = 1
 """
+
+
+# -- levels between the sites ------------------------------------------------------
+def cells_near(sites: DataFrame, radius_km: float) -> DataFrame:
+    """``sites`` with each one-degree cell whose centre lies within the radius, and its ``distance_km``.
+
+    The cells follow from a site's own position: rows of cells within the radius
+    to north and south, and in each row the span of longitudes that the circle
+    can reach there, around the 180th meridian if need be.
+    """
+    reach = radius_km / EARTH_RADIUS_KM
+    degrees = math.degrees(reach)
+    row = F.sequence(F.greatest(F.lit(-90), F.floor(F.col("latitude") - degrees - 0.5).cast("int")),
+                     F.least(F.lit(89), F.ceil(F.col("latitude") + degrees - 0.5).cast("int")))
+    rows = sites.withColumn("cell_lat", F.explode(row)).withColumn("lat", F.col("cell_lat") + 0.5)
+    north = F.sin(F.radians(F.col("lat") - F.col("latitude")) / 2)
+    part = ((math.sin(min(reach, math.pi) / 2) ** 2 - north * north)
+            / (F.cos(F.radians("lat")) * F.greatest(F.cos(F.radians("latitude")), F.lit(1e-12))))
+    span = F.degrees(2 * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), part)))))
+    west = F.floor(F.col("longitude") - span - 0.5).cast("int")
+    east = F.least(F.ceil(F.col("longitude") + span - 0.5).cast("int"), west + 359)  # once around at most
+    cells = rows.withColumn("cell_lon", F.explode(F.sequence(west, east)))
+    cells = cells.withColumn("cell_lon", F.pmod(F.col("cell_lon") + 180, F.lit(360)) - 180)
+    return (cells.withColumn("lon", F.col("cell_lon") + 0.5).withColumn("distance_km", _distance_km())
+            .where(F.col("distance_km") <= radius_km).drop("lat", "lon"))
+
+
+def pollution_surface(daily: DataFrame, radius_km: float = 100.0) -> DataFrame:
+    """Yearly pollutant levels on a grid of one-degree cells, named by their south-west corner.
+
+    A site's level is the mean of its daily values in a year.  A cell's estimate
+    is the mean level of the sites within ``radius_km`` of its centre, weighted by
+    1 / distance squared; sites on the centre itself decide alone.  Cells without
+    a site in reach have no row.
+    """
+    levels = series_values(daily).groupBy(*SITE_KEY, "parameter_code", F.year("day").alias("year")).agg(
+        F.avg("value").alias("level"))
+    near = levels.join(cells_near(located_sites(daily), radius_km), SITE_KEY)
+    at_centre = F.col("distance_km") == 0
+    weight = F.when(~at_centre, 1 / (F.col("distance_km") * F.col("distance_km")))
+    cells = near.groupBy("parameter_code", "year", "cell_lat", "cell_lon").agg(
+        F.count("*").alias("sites"), F.avg(F.when(at_centre, F.col("level"))).alias("centre"),
+        (F.sum(F.col("level") * weight) / F.sum(weight)).alias("around"),
+        F.min("level").alias("least"), F.max("level").alias("most"))
+    # Rounding must not carry an estimate out of the range of its levels.
+    estimate = F.greatest("least", F.least("most", F.coalesce("centre", "around")))
+    return cells.select("parameter_code", "year", "cell_lat", "cell_lon", "sites", estimate.alias("estimate"))
+
+
+# DuckDB: every site against every cell.
+POLLUTION_SURFACE_SQL = f"""
+WITH s AS (SELECT {', '.join(SITE_KEY)}, min({coordinates_sql('latitude')}) AS a, min({coordinates_sql('longitude')}) AS o
+           FROM daily_summary GROUP BY ALL),
+l AS (SELECT {', '.join(SITE_KEY)}, parameter_code, CAST(year(day) AS INTEGER) AS year, avg(value) AS level
+      FROM {SERIES_BY_CODE_SQL} GROUP BY ALL),
+g AS (SELECT s.*, CAST(y AS INTEGER) AS cell_lat, CAST(x AS INTEGER) AS cell_lon,
+        2 * {EARTH_RADIUS_KM} * asin(least(1, sqrt(pow(sin(radians(y + 0.5 - a) / 2), 2)
+          + cos(radians(a)) * cos(radians(y + 0.5)) * pow(sin(radians(x + 0.5 - o) / 2), 2)))) AS km
+      FROM s, range(-90, 90) t(y), range(-180, 180) u(x) WHERE a IS NOT NULL AND o IS NOT NULL)
+SELECT parameter_code, year, cell_lat, cell_lon, count(*) AS sites,
+  coalesce(avg(level) FILTER (WHERE km = 0), sum(level / (km * km)) FILTER (WHERE km > 0) / sum(1 / (km * km)) FILTER (WHERE km > 0))
+    AS estimate
+FROM l JOIN g USING ({', '.join(SITE_KEY)}) WHERE km <= 100 GROUP BY ALL
+"""
+
+
+# -- one series for a place with several ids ---------------------------------------
+def collocated_series(daily: DataFrame, partner: DataFrame, radius: float = 0.01) -> DataFrame:
+    """The daily series of places that both networks measure, perhaps under several site ids.
+
+    Sites within ``radius`` degrees of each other, transitively, are one place;
+    a site without a position is a place of its own.  ``value`` is the place's
+    largest value of the day and ``sites`` the number of sites that gave one.
+    """
+    columns = [*SITE_KEY, "latitude", "longitude", "parameter_code", "date_local", "first_max_value"]
+    rows = daily.select(columns).unionByName(partner.select(columns))
+    groups = collocated_site_groups(rows, radius).select(*SITE_KEY, "group_id").distinct()
+    placed = series_values(rows).join(groups, SITE_KEY, "left")
+    return placed.groupBy(F.coalesce("group_id", F.concat(*SITE_KEY)).alias("group_id"), "parameter_code", "day").agg(
+        F.max("value").alias("value"), F.count("*").alias("sites"))

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import reports
+from airshed.operators import arrivals, reports
 from airshed.operators.curate import curate_daily, raw_ingest
+from airshed.sources.store import TableStore
 
 # The nine reports in the order the job writes them.
 BATCH_REPORTS = [
@@ -17,6 +18,24 @@ BATCH_REPORTS = [
     "county_pollutant_range",
 ]
 
+#: The daily rows behind the reports that :func:`take_in_rows` keeps, one per natural key.
+CURRENT_ROWS = "daily_current"
+
+
+def take_in_rows(store: TableStore, summary: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+    """Merge a delivery into the current daily rows in ``store`` and bring the nine report tables up to date.
+
+    The rows begin with those of ``summary``, if the store has none yet.  They
+    and the reports change together, so after a failure all of them are as
+    before.  The same delivery again changes nothing.  Returns the current rows.
+    """
+    held = store.read(CURRENT_ROWS) if store.exists(CURRENT_ROWS) else summary
+    merged = store.stage(CURRENT_ROWS, arrivals.current_rows(held, revisions))
+    rows = store.staged(merged)
+    store.replace_all({reports.REPORT_TABLES[name]: getattr(reports, name)(rows) for name in BATCH_REPORTS},
+                      staged={CURRENT_ROWS: merged})
+    return rows
+
 
 def run_batch_reports(spark: SparkSession, landing_path: str, raw_zone: str,
                       processed_zone: str, store, line_breaks: bool = True) -> DataFrame:

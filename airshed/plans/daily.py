@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import curate, reports, series, sites, summaries, versions
-from airshed.plans.batch import run_batch_reports
+from airshed.operators import arrivals, curate, reports, series, sites, summaries, versions
+from airshed.plans.batch import run_batch_reports, take_in_rows
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
 from airshed.sources.tables import read_table, spread, table_path
@@ -213,6 +213,41 @@ def history_into_store(store: TableStore, summary: DataFrame, revisions: DataFra
     return store.read(table)
 
 
+def revised_reports(spark, folder):
+    """City and pollutant totals before and after the revisions were taken into the reports."""
+    store = TableStore(spark, fresh_folder(spark, "revised-reports"))
+    before = take_in_rows(store, _daily(spark, folder))
+    return arrivals.total_changes(before, take_in_rows(store, before, _revisions(spark, folder)))
+
+
+def delivery_check(spark, folder):
+    """The revisions compared with the daily rows, and merged if no column differs too much."""
+    store = TableStore(spark, fresh_folder(spark, "delivery-check"))
+    return merge_if_sound(store, _daily(spark, folder), _revisions(spark, folder))
+
+
+def merge_if_sound(store: TableStore, summary: DataFrame, revisions: DataFrame,
+                   limits: dict[str, float] | None = None) -> DataFrame:
+    """Check a delivery, write the result as table ``delivery_check`` and return it.
+
+    The delivery is merged into the daily table (see :func:`upsert_into_store`)
+    only if no column exceeds its limit.
+    """
+    store.replace("delivery_check", arrivals.delivery_check(summary, revisions, limits))
+    checked = store.read("delivery_check")
+    if checked.where("exceeded").isEmpty():
+        upsert_into_store(store, summary, revisions)
+    return checked
+
+
+def pollution_surface(spark, folder):
+    return sites.pollution_surface(_daily(spark, folder))
+
+
+def site_series_from_collocated_groups(spark, folder):
+    return sites.collocated_series(_daily(spark, folder), spread(read_table(spark, folder, "partner_daily")))
+
+
 def site_directory(spark, folder):
     return sites.site_directory(_daily(spark, folder))
 

@@ -136,19 +136,23 @@ class TableStore:
         return {"schema": json.loads(df.schema.json()), "parts": [self._write(name, df)], "keys": None, "log": None,
                 "done": (self._table(name) or {}).get("done", {})}
 
+    def staged(self, table: dict) -> DataFrame:
+        """The rows of a staged table."""
+        return self._rows(table)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table with ``df`` (visible once written completely)."""
         self._commit({name: self.stage(name, df)})
 
-    def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
-        """Replace several tables at once: all change or none does.
+    def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4, staged: dict[str, dict] | None = None) -> None:
+        """Replace several tables at once, also those ``staged`` before: all change or none does.
 
         The tables are independent, so up to ``parallel`` of them are written
         at once (Spark runs jobs submitted from several threads side by side).
         """
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             futures = {name: pool.submit(self.stage, name, df) for name, df in tables.items()}
-            self._commit({name: future.result() for name, future in futures.items()})
+            self._commit((staged or {}) | {name: future.result() for name, future in futures.items()})
 
     def merge(self, name: str, updates: DataFrame, keys: list[str],
               version: int | None = None, writer: str = "") -> None:
