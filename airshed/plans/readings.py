@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.messages import DECODED_READINGS_SQL, repair_readings
 from airshed.functions.messages import decode_readings as decode
+from airshed.functions.values import utc_day
+from airshed.operators import history
 from airshed.operators import readings as R
 from airshed.plans.stream import run_stream_reports
 from airshed.schemas import READING_NAMES
@@ -258,6 +260,38 @@ def stream_watermark_health(spark, folder):
                                                state_partitions=spark.sparkContext.defaultParallelism), store)
 
 
+def update_history(store: TableStore, records: DataFrame) -> DataFrame:
+    """Take the topic's new records into the tiered reading history in ``store`` and return the history.
+
+    New are records behind the last offset taken from their partition.  The
+    history and these offsets change together, so every record counts once,
+    whatever fails in between; without new records nothing changes.
+    """
+    place = ["topic", "partition"]
+    if store.exists("history_offsets"):
+        seen = store.read("history_offsets")  # one row per partition
+        new = records.join(F.broadcast(seen.select(*place, "last")), place, "left").where(
+            "last IS NULL OR offset > last").drop("last")
+    else:
+        seen, new = None, records
+    if not new.isEmpty() or seen is None:
+        ends = new.groupBy(*place).agg(F.max("offset").alias("last"), F.max("timestamp").alias("latest"))
+        if seen is not None:
+            ends = seen.unionByName(ends).groupBy(*place).agg(F.max("last").alias("last"), F.max("latest").alias("latest"))
+        offsets = store.stage("history_offsets", ends)
+        today = store.staged(offsets).agg(F.unix_date(utc_day(F.max("latest")))).first()[0] or 0
+        rows = history.single_readings(decode(new))
+        if store.exists("history"):
+            rows = rows.unionByName(store.read("history").drop("tier"))
+        store.replace_all({"history": history.in_tiers(rows, today)}, staged={"history_offsets": offsets})
+    return history.with_means(store.read("history"))
+
+
+def reading_history_tiers(spark, folder):
+    """The topic's readings as a history that keeps only recent ones singly."""
+    return update_history(TableStore(spark, fresh_folder(spark, "history")), spread(read_messages(spark, folder)))
+
+
 def readings_landing(spark, folder):
     store, query = land_readings(spark, _source(spark, folder), fresh_folder(spark, "landing"))
     query.awaitTermination()

@@ -60,6 +60,13 @@ def run_stream_reports(spark: SparkSession, source, root: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_export(spark: SparkSession, export_csv: str, bootstrap_servers: str | None = None,
+                   topic: str = "aq_readings", folder: str | None = None) -> None:
+    """Send each row of an export CSV file to the topic; columns are matched by the header, null is empty text."""
+    export = read_csv_text(spark, export_csv, line_breaks=True).select(EXPORT_COLUMNS).fillna("")
+    publish(publish_messages(export, topic), bootstrap_servers, topic, folder)
+
+
 def run_export_reports(spark: SparkSession, export_csv: str, root: str, bootstrap_servers: str | None = None,
                        topic: str = "aq_readings", trigger: str | None = "availableNow") -> TableStore:
     """Publish an export CSV file to the reading topic and keep the running reports current from it.
@@ -71,8 +78,7 @@ def run_export_reports(spark: SparkSession, export_csv: str, root: str, bootstra
     """
     store = TableStore(spark, f"{root}/store")
     if not store.exists("published"):
-        export = read_csv_text(spark, export_csv, line_breaks=True).select(EXPORT_COLUMNS).fillna("")
-        publish(publish_messages(export, topic), bootstrap_servers, topic, f"{root}/topic")
+        publish_export(spark, export_csv, bootstrap_servers, topic, f"{root}/topic")
         store.replace("published", spark.createDataFrame([(export_csv,)], "file string"))
     source = (TopicSource(bootstrap_servers=bootstrap_servers, topic=topic) if bootstrap_servers
               else TopicSource(folder=f"{root}/topic"))
