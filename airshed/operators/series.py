@@ -266,10 +266,11 @@ def pollutant_pair_correlation(daily: DataFrame, a: str = "Benzene",
                    F.max(F.when(F.col("parameter_name") == b, F.col("value"))).alias("y"))
               .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     stats = paired.groupBy(*SITE_KEY).agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("_r"),
-        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
-    ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select(*SITE_KEY, "pairs", F.when(ok, F.col("_r")).alias("pearson"))
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop("x", "y").alias("_c"),
+        F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy"))
+    # F.corr would fail on a site with zero variance: it divides by it.
+    ok = (F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select(*SITE_KEY, "pairs", F.when(ok, F.col("_c") / F.col("_sx") / F.col("_sy")).alias("pearson"))
 
 
 POLLUTANT_PAIR_CORRELATION_SQL = f"""

@@ -67,3 +67,13 @@ def test_pivot_has_one_column_per_pollutant(spark, data_dir):
     names = {r[0] for r in daily.select("parameter_name").distinct().collect() if r[0]}
     assert set(wide.columns) == {"city_name"} | names
     assert wide.count() == daily.select("city_name").distinct().count()
+
+
+def test_correlation_of_a_constant_series_is_null(spark):
+    values = {"Benzene": ["1.5", "1.5", "1.5"], "Toluene": ["2", "4", "7"]}
+    rows = [("01", "001", site, name, f"2020-01-0{day + 1}", value if site == "a" else str(day))
+            for site in "ab" for name in values for day, value in enumerate(values[name])]
+    daily = spark.createDataFrame(rows, "state_code string, county_code string, site_num string, parameter_name string, "
+                                        "date_local string, first_max_value string")
+    got = {r.site_num: (r.pairs, r.pearson) for r in series.pollutant_pair_correlation(daily).collect()}
+    assert got == {"a": (3, None), "b": (3, pytest.approx(1.0))}
