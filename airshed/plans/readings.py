@@ -1,8 +1,8 @@
 """Runnable reading-topic queries: each takes a session and the folder that
-holds ``reading_messages.parquet`` (recorded topic data) and returns a
-DataFrame.  The streaming ones replay the recorded topic through their
-streaming job, with saved progress under a fresh folder of the work root,
-and return the job's result table."""
+holds ``reading_messages.parquet`` (recorded topic data, a file or a folder
+of files) and returns a DataFrame.  The streaming ones replay the recorded
+topic through their streaming job, with saved progress under a fresh folder of
+the work root, and return the job's result table."""
 
 from __future__ import annotations
 
@@ -159,13 +159,16 @@ def stream_dedupe(spark, folder):
 LANDED_COLUMNS = ["partition", "offset", "timestamp", *READING_NAMES]
 
 
+def _landed_tables(rows: DataFrame, keep: list[str]) -> dict[str, DataFrame]:
+    """Decoded records as rows of the readings and of the quarantine."""
+    return {"readings": rows.where(~F.col("corrupt")).select(*keep, *LANDED_COLUMNS),
+            "quarantine": rows.where(F.col("corrupt")).select(*keep, "partition", "offset", "timestamp", "line")}
+
+
 def _landing(rows: DataFrame, store: TableStore, root: str, trigger: str | None, keep: list[str]):
     """Land decoded records; each micro-batch is added to both tables at once, under its batch id."""
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"readings": batch.where(~F.col("corrupt")).select(*keep, *LANDED_COLUMNS),
-                "quarantine": batch.where(F.col("corrupt")).select(*keep, "partition", "offset", "timestamp", "line")}
-
-    return start_append(rows, store, "readings", f"{root}/checkpoint", trigger=trigger, split=split,
+    return start_append(rows, store, "readings", f"{root}/checkpoint", trigger=trigger,
+                        split=lambda batch: _landed_tables(batch, keep),
                         state_partitions=rows.sparkSession.sparkContext.defaultParallelism)
 
 
@@ -240,10 +243,19 @@ def repair_quarantine(store: TableStore) -> None:
         repaired.unpersist()
 
 
+def _landed(spark: SparkSession, folder: str, purpose: str) -> TableStore:
+    """A new store with the whole recorded topic landed; both tables are there even if the topic is empty."""
+    source = _source(spark, folder)
+    store, query = land_readings(spark, source, fresh_folder(spark, purpose))
+    query.awaitTermination()
+    if not store.exists("readings"):
+        store.replace_all(_landed_tables(decode(source.recorded(spark).limit(0)), []))
+    return store
+
+
 def readings_repair(spark, folder):
     """The corrupt records of the landed topic, with the fields of those that could be repaired."""
-    store, query = land_readings(spark, _source(spark, folder), fresh_folder(spark, "repair"))
-    query.awaitTermination()
+    store = _landed(spark, folder, "repair")
     corrupt = store.read("quarantine").select("partition", "offset")
     repair_quarantine(store)
     back = store.read("readings").select("partition", "offset", F.lit(True).alias("repaired"), *READING_NAMES)
@@ -293,9 +305,7 @@ def reading_history_tiers(spark, folder):
 
 
 def readings_landing(spark, folder):
-    store, query = land_readings(spark, _source(spark, folder), fresh_folder(spark, "landing"))
-    query.awaitTermination()
-    return store.read("readings")
+    return _landed(spark, folder, "landing").read("readings")
 
 
 def stream_reports(spark, folder):

@@ -26,13 +26,14 @@ from airshed.schemas import MESSAGE_SCHEMA
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
 from airshed.streaming.runner import start_append, start_overwrite, start_upsert
-from airshed.streaming.topic import read_topic
+from airshed.streaming.topic import read_topic, record_files
 
 
 @dataclass
 class TopicSource:
     """Where a job reads the topic: Kafka settings, or a folder of record
-    files (optionally only files called ``file_name``).
+    files (optionally only what is called ``file_name`` in it, a file or a
+    folder of files).
 
     ``starting_offsets`` and ``starting_time`` say where a query begins that has
     no saved progress (Kafka only; recorded topics begin with their first file,
@@ -50,10 +51,7 @@ class TopicSource:
 
     def recorded(self, spark: SparkSession) -> DataFrame:
         """The records that lie in the folder now."""
-        reader = spark.read.schema(MESSAGE_SCHEMA)
-        if self.file_name:
-            reader = reader.option("pathGlobFilter", self.file_name)
-        return reader.parquet(self.folder)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(record_files(self.folder, self.file_name))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(spark, self.folder, self.file_name, self.bootstrap_servers,

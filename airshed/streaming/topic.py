@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from airshed.schemas import MESSAGE_SCHEMA
 
 
+def record_files(folder: str, file_name: str | None = None) -> str:
+    """The path of recorded topic data: ``folder``, or ``file_name`` in it, which is one file or a folder of files."""
+    # A stream takes a single file only from a pattern; the braces make the name one.
+    return f"{folder.rstrip('/')}/{{{file_name}}}" if file_name else folder
+
+
 def read_topic(spark: SparkSession, folder: str | None = None, file_name: str | None = None,
                bootstrap_servers: str | None = None, topic: str | None = None,
                starting_offsets: str = "earliest", starting_time: datetime.datetime | None = None, max_files_per_trigger: int | None = None,
@@ -25,7 +31,7 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
     """A streaming DataFrame of topic records.
 
     ``bootstrap_servers`` and ``topic`` select Kafka; otherwise records are
-    read from ``folder`` (only files named ``file_name`` when given).
+    read from ``folder`` (only the file or folder ``file_name`` in it when given).
     ``min_partitions`` spreads each micro-batch over at least that many
     tasks: Kafka splits offset ranges, a file replay is repartitioned.
     """
@@ -45,11 +51,9 @@ def read_topic(spark: SparkSession, folder: str | None = None, file_name: str |
         return raw.select("topic", "partition", "offset", "timestamp",
                           F.col("timestampType").alias("timestamp_type"), "key", "value")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(folder)
+    records = reader.parquet(record_files(folder, file_name))
     return records.repartition(min_partitions) if min_partitions else records
 
 

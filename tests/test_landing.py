@@ -117,3 +117,24 @@ def test_export_file_is_published_once(spark, tmp_path):
         got = peaks_and_counts(run_export_reports(spark, str(path), root))
         assert sorted((r.pollutant_date.day, r.concentration, r.aqi_count) for r in got.collect()) == [(1, 4, 3), (2, 3, 2)]
     assert len(READING_NAMES) == len(exports.EXPORT_COLUMNS)
+
+
+def _topic_in_files(spark):
+    """A folder of tables whose topic is a folder of two files: three made-up readings, one with a comma in its location."""
+    folder = fresh_folder(spark, "tables")
+    records = messages(spark, [GOOD.format(1, "Park", 5, 1), GOOD.format(2, "Main St, East", 6, 2), GOOD.format(3, "Pier", 7, 3)])
+    records.repartition(2).write.parquet(f"{folder}/reading_messages.parquet")
+    return folder
+
+
+def _empty_topic(spark):
+    folder = fresh_folder(spark, "tables")
+    messages(spark, [GOOD.format(1, "Park", 5, 1)]).limit(0).write.parquet(f"{folder}/reading_messages.parquet")
+    return folder
+
+
+def test_a_topic_recorded_in_several_files_lands_whole(spark):
+    landed = plans.readings_landing(spark, _topic_in_files(spark))
+    assert sorted((r.offset, r.pollutant_location) for r in landed.collect()) == [(0, "Park"), (2, "Pier")]
+    empty = plans.readings_landing(spark, _empty_topic(spark))
+    assert empty.count() == 0 and empty.schema == landed.schema
