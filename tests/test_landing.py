@@ -138,3 +138,9 @@ def test_a_topic_recorded_in_several_files_lands_whole(spark):
     assert sorted((r.offset, r.pollutant_location) for r in landed.collect()) == [(0, "Park"), (2, "Pier")]
     empty = plans.readings_landing(spark, _empty_topic(spark))
     assert empty.count() == 0 and empty.schema == landed.schema
+
+
+def test_readings_of_a_topic_in_several_files_are_repaired(spark):
+    got = plans.readings_repair(spark, _topic_in_files(spark)).collect()
+    assert [(r.offset, r.repaired, r.pollutant_location) for r in got] == [(1, True, "Main St, East")]
+    assert plans.readings_repair(spark, _empty_topic(spark)).count() == 0
