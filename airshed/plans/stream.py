@@ -54,7 +54,8 @@ def run_stream_reports(spark: SparkSession, source, root: str,
     parts = spark.sparkContext.defaultParallelism
     for query in start_stream_reports(spark, source, store, root, trigger, parts):
         query.awaitTermination()
-    counts = [store.read(table).agg(F.count(F.lit(1)).alias("row_count"))
+    # A topic without records leaves no table behind.
+    counts = [(store.read(table) if store.exists(table) else spark.range(0)).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(key).alias("table_name"), "row_count")
               for key, (table, _, _) in STREAM_REPORTS.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -144,3 +144,10 @@ def test_readings_of_a_topic_in_several_files_are_repaired(spark):
     got = plans.readings_repair(spark, _topic_in_files(spark)).collect()
     assert [(r.offset, r.repaired, r.pollutant_location) for r in got] == [(1, True, "Main St, East")]
     assert plans.readings_repair(spark, _empty_topic(spark)).count() == 0
+
+
+def test_running_reports_take_in_a_topic_in_several_files(spark):
+    tables = ["stream_average", "stream_peak", "stream_reading_count"]
+    got = plans.stream_reports(spark, _topic_in_files(spark)).collect()
+    assert sorted((r.table_name, r.row_count) for r in got) == [(name, 3) for name in tables]  # the reading with a comma has no time
+    assert sorted(map(tuple, plans.stream_reports(spark, _empty_topic(spark)).collect())) == [(name, 0) for name in tables]
