@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.values import measure
@@ -88,15 +88,12 @@ def current_rows(held: DataFrame, revisions: DataFrame | None = None) -> DataFra
     if revisions is not None:
         rows = rows.unionByName(revisions.select(*DAILY_COLUMNS, F.lit(1).alias("_revised")))
     others = [name for name in DAILY_COLUMNS if name not in NATURAL_KEY + _RECENCY]
-    # First one row for each key and recency, the smallest; then the most recent of each key.
-    single = rows.groupBy(*NATURAL_KEY, *_RECENCY).agg(F.min(F.struct(*others)).alias("_others"))
-    latest = single.groupBy(*NATURAL_KEY).agg(F.max(F.struct(*_RECENCY, "_others")).alias("_row"))
-
-    def value(name: str) -> Column:
-        return F.col(name if name in NATURAL_KEY else f"_row.{name}" if name in _RECENCY else f"_row._others.{name}")
-
-    return latest.select(*(value(name).alias(name) for name in DAILY_COLUMNS),
-                         F.when(F.col("_row._revised") == 1, "revision").otherwise("summary").alias("source"))
+    # The rows of a key meet in one shuffle and one sort, in which mostly hashes are compared.
+    order = [F.desc_nulls_last(name) for name in _RECENCY] + [F.asc_nulls_first(name) for name in others]
+    place = F.row_number().over(Window.partitionBy("_key", *NATURAL_KEY).orderBy(*order))
+    latest = (rows.withColumn("_key", F.xxhash64(*NATURAL_KEY)).repartition("_key")
+              .withColumn("_place", place).where("_place = 1"))
+    return latest.select(*DAILY_COLUMNS, F.when(F.col("_revised") == 1, "revision").otherwise("summary").alias("source"))
 
 
 def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import random
 
 from compare import assert_same_rows, normal_rows
 from conftest import duck
+from pyspark.sql import functions as F
 from test_sites import _plain_distance
 
 from airshed.operators import arrivals, models, reports, series, sites, versions
 from airshed.plans import daily as plans
 from airshed.plans.batch import BATCH_REPORTS, CURRENT_ROWS, take_in_rows
+from airshed.schemas import DAILY_COLUMNS, NATURAL_KEY
 from airshed.session import fresh_folder
 from airshed.sources.store import TableStore
 
@@ -79,3 +81,16 @@ def test_series_of_places_in_both_networks(spark, odd_dir):
     assert normal_rows(got.collect()) == normal_rows(expected)
     swapped = sites.collocated_series(partner, daily.union(daily))
     assert normal_rows(swapped.collect()) == normal_rows(expected)
+
+
+def test_current_rows_are_chosen_in_one_shuffle(spark):
+    rows = [("01", "001", "1", "1", "1", "24 HOUR", None, date, value, city) for date, value, city in
+            [("2020-01-01", "9", "a"), ("2020-01-02", "1", "b"), ("2020-01-02", "1", None), ("2020-01-02", None, "a")]]
+    names = [*NATURAL_KEY, "date_of_last_change", "first_max_value", "city_name"]
+    given = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in names))
+    daily = given.select(*(name if name in names else F.lit(None).cast("string").alias(name) for name in DAILY_COLUMNS))
+    current = arrivals.current_rows(daily.unionByName(daily))
+    assert [(r.date_of_last_change, r.first_max_value, r.city_name) for r in current.collect()] == [("2020-01-02", "1", None)]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("Exchange") == 1 and "SortAggregate" not in final
