@@ -23,9 +23,19 @@ _VERSION_FIELDS = ["date_of_last_change", "first_max_value", "arithmetic_mean"]
 _KEY_SQL = ", ".join(NATURAL_KEY)
 
 
+#: Whole daily rows that one task compares, on average.
+TASK_ROWS = 500_000
+
+
 def daily_dedupe(daily: DataFrame) -> DataFrame:
-    """One row per distinct row over all columns (null equal to null)."""
-    return daily.distinct()
+    """One row per distinct row over all columns (null equal to null).
+
+    Equal rows are brought together before they are compared, in more parts the
+    more rows there are, so a task's memory does not grow with the table or with
+    the size of its files.
+    """
+    parts = max(daily.sparkSession.sparkContext.defaultParallelism, 1 + daily.count() // TASK_ROWS)
+    return daily.repartition(parts, *daily.columns).distinct()
 
 
 DAILY_DEDUPE_SQL = "SELECT DISTINCT * FROM daily_summary"

@@ -171,7 +171,7 @@ def pollutant_pair_correlation(spark, folder):
 
 # -- versions ----------------------------------------------------------------
 def daily_dedupe(spark, folder):
-    return versions.daily_dedupe(_daily(spark, folder))
+    return versions.daily_dedupe(read_table(spark, folder, "daily_summary"))
 
 
 def daily_latest_version(spark, folder):
@@ -216,8 +216,8 @@ def history_into_store(store: TableStore, summary: DataFrame, revisions: DataFra
 def revised_reports(spark, folder):
     """City and pollutant totals before and after the revisions were taken into the reports."""
     store = TableStore(spark, fresh_folder(spark, "revised-reports"))
-    before = take_in_rows(store, _daily(spark, folder))
-    return arrivals.total_changes(before, take_in_rows(store, before, _revisions(spark, folder)))
+    before = take_in_rows(store, read_table(spark, folder, "daily_summary"))
+    return arrivals.total_changes(before, take_in_rows(store, before, read_table(spark, folder, "daily_revisions")))
 
 
 def delivery_check(spark, folder):

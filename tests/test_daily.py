@@ -77,3 +77,12 @@ def test_correlation_of_a_constant_series_is_null(spark):
                                         "date_local string, first_max_value string")
     got = {r.site_num: (r.pairs, r.pearson) for r in series.pollutant_pair_correlation(daily).collect()}
     assert got == {"a": (3, None), "b": (3, pytest.approx(1.0))}
+
+
+def test_whole_rows_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 100)
+    rows = spark.range(0, 2000, 1, 1).selectExpr("CAST(id % 1000 AS STRING) AS a", "IF(id % 2 = 0, NULL, 'odd') AS b")
+    single = versions.daily_dedupe(rows)
+    assert single.count() == 1000 and single.rdd.getNumPartitions() == 21
+    largest = single.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).max()
+    assert largest <= 100
