@@ -32,6 +32,25 @@ class Memo(dict):
         return value
 
 
+_held: tuple[object, object] = (None, None)
+
+
+def keep_only(of: object, make: Callable[[], object]):
+    """What ``make`` gives, kept in this process until it is asked for something else than ``of``.
+
+    Spark hands its Python workers on from one operator to the next.  What one
+    remembers makes room for the next one's, so a worker never holds several.
+    """
+    global _held
+    owner, value = _held
+    if owner is not of:
+        _held = (None, None)
+        del value
+        value = make()
+        _held = (of, value)
+    return value
+
+
 def chunks(text: str) -> list[str]:
     """The text between single blanks and line breaks; joined by one character each, they are the text."""
     return text.replace("\n", " ").split(" ")

@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from airshed.llm.batches import BATCH_BYTES, arrow_type, chunks, slices, spare_name
+from airshed.llm.batches import BATCH_BYTES, arrow_type, chunks, keep_only, slices, spare_name
 
 #: Chunks of text whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
@@ -73,11 +72,6 @@ class TextIds:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), dtype="<u4") for text in cut]
 
 
-@lru_cache(maxsize=1)
-def _text_ids(vocabulary: str) -> TextIds:
-    return TextIds(vocabulary)
-
-
 @dataclass(frozen=True)
 class Limits:
     """What one sequence may hold.  ``tokens`` is a power of two."""
@@ -197,7 +191,8 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), text:
     kinds = [arrow_type(field.dataType) for field in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _text_ids(vocabulary.value), Packer(limits)
+        words = vocabulary.value
+        encoder, packer = keep_only(words, lambda: TextIds(words)), Packer(limits)
         first = TaskContext.get().partitionId() << 33  # sequences are numbered within their task
         examples: dict[int, tuple] = {}
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from airshed.llm import toxicity
-from airshed.llm.batches import Memo, add_columns, chunks, slices, spare_name
+from airshed.llm.batches import Memo, add_columns, chunks, keep_only, slices, spare_name
 from airshed.llm.labelled import labelled_sample
 
 #: Word vectors and their length.
@@ -70,11 +70,9 @@ def word_ids(chunk: str) -> bytes:
     return array("i", [2 + zlib.crc32(token.encode()) % (WORDS - 2) for token in found]).tobytes()
 
 
-_known = Memo(word_ids)
-
-
 def document_ids(text: str) -> np.ndarray:
-    ids = np.frombuffer(b"".join(map(_known.__getitem__, chunks(text))), dtype=np.int32)
+    known = keep_only(word_ids, lambda: Memo(word_ids))
+    ids = np.frombuffer(b"".join(map(known.__getitem__, chunks(text))), dtype=np.int32)
     repeats = np.count_nonzero(ids[1:] == ids[:-1])
     return np.concatenate([ids, np.full(repeats, REPEATED, dtype=np.int32)])
 

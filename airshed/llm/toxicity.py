@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
-from airshed.llm.batches import Memo, add_columns, chunks, spare_name
+from airshed.llm.batches import Memo, add_columns, chunks, keep_only, spare_name
 from airshed.llm.labelled import labelled_sample
 
 #: Toxic and clean documents that the field is fitted on, at most.
@@ -268,10 +268,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[
 
     def compute(values: list) -> dict[str, list]:
         model = shared.value
-        if not hasattr(model, "memo"):
-            model.memo = Memo(model.emissions)
+        memo = keep_only(model, lambda: Memo(model.emissions))
         split = [chunks(value or "") for value in values]
-        by_text = [np.fromiter(chain.from_iterable(map(model.memo.__getitem__, own)), float) for own in split]
+        by_text = [np.fromiter(chain.from_iterable(map(memo.__getitem__, own)), float) for own in split]
         lengths = np.fromiter(map(len, by_text), np.int64, len(split))
         emissions = np.concatenate(by_text)
         marginals = forward_backward(emissions, lengths, model.transitions)
