@@ -158,6 +158,9 @@ def stream_dedupe(spark, folder):
 # -- jobs with more than one output ----------------------------------------
 LANDED_COLUMNS = ["partition", "offset", "timestamp", *READING_NAMES]
 
+#: The writer of repaired readings.
+REPAIR = "repair"
+
 
 def _landed_tables(rows: DataFrame, keep: list[str]) -> dict[str, DataFrame]:
     """Decoded records as rows of the readings and of the quarantine."""
@@ -237,7 +240,7 @@ def repair_quarantine(store: TableStore) -> None:
     repaired = repair_readings(store.read("quarantine"), [*place, "line"]).persist()
     try:
         good = repaired.where("repaired").select(*LANDED_COLUMNS)
-        store.append_all({"readings": good}, writer="repair",
+        store.append_all({"readings": good}, writer=REPAIR,
                          replace={"quarantine": repaired.where("NOT repaired").select(*place, "line")})
     finally:
         repaired.unpersist()
@@ -256,10 +259,11 @@ def _landed(spark: SparkSession, folder: str, purpose: str) -> TableStore:
 def readings_repair(spark, folder):
     """The corrupt records of the landed topic, with the fields of those that could be repaired."""
     store = _landed(spark, folder, "repair")
-    corrupt = store.read("quarantine").select("partition", "offset")
     repair_quarantine(store)
-    back = store.read("readings").select("partition", "offset", F.lit(True).alias("repaired"), *READING_NAMES)
-    return corrupt.join(back, ["partition", "offset"], "left").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
+    place = ["partition", "offset"]
+    back = store.appended("readings", REPAIR).select(*place, F.lit(True).alias("repaired"), *READING_NAMES)
+    lost = store.read("quarantine").select(*place, F.lit(False).alias("repaired"))
+    return back.unionByName(lost, allowMissingColumns=True)
 
 
 def stream_watermark_health(spark, folder):

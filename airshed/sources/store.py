@@ -123,12 +123,24 @@ class TableStore:
             rows = rows.withColumn("_newest", newest).where(F.col(RECENCY) == F.col("_newest")).select(schema.names)
         if not table["log"]:
             return rows
+        log = self._log(table, table["done"])
+        return log if rows is None else rows.unionByName(log)
+
+    def _log(self, table: dict, finished: dict[str, int]) -> DataFrame:
+        """Appended rows: of each writer in ``finished``, the batches up to that number."""
+        schema = T.StructType.fromJson(table["schema"])
         batches = T.StructType([*schema, T.StructField(WRITER, T.StringType()), T.StructField(BATCH, T.LongType())])
         done = F.lit(False)  # a batch counts once its writer has finished it
-        for writer, version in table["done"].items():
+        for writer, version in finished.items():
             done = done | ((F.col(WRITER) == writer) & (F.col(BATCH) <= version))
-        log = self.spark.read.schema(batches).parquet(table["log"]).where(done).select(schema.names)
-        return log if rows is None else rows.unionByName(log)
+        return self.spark.read.schema(batches).parquet(table["log"]).where(done).select(schema.names)
+
+    def appended(self, name: str, writer: str) -> DataFrame:
+        """The rows that ``writer`` has added to a table since it was last written whole."""
+        table, mark = self._table(name), _mark(writer)
+        if not table["log"]:
+            return self._rows(table).limit(0)
+        return self._log(table, {mark: table["done"].get(mark, -1)})
 
     # -- writing --------------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> dict:

@@ -5,6 +5,7 @@ import datetime
 import uuid
 
 from fixtures import messages
+from pyspark.sql import functions as F
 
 from airshed.functions.messages import decode_readings
 from airshed.operators import curate, exports
@@ -146,6 +147,16 @@ def test_readings_of_a_topic_in_several_files_are_repaired(spark):
     assert plans.readings_repair(spark, _empty_topic(spark)).count() == 0
 
 
+def test_each_corrupt_record_comes_back_once_where_places_repeat(spark):
+    """Made-up records of three topics, whose partitions and offsets are the same."""
+    folder = fresh_folder(spark, "tables")
+    for topic, second in (("a", "Main St, East"), ("b", "Pier"), ("c", "Dock, West")):
+        records = messages(spark, ["cut,line", GOOD.format(2, second, 6, 2)]).withColumn("topic", F.lit(topic))
+        records.write.mode("append").parquet(f"{folder}/reading_messages.parquet")
+    got = [(r.offset, r.repaired, r.pollutant_location) for r in plans.readings_repair(spark, folder).collect()]
+    assert sorted(got, key=str) == [(0, False, None)] * 3 + [(1, True, "Dock, West"), (1, True, "Main St, East")]
+
+
 def test_running_reports_take_in_a_topic_in_several_files(spark):
     tables = ["stream_average", "stream_peak", "stream_reading_count"]
     got = plans.stream_reports(spark, _topic_in_files(spark)).collect()
