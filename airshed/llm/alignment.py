@@ -22,8 +22,9 @@ result.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ from airshed.session import stored
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 #: Chunks of text whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 
 #: Bytes of text that are aligned at once; the groups are several times as long.
 TOGETHER = 1 << 19
@@ -67,13 +68,32 @@ def byte_letters() -> dict[str, int]:
     return letters
 
 
+class Learned:
+    """Token ids of remembered chunks, one chunk behind the other."""
+
+    def __init__(self):
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def add(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the ids of further chunks, which end at ``ends``."""
+        self.ends.frombytes((len(self.ids) + ends).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.tobytes())
+
+    def of(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these chunks, in order, and how many each has."""
+        ends = np.frombuffer(self.ends, dtype=np.int64)
+        starts = ends[chunks]
+        counts = ends[chunks + 1] - starts
+        at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return np.frombuffer(self.ids, dtype=np.uint32)[at], counts
+
+
 class Tokens:
-    """Token ids of one kind, and where they end in the bytes of the texts."""
+    """Token ids of one kind, how many each text has, and where they end in the bytes of the texts."""
 
-    def __init__(self, packed: list[bytes], lengths: np.ndarray):
-        self.ids = np.frombuffer(b"".join(packed), dtype=np.uint32)
-        self.counts = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
-        self.ends = np.cumsum(lengths[self.ids])
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.ends = np.cumsum(lengths[ids])
 
 
 class Aligner:
@@ -94,57 +114,65 @@ class Aligner:
         width = len(digits[-1]) + 1
         self.digits = np.frombuffer(b"".join(text.ljust(width) for text in digits), dtype=np.uint8).reshape(-1, width)
         self.n_digits = np.array(list(map(len, digits)))
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew, with no chunk but the empty one, which has no tokens."""
+        self.known, self.learned = {"": -1}, (Learned(), Learned())
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the ids of chunks that begin and end with no white space, encoded together.
 
-        A chunk that ``b`` doesn't give back is remembered as None; nothing but the character
+        A chunk that ``b`` doesn't give back is remembered as -1, others by their number; nothing but the character
         that stands for a blank is ever changed, and it only gets shorter.
         """
         line = " ".join(chunks)
-        a, b = self.a.encode(" " + line, add_special_tokens=False).ids, self.b.encode(line)
+        a = self.a.encode_batch_fast([" " + line], add_special_tokens=False)[0].ids  # works out no offsets
+        b = self.b.encode(line)
         exact = b"".join(map(self.b_bytes.__getitem__, b)) == (" " + line).encode()
         if not exact and len(chunks) > 1:
             for half in (chunks[:len(chunks) // 2], chunks[len(chunks) // 2:]):
                 self.learn(half)
             return
         if not exact:
-            self.known[line] = None
+            self.known[line] = -1
             return
         ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
-        cut = []
-        for ids, lengths in ((a, self.a_lengths), (b, self.b_lengths)):
+        first = len(self.learned[0].ends) - 1
+        for learned, ids, lengths in zip(self.learned, (a, b), (self.a_lengths, self.b_lengths)):
             ids = np.array(ids, dtype=np.uint32)
-            at = [0, *(4 * (np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)).tolist()]
-            packed = ids.tobytes()
-            cut.append([packed[x:y] for x, y in zip(at, at[1:])])
-        self.known.update(zip(chunks, zip(*cut)))
+            learned.add(ids, np.minimum(np.searchsorted(np.cumsum(lengths[ids]), ends) + 1, len(ids)))
+        self.known.update(zip(chunks, range(first, first + len(chunks))))
 
-    def ids(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """The packed ids of each text by both tokenizers; none where a part isn't given back."""
+    def tokens(self, texts: list[str]) -> tuple[Tokens, Tokens]:
+        """The tokens of the texts by both tokenizers; a text of which a part isn't given back has none."""
         cut = [CUT.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({chunk for text in cut for chunk in text} - self.known.keys())
-        # White space at the ends of a text could grow together with that of the next chunk.
-        outer = [chunk for chunk in new if not chunk or chunk[0].isspace() or chunk[-1].isspace()]
-        for chunk in outer:
-            self.learn([chunk])
-        new = list(set(new) - set(outer)) if outer else new
+            self.forget()
+        new = []
+        for chunk in set().union(*cut):
+            if chunk in self.known:
+                continue
+            if chunk == chunk.strip():
+                new.append(chunk)
+            else:  # white space at the ends of a text could grow together with that of the next chunk
+                self.learn([chunk])
         for start in range(0, len(new), 5000):
             self.learn(new[start:start + 5000])
+        chunks = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), dtype=np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, cut)))
+        whole = np.ones(len(texts), dtype=bool)
+        whole[text[chunks < 0]] = False
+        chunks, text = chunks[whole[text]], text[whole[text]]
         found = []
-        for text in cut:
-            parts = list(map(self.known.__getitem__, text)) if text != [""] else [None]
-            found.append((b"", b"") if None in parts else
-                         (b"".join(map(itemgetter(0), parts)), b"".join(map(itemgetter(1), parts))))
-        return found
+        for learned, lengths in zip(self.learned, (self.a_lengths, self.b_lengths)):
+            ids, counts = learned.of(chunks)
+            found.append(Tokens(ids, np.bincount(text, counts, len(texts)).astype(np.int64), lengths))
+        return found[0], found[1]
 
     def measure(self, texts: list[str]) -> dict[str, list]:
         """The columns of ``FIELDS`` for these texts."""
-        a, b = (Tokens(packed, lengths) for packed, lengths in
-                zip(list(zip(*self.ids(texts))) or [(), ()], (self.a_lengths, self.b_lengths)))
+        a, b = self.tokens(texts)
         # Groups end where a token of each ends; a text's last tokens always do.
         last_b = np.searchsorted(b.ends, a.ends)
         last_a = np.flatnonzero(b.ends[last_b] == a.ends)
