@@ -19,57 +19,93 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
-from airshed.llm.batches import BATCH_BYTES, arrow_type, chunks, keep_only, slices, spare_name
+from airshed.llm.batches import BATCH_BYTES, arrow_type, keep_only, slices, spare_name
 
-#: Chunks of text whose ids a Python worker remembers before it starts anew.
+#: Parts of text whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
-#: A plain Latin word and the punctuation after it, which the vocabulary never joins.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!]*)")
+#: Parts that the tokenizer gets at a time.
+TOGETHER = 200
+
+#: A plain Latin word, and one with marks behind it, which the vocabulary never joins to letters.
+WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+"
+MARKED = WORD + "[[:punct:]]*$"
+
+#: A plain word in small letters.
+SMALL = re.compile("[a-zß-öø-ÿ]+")
 
 
 class TextIds:
-    """Token ids of texts by a tokenizer that drops white space, so that chunks can be encoded once."""
+    """Token ids of texts by a tokenizer that drops white space and case.
+
+    Texts are cut at blanks and before the marks that end a word, so that every
+    different part is encoded once.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, new: list[str]) -> None:
-        """Encode chunks together, and cut the ids where the chunks meet."""
-        for start in range(0, len(new), 5000):
-            part = new[start:start + 5000]
-            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            at = np.fromiter((offset[0] for offset in encoded.offsets), np.int64, len(encoded))
-            begins = np.cumsum([0] + [len(chunk) + 1 for chunk in part])
-            ends = (4 * np.searchsorted(at, begins)).tolist()
-            packed = np.array(encoded.ids, dtype="<u4").tobytes()
-            self.known.update((chunk, packed[a:b]) for chunk, a, b in zip(part, ends, ends[1:]))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [chunks(text) for text in texts]
+        self.words = Tokenizer.from_str(vocabulary)  # for small plain words, which need no normalising
+        self.words.normalizer = None
+        self.words.pre_tokenizer = Sequence([Split(" ", "removed"), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}  # where a part's ids are
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+
+    def encode_words(self, part: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of small plain words, and how many each has."""
+        encoded = self.words.encode(" ".join(part), add_special_tokens=False)
+        return encoded.ids, np.bincount(encoded.word_ids, minlength=len(part))
+
+    def encode_parts(self, part: list[str]) -> tuple[list[int], np.ndarray]:
+        """The same for any parts: their ids are cut where the parts meet."""
+        encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+        at = np.fromiter((offset[0] for offset in encoded.offsets), np.int64, len(encoded))
+        begins = np.cumsum([0] + [len(piece) + 1 for piece in part])
+        return encoded.ids, np.diff(np.searchsorted(at, begins))
+
+    def learn(self, new: set[str]) -> None:
+        small = list(filter(SMALL.fullmatch, new))
+        other = list(new.difference(small))
+        for parts, encode in (small, self.encode_words), (other, self.encode_parts):
+            if parts:
+                made = [encode(parts[at:at + TOGETHER]) for at in range(0, len(parts), TOGETHER)]
+                ids = np.concatenate([np.array(ids, dtype=np.uint32) for ids, _ in made])
+                ends = np.cumsum(np.concatenate([[0], *(counts for _, counts in made)]), dtype=np.int32)
+                self.known.update(zip(parts, range(len(self.ids), len(self.ids) + len(parts))))
+                self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(ends, ids)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = cut.flatten().dictionary_encode()
+        chunks = coded.dictionary
+        marked = pc.match_substring_regex(chunks, MARKED)
+        heads = pc.if_else(marked, pc.utf8_lower(pc.ascii_rtrim(chunks, punctuation)), chunks)
+        tails = pc.if_else(marked, pc.replace_substring_regex(chunks, WORD, ""), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        different = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = {chunk for text in cut for chunk in text} - self.known.keys()
-        simple = [chunk for chunk in new if chunk.isascii() and chunk.isalpha() and chunk.islower()]
-        self.learn(simple)  # most new chunks: small letters only
-        new.difference_update(simple)
-        plain = {chunk: match.groups() for chunk in new if (match := PLAIN.fullmatch(chunk))}
-        heads = {head.lower() for head, _ in plain.values()} | {tail for _, tail in plain.values()}
-        self.learn(list((heads | (new - plain.keys())) - self.known.keys()))
-        self.known.update((chunk, self.known[head.lower()] + self.known[tail])
-                          for chunk, (head, tail) in plain.items())
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), dtype="<u4") for text in cut]
+            self.forget()
+        self.learn(set(different) - self.known.keys())
+        places = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        pairs = places[parts.indices.to_numpy()].reshape(2, -1).T  # a head and a tail for each chunk
+        found = self.ids.take(pa.array(pairs[coded.indices.to_numpy()].ravel()))
+        ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[2 * cut.offsets.to_numpy()]
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
 @dataclass(frozen=True)
@@ -213,8 +249,8 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), text:
         for batch in batches:
             for part in slices(batch, len(keep) + 1):
                 kept = list(zip(*(part.column(i).to_pylist() for i in range(len(keep))))) or [()] * part.num_rows
-                prompts = encoder.encode(part.column(len(keep)).to_pylist()) if prompt else None
-                for row, ids in enumerate(encoder.encode(part.column(len(keep) + 1).to_pylist())):
+                prompts = encoder.encode(part.column(len(keep))) if prompt else None
+                for row, ids in enumerate(encoder.encode(part.column(len(keep) + 1))):
                     head = prompts[row] if prompts else ids[:0]
                     ids = np.concatenate([head, ids, np.array([end_id], dtype="<u4")])
                     examples[count] = (kept[row], ids)

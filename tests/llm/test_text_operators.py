@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ def test_packing_covers_every_id_once_within_all_limits(docs):
         assert sum(p.length - max(0, min(asked_ids - p.start, p.length)) for p in own) <= 48
 
 
+def test_each_word_is_encoded_once_whatever_its_case_and_marks():
+    encoder = packing.TextIds(open(path("word_bpe_49k.json"), encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    encoder.encode(pa.array(["Été, été! ÉTÉ&&& été", "été...\nété"]))
+    assert sorted(encoder.known) == sorted(["été", "", ",", "!", "&&&", "..."])
+    draw = np.random.default_rng(3)  # texts made up of letters and marks that meet in every way
+    letters = list("abstSTéÉßÿ×İΣς漢1²'.,!&_-<|> \n\t\r\u00a0\u0301\u0331") + ["'s", "<|endoftext|>", "the", "  "]
+    texts = ["".join(draw.choice(letters, size=n)) for n in draw.integers(0, 30, 3000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(["cut off", *texts])[1:])):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def made_up_corpus(spark):
     """Made-up documents: every fifth insults, every seventh shouts."""
     draw = np.random.default_rng(5)
